@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def as_doubles(columns: Sequence[str]) -> Column:
     """Several numeric columns as one array."""
-    return F.array(*[F.col(column).cast("double") for column in columns])
+    return F.expr(f"array({', '.join(f'double(`{column}`)' for column in columns)})")
 
 
 def map_matrix(function: Callable[[np.ndarray], np.ndarray], columns: Sequence[str]) -> Column:
