@@ -123,6 +123,13 @@ def period_panel(
     )
 
 
+def busiest_periods(cells: DataFrame, k: int) -> DataFrame:
+    """From `occupied_periods`, the `k` busiest of each split and length, numbered in `place`."""
+    by = [*split_key(cells), "period_hours"]
+    top = top_rows(cells, by, [F.desc("num_actions"), "user_id", "period_no"], k)
+    return top.select(*by, "place", "user_id", "period_no", "num_actions")
+
+
 def period_report(
     timed: DataFrame, lengths: Sequence[int], window_hours: int = DEFAULTS.window_hours
 ) -> DataFrame:
@@ -154,9 +161,8 @@ def period_report(
 
 def _record_periods(timed: DataFrame, cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """The busiest period of each split and length, with the number of steps visited in it."""
-    records = top_rows(cells, by, [F.desc("num_actions"), "user_id", "period_no"], 1)
     return (
-        timed.join(F.broadcast(records), learner_key(timed))
+        timed.join(F.broadcast(busiest_periods(cells, 1)), learner_key(timed))
         .where(_period_no(F.col("period_hours")) == F.col("period_no"))
         .groupBy(
             *by,

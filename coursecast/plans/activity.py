@@ -20,6 +20,11 @@ def burst_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return activity.burst_users(Course.both_splits(spark, data_dir, settings).window)
 
 
+def user_footprints(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count every learner's window rows, the distinct seconds they fall on, and their steps."""
+    return activity.footprints(Course.both_splits(spark, data_dir, settings).window)
+
+
 def approx_user_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen whole training histories for bursts with estimated distinct counts."""
     return activity.approx_footprints(read_log(spark, data_dir, TRAIN))
@@ -36,6 +41,19 @@ def period_activity_report(
     return periods.period_report(window, lengths, settings.window_hours)
 
 
+def busiest_periods(
+    spark: SparkSession,
+    data_dir: str,
+    lengths: Sequence[int] = PERIOD_LENGTHS,
+    k: int = 10,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """List the busiest periods of each length: the first places to look for outliers."""
+    window = Course.both_splits(spark, data_dir, settings).window
+    cells = periods.occupied_periods(window, lengths, settings.window_hours)
+    return periods.busiest_periods(cells.where("num_actions > 0"), k)
+
+
 def view_leaderboards(course: Course) -> DataFrame:
     """The leaderboards of the whole training log and of both splits' windows."""
     whole = activity_summary(training_rows(course.log))

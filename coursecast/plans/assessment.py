@@ -11,6 +11,7 @@ from coursecast.models.stopping import EarlyStopping
 from coursecast.models.training import NUM_FOLDS, Recipe, TrainingSet, assign_splits
 from coursecast.models.tuning import Budget
 from coursecast.operators import features
+from coursecast.operators.distributions import box_stats
 from coursecast.operators.joins import exclude_users
 from coursecast.operators.tables import small_table
 from coursecast.plans import recipes
@@ -88,6 +89,14 @@ def cv_feature_importance(
     return evaluation.fold_importances(seeded(recipes.BASELINE_FOREST, settings), data)
 
 
+def feature_importance_spread(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give a box plot of each feature's importance over the folds; wide boxes mean overfitting."""
+    importances = cv_feature_importance(spark, data_dir, settings)
+    return box_stats(importances.withColumnRenamed("importance", "value"), ["feature"])
+
+
 def learning_curve(
     spark: SparkSession,
     data_dir: str,

@@ -1,19 +1,21 @@
 """Jobs that load zipped CSV exports."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursecast.operators.logs import is_complete
+from coursecast.operators.tables import small_table, union_all
 from coursecast.plans.course import Course
 from coursecast.runtime import checkpoint, concurrently, stash
-from coursecast.schema import LOG_COLUMNS, SPLIT
+from coursecast.schema import ID_LIST_SCHEMA, LOG_COLUMNS, SPLIT
 from coursecast.settings import DEFAULTS, Settings
 from coursecast.sources import archives
-from coursecast.sources.files import write_csv, write_report
+from coursecast.sources.files import read_id_list, write_csv, write_report
 from coursecast.sources.folders import output_folder
-from coursecast.sources.logs import read_table
+from coursecast.sources.logs import read_table, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -40,6 +42,25 @@ def ingest_log_archives(
     return records.select(*records.drop("action").columns, logged_at, "action")
 
 
+def import_exports(
+    spark: SparkSession, exports: Mapping[str, str], data_dir: str, outlier_list: str | None = None
+) -> DataFrame:
+    """Turn ZIP files into an input folder for all other jobs; return the load report.
+
+    Args:
+        exports: for each split, the folder or pattern of its zipped event and submission files.
+        outlier_list: a text file with one user id per line. Without it nobody is listed.
+    """
+    delivered = union_all(archives.read_archive_files(spark, exports[s], s) for s in exports)
+    delivered = write_report(delivered, table_path(data_dir, "log_archives"))
+    parsed = stash(archives.parse_archives(delivered))
+    write_logs(archives.loaded_records(parsed), data_dir)
+    nobody = small_table(spark, [], ID_LIST_SCHEMA)
+    listed = read_id_list(spark, outlier_list) if outlier_list else nobody
+    write_report(listed, table_path(data_dir, "outlier_users"))
+    return delivered.select("archive_id", "file_name").join(archives.load_report(parsed), "archive_id")
+
+
 def archive_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every export: whether it can be read, and how many records load or fail."""
     return archives.load_report(_parsed(spark, data_dir))

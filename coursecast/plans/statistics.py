@@ -74,10 +74,14 @@ def pearson_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return with_every_key(matrix, cells, f"{SPLIT} string, {PAIR_SCHEMA}")
 
 
+def _final_model_matrix(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    course = Course.training(spark, data_dir, settings).for_many_passes()
+    return checkpoint(course.model_matrix(course.per_source_window))
+
+
 def spearman_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the rank correlation of every pair of features that the final models choose from."""
-    course = Course.training(spark, data_dir, settings).for_many_passes()
-    table = checkpoint(course.model_matrix(course.per_source_window).drop(LABEL))
+    table = _final_model_matrix(spark, data_dir, settings)
     names = feature_names(table)
     matrix = correlation.spearman_matrix(table, names).drop("num_users")
     return with_every_key(matrix, product(names, names), PAIR_SCHEMA)
@@ -95,6 +99,28 @@ def correlated_feature_groups(
     )
 
 
+def feature_group_representatives(
+    spark: SparkSession, data_dir: str, max_distance: float = 1.0, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Cut the feature hierarchy into groups, and pick the best lone predictor of each.
+
+    `position` orders the features so that similar ones are neighbours, as for a heat map.
+    """
+    table = _final_model_matrix(spark, data_dir, settings)
+    names = feature_names(table)
+    merges = correlation.ward_merges(correlation.spearman_matrix(table, names))
+    scores = feature_values(table, names, keep=[LABEL]).withColumnRenamed("value", "score")
+    areas = dict(metrics.roc_auc(scores, ["feature"]).select("feature", "roc_auc").collect())
+
+    rows = []
+    for group_no, group in enumerate(correlation.flat_groups(merges, max_distance), start=1):
+        best = max(sorted(group), key=lambda name: abs((areas[name] or 0.0) - 0.5))
+        for name in group:
+            rows.append((name, len(rows) + 1, group_no, areas[name], name == best))
+    schema = "feature string, position int, group_no int, roc_auc double, is_representative boolean"
+    return small_table(spark, rows, schema)
+
+
 def correlation_tests(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

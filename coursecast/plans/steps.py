@@ -23,6 +23,19 @@ def step_success_rates(
     return steps.difficulty_ranking(Course.training(spark, data_dir, settings).window)
 
 
+def hard_step_solvers(
+    spark: SparkSession,
+    data_dir: str,
+    min_attempts: int = steps.MIN_ATTEMPTS,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """List who solved which hard step within their window, and how many times."""
+    window = Course.training(spark, data_dir, settings).window
+    hard = steps.tried_often(steps.hardest_steps(window), min_attempts)
+    solutions = window.where(steps.solves(*hard)).groupBy("user_id", "step_id")
+    return solutions.agg(F.count("*").alias("solves"))
+
+
 def hard_step_confusion(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
