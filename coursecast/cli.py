@@ -8,6 +8,7 @@ from dataclasses import fields
 from datetime import date
 from importlib import import_module
 from pkgutil import iter_modules
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -52,6 +53,16 @@ def _add_command(commands, function: Callable) -> argparse.ArgumentParser:
     return command
 
 
+def _add_fields(command: argparse.ArgumentParser, group: type) -> None:
+    for name, kind in get_type_hints(group).items():
+        command.add_argument(
+            _option(name),
+            type=date.fromisoformat if kind is date else kind,
+            default=getattr(group, name),
+            help="default: %(default)s",
+        )
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="coursecast", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
@@ -66,13 +77,8 @@ def build_parser() -> argparse.ArgumentParser:
         for name in inspect.signature(job).parameters:
             if name in PATH_PARAMETERS:
                 command.add_argument(_option(name))
-            for field in fields(OPTION_GROUPS[name]) if name in OPTION_GROUPS else ():
-                command.add_argument(
-                    _option(field.name),
-                    type=date.fromisoformat if field.type is date else field.type,
-                    default=field.default,
-                    help="default: %(default)s",
-                )
+            elif name in OPTION_GROUPS:
+                _add_fields(command, OPTION_GROUPS[name])
     return parser
 
 

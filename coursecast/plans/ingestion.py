@@ -15,7 +15,7 @@ from coursecast.settings import DEFAULTS, Settings
 from coursecast.sources import archives
 from coursecast.sources.files import read_id_list, write_csv, write_report
 from coursecast.sources.folders import output_folder
-from coursecast.sources.logs import read_table, table_path
+from coursecast.sources.logs import read_table, table_path, write_logs
 
 logger = logging.getLogger(__name__)
 

@@ -14,8 +14,8 @@ def spark(tmp_path_factory):
         "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
 
 
