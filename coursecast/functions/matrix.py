@@ -13,13 +13,17 @@ def as_doubles(columns: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'double(`{column}`)' for column in columns)})")
 
 
+def to_matrix(arrays: pa.Array) -> np.ndarray:
+    """A batch of equally long arrays as rows x elements."""
+    return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
+
+
 def map_matrix(function: Callable[[np.ndarray], np.ndarray], columns: Sequence[str]) -> Column:
     """An array column with the rows of `function(batch)`, where a batch is rows x `columns`."""
-    width = len(columns)
 
     @F.arrow_udf("array<double>")
     def apply(batch: pa.Array) -> pa.Array:
-        result = function(batch.flatten().to_numpy(zero_copy_only=False).reshape(-1, width))
+        result = function(to_matrix(batch))
         offsets = np.arange(len(result) + 1, dtype=np.int32) * result.shape[1]
         return pa.ListArray.from_arrays(offsets, result.ravel())
 

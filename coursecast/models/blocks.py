@@ -1,0 +1,144 @@
+"""The rows of many iterative fits, kept on the executors so that the fits share their passes.
+
+This is the one place that uses RDDs. A pass is a single short job over NumPy blocks, and there are
+hundreds in a row, so planning each of them as a query would cost more than running it.
+"""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
+from typing import Any, NamedTuple, Protocol
+
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from coursecast.functions.matrix import as_doubles, to_matrix
+from coursecast.models.training import TrainingSet
+from coursecast.runtime import shared_folder
+from coursecast.schema import LABEL
+
+# A task merges the results of at most this many partitions for one fit.
+FAN_IN = 64
+# A lost partition is rebuilt through at most this many updates.
+UPDATES_PER_CHECKPOINT = 4
+
+
+class Block(NamedTuple):
+    """One fit's rows out of one Arrow batch.
+
+    Attributes:
+        columns: features x rows.
+        keys: a hash of each learner, for draws that do not depend on the layout.
+        margins: each learner's log odds so far.
+    """
+
+    columns: np.ndarray
+    labels: np.ndarray
+    keys: np.ndarray
+    margins: np.ndarray
+
+
+class Aggregation(Protocol):
+    """What one fit wants to learn from a pass. All three steps run on the executors."""
+
+    def measure(self, block: Block) -> Any: ...
+
+    def merge(self, one: Any, other: Any) -> Any: ...
+
+    def conclude(self, total: Any) -> Any: ...
+
+
+class Blocks:
+    """Blocks keyed by fit number and partition. Fit `n` has the rows that meet `subsets[n]`."""
+
+    def __init__(self, data: TrainingSet, subsets: Sequence[Column]) -> None:
+        shared_folder(data.spark)
+        rows = data.rows.select(
+            as_doubles(data.features).alias("values"),
+            F.array(*[subset.eqNullSafe(True) for subset in subsets]).alias("in_fit"),
+            F.col(LABEL).cast("byte"),
+            F.xxhash64("user_id").alias("key"),
+        )
+        batches = rows.mapInArrow(_pack, "batch binary").rdd
+        self._rdd = batches.mapPartitionsWithIndex(_blocks_by_fit)
+        self._num_pieces = batches.getNumPartitions()
+        self._num_updates = 0
+        self._outdated = []
+
+        # With fewer partitions than cores, the fits are dealt out to the idle ones.
+        cores = data.spark.sparkContext.defaultParallelism
+        lanes = min(len(subsets), cores // max(self._num_pieces, 1))
+        if lanes > 1:
+            self._rdd = self._rdd.partitionBy(
+                self._num_pieces * lanes, lambda key: key[1] * lanes + key[0] % lanes
+            )
+
+    def aggregate(self, aggregations: Mapping[int, Aggregation]) -> dict[int, Any]:
+        """Make one pass, and return the conclusion of each listed fit that has any rows."""
+        totals = self._rdd.mapPartitions(partial(_measure, aggregations))
+        pieces = self._num_pieces
+        while pieces > 1:
+            pieces = math.ceil(pieces / FAN_IN)
+            tasks = min(pieces * len(aggregations), self._rdd.getNumPartitions())
+            coarser = totals.map(lambda entry: ((entry[0][0], entry[0][1] // FAN_IN), entry[1]))
+            totals = coarser.partitionBy(tasks).mapPartitions(partial(_merge, aggregations))
+        return dict(totals.mapPartitions(partial(_conclude, aggregations)).collect())
+
+    def update(self, changes: Mapping[int, Callable[[Block], Block]]) -> None:
+        """Change the blocks of the listed fits and drop all others, as part of the next pass."""
+        for outdated in self._outdated:
+            outdated.unpersist()
+        self._outdated = [self._rdd]
+        self._rdd = self._rdd.mapPartitions(partial(_change, changes))
+        self._rdd.persist(StorageLevel.MEMORY_AND_DISK)
+        self._num_updates += 1
+        if self._num_updates % UPDATES_PER_CHECKPOINT == 0:
+            self._rdd.checkpoint()
+
+    def release(self) -> None:
+        for held in (self._rdd, *self._outdated):
+            held.unpersist()
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as a single value, so that it enters the RDD without being split into rows."""
+    for batch in filter(len, batches):
+        values, in_fit, labels, keys = batch.columns
+        arrays = to_matrix(values), to_matrix(in_fit), labels.to_numpy(), keys.to_numpy()
+        yield pa.record_batch({"batch": [pickle.dumps(arrays)]})
+
+
+def _blocks_by_fit(piece: int, batches: Iterator) -> Iterator:
+    for (batch,) in batches:
+        values, in_fit, labels, keys = pickle.loads(batch)
+        for fit_no in np.flatnonzero(in_fit.any(0)).tolist():
+            rows = np.flatnonzero(in_fit[:, fit_no])
+            columns = np.ascontiguousarray(values[rows].T)
+            block = Block(columns, labels[rows], keys[rows].view(np.uint64), np.zeros(len(rows)))
+            yield (fit_no, piece), block
+
+
+def _change(changes: Mapping[int, Callable], entries: Iterator) -> Iterator:
+    return ((key, changes[key[0]](value)) for key, value in entries if key[0] in changes)
+
+
+def _measure(aggregations: Mapping[int, Aggregation], blocks: Iterator) -> Iterator:
+    measures = {fit_no: aggregation.measure for fit_no, aggregation in aggregations.items()}
+    return _merge(aggregations, _change(measures, blocks))
+
+
+def _merge(aggregations: Mapping[int, Aggregation], parts: Iterator) -> Iterator:
+    totals = {}
+    for key, part in parts:
+        totals[key] = aggregations[key[0]].merge(totals[key], part) if key in totals else part
+    return iter(totals.items())
+
+
+def _conclude(aggregations: Mapping[int, Aggregation], totals: Iterator) -> Iterator:
+    return ((fit_no, aggregations[fit_no].conclude(total)) for (fit_no, _), total in totals)

@@ -1,0 +1,216 @@
+"""What a round of boosting adds: a small tree, or a change of linear weights.
+
+Both take penalised Newton steps on the logistic loss (Chen and Guestrin, 2016). A booster says
+which sums it needs from a batch of rows, and what follows once Spark has added up all batches.
+*Derivatives* are arrays whose first axis holds the loss's gradient and its hessian.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+NUM_BINS = 64
+# No bin lies above this cut, so a node that has it passes all rows on to its left child.
+UNSPLIT = NUM_BINS - 1
+# A tree is a heap of nodes, with the children of node n at 2n + 1 and 2n + 2.
+NODE = np.dtype([("feature", "i2"), ("cut", "u1"), ("gradient", "f8"), ("hessian", "f8")])
+# Sums of multiples of this are exact, so a fit does not depend on which task finishes first.
+SUM_STEP = 2.0**-16
+
+
+def summable(values: np.ndarray) -> np.ndarray:
+    return np.round(values / SUM_STEP) * SUM_STEP
+
+
+def _shrink(values: np.ndarray, amount: float) -> np.ndarray:
+    return values - np.clip(values, -amount, amount) if amount else values
+
+
+class Draft(NamedTuple):
+    """A round under way: its parameters so far, the passes it has had, and its random seed."""
+
+    parameters: np.ndarray
+    level: int
+    seed: tuple[int, ...]
+
+
+@dataclass(frozen=True)
+class TreeBooster:
+    """Trees on features cut into quantile bins. A tree grows by one level per pass.
+
+    Attributes:
+        row_share, column_share: the shares of learners and of features sampled for each tree.
+        min_child_weight: the smallest sum of hessians on either side of a split.
+        min_split_gain: the least by which a split must lower the penalised loss.
+        l1_penalty, l2_penalty: penalties on the value of each leaf.
+    """
+
+    max_depth: int = 4
+    learning_rate: float = 0.1
+    row_share: float = 0.6
+    column_share: float = 1.0
+    min_child_weight: int = 1
+    min_split_gain: float = 0.0
+    l1_penalty: float = 0.0
+    l2_penalty: float = 1.0
+
+    @property
+    def passes_per_round(self) -> int:
+        return self.max_depth
+
+    def scale(self, sample: np.ndarray) -> np.ndarray:
+        """The upper edges of each feature's bins, but for the last one."""
+        return np.sort(sample)[:, np.arange(1, NUM_BINS) * sample.shape[1] // NUM_BINS]
+
+    def encode(self, scale: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        return np.array(list(map(np.searchsorted, scale, columns)), np.uint8)
+
+    def blank_round(self, num_features: int, previous: np.ndarray | None) -> np.ndarray:
+        tree = np.zeros(2 ** (self.max_depth + 1) - 1, NODE)
+        tree["cut"] = UNSPLIT
+        return tree
+
+    def sums(
+        self, draft: Draft, bins: np.ndarray, keys: np.ndarray, derivatives: np.ndarray
+    ) -> np.ndarray:
+        """The derivatives of the sampled rows, added up by deepest node, feature and bin."""
+        features, rows = self.sample(draft.seed, len(bins), keys)
+        bins = bins.take(rows, 1)
+        width = 2**draft.level
+        nodes = _descend(draft.parameters, bins, draft.level) - (width - 1)
+        cells = (nodes * len(features) + np.arange(len(features))[:, None]) * NUM_BINS
+        cells += bins[features]
+        size = width * len(features) * NUM_BINS
+        weights = np.tile(derivatives[:, rows], len(features))
+        sums = [np.bincount(cells.ravel(), weight, size) for weight in weights]
+        return np.reshape(sums, (2, width, len(features), NUM_BINS))
+
+    def improve(self, draft: Draft, num_features: int, sums: np.ndarray) -> np.ndarray:
+        """Give each deepest node its best split, if it has one that is worth making."""
+        left = sums.cumsum(-1).reshape(2, 2**draft.level, -1)
+        whole = left[..., -1:]
+        right = whole - left
+        is_allowed = np.minimum(left[1], right[1]) >= max(self.min_child_weight, SUM_STEP)
+        gains = np.where(is_allowed, self.gain(left, right), -np.inf)
+        best = np.where(gains.max(1) > self.min_split_gain, gains.argmax(1), UNSPLIT)
+
+        tree, each = draft.parameters.copy(), np.arange(len(best))
+        nodes = each + len(best) - 1
+        tree["feature"][nodes] = self.sample(draft.seed, num_features)[0][best // NUM_BINS]
+        tree["cut"][nodes] = best % NUM_BINS
+        for children, side in ((2 * nodes + 1, left), (2 * nodes + 2, right)):
+            tree["gradient"][children], tree["hessian"][children] = side[:, each, best]
+        return tree
+
+    def output(self, tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        """What a finished round adds to the log odds of each row."""
+        return self.values(tree)[_descend(tree, bins, self.max_depth)]
+
+    def importances(self, trees: np.ndarray, num_features: int) -> np.ndarray:
+        """By how much the splits on each feature lowered the loss."""
+        sums, inner = node_sums(trees), trees[:, : trees.shape[1] // 2]
+        gains = self.gain(sums[..., 1::2], sums[..., 2::2]).clip(0)
+        return np.bincount(inner["feature"].ravel(), gains.ravel(), num_features)
+
+    def sample(
+        self, seed: tuple[int, ...], num_features: int, keys: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """The features of a round, and the positions of its learners among the `keys`."""
+        random = np.random.default_rng(seed)
+        count = max(round(self.column_share * num_features), 1)
+        features = np.sort(random.permutation(num_features)[:count])
+        if keys is None:
+            return features, None
+        multiplier = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
+        return features, np.flatnonzero(keys * multiplier <= self.row_share * 2.0**64)
+
+    def values(self, nodes: np.ndarray) -> np.ndarray:
+        pull = _shrink(nodes["gradient"], self.l1_penalty)
+        return -self.learning_rate * pull / self._stiffness(nodes["hessian"])
+
+    def gain(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        def worth(sums: np.ndarray) -> np.ndarray:
+            return _shrink(sums[0], self.l1_penalty) ** 2 / self._stiffness(sums[1])
+
+        return (worth(left) + worth(right) - worth(left + right)) / 2
+
+    def _stiffness(self, hessians: np.ndarray) -> np.ndarray:
+        return np.maximum(hessians + self.l2_penalty, SUM_STEP)
+
+
+def _descend(tree: np.ndarray, bins: np.ndarray, levels: int) -> np.ndarray:
+    """The node that each row reaches after so many levels."""
+    rows = np.arange(bins.shape[1])
+    at = np.zeros_like(rows)
+    starts, cuts = tree["feature"].astype(int) * len(rows), tree["cut"].copy()
+    for _ in range(levels):
+        at = 2 * at + 1 + (bins.take(starts[at] + rows) > cuts[at])
+    return at
+
+
+def node_sums(trees: np.ndarray) -> np.ndarray:
+    """The derivatives of every node of finished trees, added up from their leaves."""
+    sums = np.array([trees["gradient"], trees["hessian"]])
+    for node in reversed(range(trees.shape[1] // 2)):
+        sums[..., node] = sums[..., 2 * node + 1] + sums[..., 2 * node + 2]
+    return sums
+
+
+@dataclass(frozen=True)
+class LinearBooster:
+    """Logistic regression on standardised features, with one coordinate-descent sweep per round.
+
+    The penalties count once per learner and spare the intercept. A round's parameters are the
+    weights before it and its change to them.
+    """
+
+    l1_penalty: float = 0.0
+    l2_penalty: float = 0.0
+    damping: float = 0.5
+
+    passes_per_round = 1
+
+    def scale(self, sample: np.ndarray) -> np.ndarray:
+        """Each feature's mean and spread."""
+        return np.array([sample.mean(1), np.where(np.ptp(sample, 1), sample.std(1), 1.0)])
+
+    def encode(self, scale: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        mean, spread = scale[:, :, None]
+        return np.vstack([np.ones(columns.shape[1]), (columns - mean) / spread], dtype=np.float32)
+
+    def blank_round(self, num_features: int, previous: np.ndarray | None) -> np.ndarray:
+        no_change = np.zeros(num_features + 1)
+        return np.array([no_change if previous is None else previous.sum(0), no_change])
+
+    def sums(
+        self, draft: Draft, columns: np.ndarray, keys: np.ndarray, derivatives: np.ndarray
+    ) -> np.ndarray:
+        """Row by row: the number of learners, the weights' gradient and their hessian matrix."""
+        columns = columns.astype(float)
+        weighted = np.vstack([derivatives[0], derivatives[1] * columns])
+        return np.vstack([np.full(len(columns), len(keys)), summable(weighted @ columns.T)])
+
+    def improve(self, draft: Draft, num_features: int, sums: np.ndarray) -> np.ndarray:
+        gradient, *hessian = sums[1:] / sums[0]
+        weights, change = draft.parameters.copy()
+        for no, weight in enumerate(weights):
+            l1, l2 = (self.l1_penalty, self.l2_penalty) if no else (0.0, 0.0)
+            curvature = max(hessian[no][no], SUM_STEP)
+            best = _shrink(curvature * weight - gradient[no], l1) / (curvature + l2)
+            change[no] = self.damping * (best - weight)
+            gradient += change[no] * hessian[no]
+        return np.array([weights, change])
+
+    def output(self, parameters: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        # Unlike a matrix product, this gives equal rows the same result wherever they stand.
+        return sum(change * column for change, column in zip(parameters[1], columns.astype(float)))
+
+    def importances(self, rounds: np.ndarray, num_features: int) -> np.ndarray:
+        """The size of each standardised feature's weight."""
+        return np.abs(rounds[-1].sum(0)[1:])
+
+
+Booster = TreeBooster | LinearBooster

@@ -1,28 +1,32 @@
-"""Any probabilistic MLlib classifier as a model, and the linear rival of the boosted trees."""
+"""Any probabilistic MLlib classifier as a model."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from coursecast.models.training import TrainingSet, with_vector
+from coursecast.models.training import Recipe, TrainingSet, with_vector
+from coursecast.runtime import concurrently
 from coursecast.schema import LABEL, PROBABILITY
 
 
 @dataclass(frozen=True)
-class Classifier:
+class Classifier(Recipe):
     """Lets an MLlib classifier or pipeline with default column names be assessed like the rest."""
 
     estimator: Estimator
 
-    def fit(self, data: TrainingSet) -> FittedClassifier:
+    def fit_each(self, data: TrainingSet, subsets: Sequence[Column]) -> list[FittedClassifier]:
         rows = with_vector(data.rows, data.features).withColumnRenamed(LABEL, "label")
-        return FittedClassifier(self.estimator.copy().fit(rows), data.features)
+
+        def fit(subset: Column) -> FittedClassifier:
+            return FittedClassifier(self.estimator.copy().fit(rows.where(subset)), data.features)
+
+        return concurrently(data.spark, fit, subsets)
 
 
 @dataclass(frozen=True)
@@ -39,36 +43,3 @@ class FittedClassifier:
             return {}
         shares = self.model.featureImportances.toArray().tolist()
         return dict(zip(self.features, shares, strict=True))
-
-
-@dataclass(frozen=True)
-class Linear:
-    """Penalised logistic regression. Its rounds are the steps of MLlib's optimiser."""
-
-    max_rounds: int = 500
-    l1_penalty: float = 0.0
-    l2_penalty: float = 0.0
-
-    def fit(self, data: TrainingSet) -> FittedLinear:
-        penalty = self.l1_penalty + self.l2_penalty
-        l1_share = self.l1_penalty / penalty if penalty else 0.0
-        regression = LogisticRegression(
-            maxIter=self.max_rounds, regParam=penalty, elasticNetParam=l1_share
-        )
-        return FittedLinear(Classifier(regression).fit(data).model, data.features, self.max_rounds)
-
-
-@dataclass(frozen=True)
-class FittedLinear(FittedClassifier):
-    """Earlier coefficients are not kept, so the only round that can be scored is the last."""
-
-    num_rounds: int
-
-    def score_rounds(self, table: DataFrame) -> DataFrame:
-        scored = self.score(table).withColumnRenamed(PROBABILITY, "score")
-        return scored.withColumn("round_no", F.lit(self.num_rounds))
-
-    def up_to(self, round_no: int) -> FittedLinear:
-        if round_no != self.num_rounds:
-            raise ValueError(f"only round {self.num_rounds} of this model is available")
-        return self

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursecast.models.training import VECTOR, TrainingSet, with_vector
+from coursecast.functions.matrix import map_matrix
+from coursecast.models.training import VECTOR, Recipe, TrainingSet, with_vector
 from coursecast.models.trees import Trees
-from coursecast.operators.tables import small_table
+from coursecast.operators.tables import names_where, small_table
+from coursecast.runtime import concurrently
 from coursecast.schema import LABEL, PROBABILITY
 from coursecast.settings import SEED
 from coursecast.sources.folders import publishing
@@ -22,18 +26,21 @@ WEIGHT_STEP = 2**-10
 FEATURE_LIST_SCHEMA = "features array<string>"
 
 
-def balanced_weight(rows: DataFrame) -> Column:
-    """The row weight that gives both classes the same total."""
-    size, positives = rows.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
-    positive, negative = (
-        round(size / (2 * max(members, 1)) / WEIGHT_STEP) * WEIGHT_STEP
-        for members in (positives, size - positives)
-    )
-    return F.when(F.col(LABEL) == 1, positive).otherwise(negative)
+def balanced_weights(rows: DataFrame, subsets: Sequence[Column]) -> list[Column]:
+    """For each subset of the rows, the row weight that gives both of its classes the same total."""
+    members = rows.select(LABEL, names_where(dict(enumerate(subsets))).alias("subset_no"))
+    sizes = {row[:2]: row[2] for row in members.groupBy("subset_no", LABEL).count().collect()}
+
+    def weight(no: int) -> Column:
+        classes = [sizes.get((no, label), 0) for label in (0, 1)]
+        steps = [round(sum(classes) / (2 * max(size, 1)) / WEIGHT_STEP) for size in classes]
+        return F.expr(f"if({LABEL} = 0, {steps[0]}, {steps[1]}) * {WEIGHT_STEP}D AS weight")
+
+    return [weight(no) for no in range(len(subsets))]
 
 
 @dataclass(frozen=True)
-class Forest:
+class Forest(Recipe):
     """A forest on bootstrap samples that tries the square root of the features at each split.
 
     It is grown as a regression on the 0/1 label, where variance picks the same splits as Gini
@@ -52,19 +59,25 @@ class Forest:
     min_split: int = 2
     seed: int = SEED
 
-    def fit(self, data: TrainingSet) -> FittedForest:
-        estimator = RandomForestRegressor(
-            labelCol=LABEL,
-            weightCol="weight",
-            predictionCol=PROBABILITY,
-            numTrees=self.num_trees,
-            maxDepth=DEEPEST_MLLIB_TREE if self.max_depth is None else self.max_depth,
-            minInstancesPerNode=max(self.min_leaf, math.ceil(self.min_split / 2)),
-            featureSubsetStrategy=str(math.isqrt(len(data.features))),
-            seed=self.seed,
-        )
-        weighted = data.rows.withColumn("weight", balanced_weight(data.rows))
-        return FittedForest(estimator.fit(with_vector(weighted, data.features)), data.features)
+    def fit_each(self, data: TrainingSet, subsets: Sequence[Column]) -> list[FittedForest]:
+        rows = with_vector(data.rows, data.features)
+        weights = balanced_weights(data.rows, subsets)
+
+        def fit(no: int) -> FittedForest:
+            estimator = RandomForestRegressor(
+                labelCol=LABEL,
+                weightCol="weight",
+                predictionCol=PROBABILITY,
+                numTrees=self.num_trees,
+                maxDepth=DEEPEST_MLLIB_TREE if self.max_depth is None else self.max_depth,
+                minInstancesPerNode=max(self.min_leaf, math.ceil(self.min_split / 2)),
+                featureSubsetStrategy=str(math.isqrt(len(data.features))),
+                seed=self.seed + no,
+            )
+            weighted = rows.where(subsets[no]).select(LABEL, VECTOR, weights[no])
+            return FittedForest(estimator.fit(weighted), data.features)
+
+        return concurrently(data.spark, fit, range(len(subsets)))
 
 
 @dataclass(frozen=True)
@@ -84,6 +97,10 @@ class FittedForest:
         trees = Trees.from_mllib(spark, self.ensemble)
         return trees.with_values(trees.value / len(trees.roots))
 
+    def at_depths(self, spark: SparkSession, depths: Sequence[int]) -> Column:
+        """An array with the probability that the forest gives when cut off at each depth."""
+        return map_matrix(partial(self.additive_trees(spark).totals_at, depths), self.features)
+
     def save(self, spark: SparkSession, path: str) -> None:
         with publishing(spark, path) as staging:
             self.ensemble.write().session(spark).save(f"{staging}/ensemble")

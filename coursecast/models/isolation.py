@@ -45,7 +45,7 @@ def _grow(sample: np.ndarray, tree_no: int, seed: int) -> pd.DataFrame:
             split = (feature, cut, len(parts), len(parts) + 1)
             parts += [(rows[values <= cut], depth + 1), (rows[values > cut], depth + 1)]
         length = depth + expected_path_length(len(rows))
-        nodes.append((tree_no, len(nodes), *split, length, float(len(rows)), 0.0))
+        nodes.append((tree_no, len(nodes), *split, length, float(len(rows))))
     return pd.DataFrame(nodes)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
@@ -23,7 +24,10 @@ from coursecast.settings import SEED
 NUM_FOLDS = 10
 HOLDOUT_SHARE = 0.1
 ASSIGNMENT = ("is_holdout", "fold_no", "draw")
-ROWS_PER_TASK = 100_000
+# Partitions are short until there are enough to keep a small cluster busy, and long from there on.
+SHORT_PARTITION_ROWS = 16_000
+LONG_PARTITION_ROWS = 200_000
+ENOUGH_PARTITIONS = 64
 # The name under which MLlib finds its input vector.
 VECTOR = "features"
 
@@ -75,30 +79,34 @@ class TrainingSet:
     ) -> TrainingSet:
         """Draw the holdout and the folds. Every column but the user and the label is a feature."""
         assigned = assign_splits(labelled, seed, num_folds, holdout_share)
-        return cls(_in_fixed_layout(assigned), feature_names(labelled), num_folds)
+        if not (size := assigned.count()):
+            raise ValueError("there are no learners to train on")
+        short = min(math.ceil(size / SHORT_PARTITION_ROWS), ENOUGH_PARTITIONS)
+        rows = _in_fixed_layout(assigned, max(short, math.ceil(size / LONG_PARTITION_ROWS)))
+        return cls(rows, feature_names(labelled), num_folds)
 
     def with_table(self, table: DataFrame) -> TrainingSet:
         """Other features for the same learners, who keep their labels, holdout and folds."""
         assignment = self.rows.select("user_id", LABEL, *ASSIGNMENT)
-        rows = _in_fixed_layout(table.drop(LABEL).join(assignment, "user_id"))
+        joined = table.drop(LABEL).join(assignment, "user_id")
+        rows = _in_fixed_layout(joined, self.rows.rdd.getNumPartitions())
         return replace(self, rows=rows, features=feature_names(table))
 
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    @property
+    def folds(self) -> list[Column]:
+        """For each fold, whether a row is in it."""
+        return [F.expr(f"fold_no = {fold_no}") for fold_no in range(self.num_folds)]
+
     def where(self, condition: Column) -> TrainingSet:
         return replace(self, rows=self.rows.where(condition))
 
     def without_holdout(self) -> TrainingSet:
         return self.where(~F.col("is_holdout"))
 
-    def without_fold(self, fold_no: int) -> TrainingSet:
-        return self.where(F.col("fold_no") != fold_no)
-
-    def fold(self, fold_no: int) -> DataFrame:
-        return self.rows.where(F.col("fold_no") == fold_no)
-
     def using(self, features: Sequence[str]) -> TrainingSet:
         return replace(self, features=tuple(features))
 
@@ -106,14 +114,9 @@ class TrainingSet:
         return self.using([name for name in self.features if name not in features])
 
 
-def _in_fixed_layout(rows: DataFrame) -> DataFrame:
+def _in_fixed_layout(rows: DataFrame, num_partitions: int) -> DataFrame:
     """Partition and order rows by user alone: MLlib seeds its samples by partition and position."""
-    rows = checkpoint(rows)
-    size = rows.count()
-    if not size:
-        raise ValueError("there are no learners to train on")
-    spread = rows.repartition(math.ceil(size / ROWS_PER_TASK), "user_id")
-    return checkpoint(spread.sortWithinPartitions("user_id"))
+    return checkpoint(rows.repartition(num_partitions, "user_id").sortWithinPartitions("user_id"))
 
 
 def with_vector(table: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -133,7 +136,17 @@ class Model(Protocol):
         """Each feature's share of what the fit gained; empty if the model has no such measure."""
 
 
-class Recipe(Protocol):
+class Recipe(ABC):
     """The settings of a model, as a frozen dataclass."""
 
-    def fit(self, data: TrainingSet) -> Model: ...
+    # Whether a fit must be given the holdout, which it then sets aside by itself.
+    needs_holdout = False
+    # Whether fits side by side share their passes, so that many take hardly longer than a few.
+    shares_passes = False
+
+    @abstractmethod
+    def fit_each(self, data: TrainingSet, subsets: Sequence[Column]) -> list[Model]:
+        """One model per condition, fitted side by side on the rows that meet it."""
+
+    def fit(self, data: TrainingSet) -> Model:
+        return self.fit_each(data, [F.lit(True)])[0]

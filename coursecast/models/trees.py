@@ -1,26 +1,27 @@
-"""Fitted trees as flat arrays, for per-round scores and attributions, which MLlib does not offer."""
+"""Fitted trees as flat arrays, for attributions and for scores that MLlib does not offer."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursecast.models.boosters import UNSPLIT, TreeBooster, node_sums
 from coursecast.runtime import fresh_folder
 
 NODE_SCHEMA = (
     "tree int, node int, feature int, threshold double, left int, right int, "
-    "value double, weight double, gain double"
+    "value double, weight double"
 )
 # The parts of MLlib's saved tree ensembles that are read here.
 SAVED_ENSEMBLE_SCHEMA = """
     treeID int,
     nodeData struct<
-        id: int, prediction: double, impurityStats: array<double>, gain: double,
-        leftChild: int, rightChild: int,
+        id: int, prediction: double, impurityStats: array<double>, leftChild: int, rightChild: int,
         split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>
     >
 """
@@ -31,7 +32,7 @@ class Trees:
     """One entry per node, tree after tree. The size depends on the model's settings alone.
 
     A row goes `left` if its `feature` is at most `threshold`. A leaf is its own child. `weight` is
-    the training weight that reached a node, and `gain` its impurity decrease per unit of weight.
+    the training weight that reached a node.
     """
 
     tree: np.ndarray
@@ -41,7 +42,6 @@ class Trees:
     right: np.ndarray
     value: np.ndarray
     weight: np.ndarray
-    gain: np.ndarray
 
     @classmethod
     def from_nodes(cls, nodes: DataFrame) -> Trees:
@@ -71,10 +71,25 @@ class Trees:
             "right": "nodeData.rightChild",
             "value": "nodeData.prediction",
             "weight": "nodeData.impurityStats[0]",
-            "gain": "nodeData.gain",
         }
         return cls.from_nodes(saved.select([F.expr(s).alias(name) for name, s in sources.items()]))
 
+    @classmethod
+    def from_booster(cls, booster: TreeBooster, edges: np.ndarray, heaps: np.ndarray) -> Trees:
+        """From a tree booster's bin edges and rounds, without the nodes that only pass rows on."""
+        weight, is_split = node_sums(heaps)[1], heaps["cut"] != UNSPLIT
+        node = np.arange(heaps.shape[1])
+        first_leaf = len(node) // 2
+        kept = is_split | (node == first_leaf) | ((node > first_leaf) & (weight > 0))
+        position = kept.cumsum().reshape(kept.shape) - 1
+        left, right = position.copy(), position.copy()
+        for inner in reversed(range(first_leaf)):
+            left[:, inner], right[:, inner] = position[:, 2 * inner + 1], position[:, 2 * inner + 2]
+            position[:, inner] = np.where(is_split[:, inner], position[:, inner], left[:, inner])
+        threshold = edges[heaps["feature"], np.where(is_split, heaps["cut"], 0)]
+        columns = heaps["feature"], threshold, left, right, booster.values(heaps), weight
+        return cls(np.nonzero(kept)[0], *[column[kept] for column in columns])
+
     @property
     def roots(self) -> np.ndarray:
         return np.flatnonzero(np.diff(self.tree, prepend=-1))
@@ -83,25 +98,24 @@ class Trees:
     def is_leaf(self) -> np.ndarray:
         return self.left == self.right
 
-    def first(self, count: int) -> Trees:
-        end = np.searchsorted(self.tree, count)
-        return Trees(*[getattr(self, field.name)[:end] for field in fields(self)])
-
     def with_values(self, value: np.ndarray) -> Trees:
         return replace(self, value=value)
 
     def leaf_values(self, matrix: np.ndarray) -> np.ndarray:
         """For a batch of feature rows, the value that each tree gives to each row."""
-        rows = np.arange(len(matrix))[:, None]
-        at = np.tile(self.roots, (len(matrix), 1))
-        is_leaf = self.is_leaf
+        at, is_leaf = np.tile(self.roots, (len(matrix), 1)), self.is_leaf
         while not is_leaf[at].all():
-            goes_left = matrix[rows, self.feature[at]] <= self.threshold[at]
-            at = np.where(goes_left, self.left[at], self.right[at])
+            at = self._one_level_down(matrix, at)
         return self.value[at]
 
-    def gain_shares(self, num_features: int) -> np.ndarray:
-        """Each feature's share of the total impurity decrease; zeros if nothing was split."""
-        gains = np.where(self.is_leaf, 0.0, self.gain * self.weight)
-        totals = np.bincount(self.feature, gains, num_features)
-        return totals / (totals.sum() or 1.0)
+    def totals_at(self, depths: Sequence[int], matrix: np.ndarray) -> np.ndarray:
+        """For a batch of feature rows, the sum over all trees when cut off at each depth."""
+        at, totals = np.tile(self.roots, (len(matrix), 1)), []
+        for _ in range(max(depths) + 1):
+            totals.append(self.value[at].sum(1))
+            at = self._one_level_down(matrix, at)
+        return np.array(totals)[list(depths)].T
+
+    def _one_level_down(self, matrix: np.ndarray, at: np.ndarray) -> np.ndarray:
+        goes_left = np.take_along_axis(matrix, self.feature[at], 1) <= self.threshold[at]
+        return np.where(goes_left, self.left[at], self.right[at])

@@ -14,7 +14,9 @@ from coursecast.runtime import checkpoint
 Ordering = Sequence[Column | str]
 
 
-def running_total(table: DataFrame, by: Sequence[str], order: Ordering, weight: Column) -> DataFrame:
+def running_total(
+    table: DataFrame, by: Sequence[str], order: Ordering, weight: Column
+) -> DataFrame:
     """Add `before`, the weight of the group's earlier rows, and `total`, that of the whole group.
 
     `order` must tell the rows of a group apart, and `by` must hold no nulls.
@@ -25,6 +27,9 @@ def running_total(table: DataFrame, by: Sequence[str], order: Ordering, weight:
         )
     )
     piece = [*by, "_range"]
+    before, total = _sums_in_order(piece, order)
+    if ranged.rdd.getNumPartitions() <= 1:
+        return ranged.select(*table.columns, before.alias("before"), total.alias("total"))
 
     # Only the first and the last group of a range can reach into another range, so this table has
     # at most two rows per shuffle partition.
@@ -35,12 +40,10 @@ def running_total(table: DataFrame, by: Sequence[str], order: Ordering, weight:
         .select(*piece, earlier.alias("_earlier"), (whole - F.col("_weight")).alias("_outside"))
         .where(F.col("_outside") != 0)
     )
-
-    earlier, whole = _sums_in_order(piece, order)
     return ranged.join(F.broadcast(spill), piece, "left").select(
         *table.columns,
-        (earlier + F.zeroifnull("_earlier")).alias("before"),
-        (whole + F.zeroifnull("_outside")).alias("total"),
+        (before + F.zeroifnull("_earlier")).alias("before"),
+        (total + F.zeroifnull("_outside")).alias("total"),
     )
 
 

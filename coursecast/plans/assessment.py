@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from coursecast.models import evaluation, stopping, tuning
 from coursecast.models.isolation import INLIER
-from coursecast.models.stopping import EarlyStopping
 from coursecast.models.training import NUM_FOLDS, Recipe, TrainingSet, assign_splits
 from coursecast.models.tuning import Budget
 from coursecast.operators import features
@@ -69,7 +68,7 @@ def assess_boosted_trees(
     """Assess boosted trees with early stopping on the full matrix that looks ahead."""
     data = recipes.per_source_training_set(Course.training(spark, data_dir, settings))
     folder = output_folder(spark, output_dir, "assess_boosted_trees")
-    return save_assessment(EarlyStopping(seeded(recipes.BOOSTED_TREES, settings)), data, folder)
+    return save_assessment(seeded(recipes.BOOSTED_TREES, settings), data, folder)
 
 
 def cross_validate_base_forest(
@@ -168,7 +167,7 @@ def boosting_early_stopping(
     """Follow boosting round by round until the holdout's ROC-AUC stops improving."""
     course = Course.training(spark, data_dir, settings)
     data = recipes.without_hard_steps(recipes.per_source_training_set(course), course)
-    return EarlyStopping(seeded(recipes.BOOSTED_TREES, settings)).history(data)
+    return seeded(recipes.BOOSTED_TREES, settings).history(data)
 
 
 def boosting_cv_curve(
@@ -176,7 +175,9 @@ def boosting_cv_curve(
 ) -> DataFrame:
     """Cross-validate boosting round by round, and mark the highest mean minus deviation."""
     data = recipes.per_source_training_set(Course.training(spark, data_dir, settings))
-    curve = stopping.cv_curve(seeded(recipes.BOOSTED_TREES, settings), data)
+    booster, max_rounds = recipes.BOOSTED_TREES.booster, recipes.BOOSTED_TREES.max_rounds
+    (run,) = stopping.cross_validate_rounds([booster], data, max_rounds, seed=settings.seed)
+    curve = run.curve_to_best
     best = max(curve, key=lambda round_no: curve[round_no].objective or 0.0)
     return small_table(
         spark,

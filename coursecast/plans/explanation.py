@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursecast.models import attribution, selection
-from coursecast.models.stopping import EarlyStopping
 from coursecast.models.training import Recipe, TrainingSet
 from coursecast.operators.tables import small_table
 from coursecast.plans import recipes
@@ -75,10 +74,10 @@ def boosted_attribution_ranking(
     course = Course.training(spark, data_dir, settings)
     candidates = recipes.without_hard_steps(recipes.per_source_training_set(course), course)
     data = select_for_boosting(candidates, settings)
-    model = EarlyStopping(seeded(recipes.BOOSTED_TREES, settings)).fit(data)
+    model = seeded(recipes.BOOSTED_TREES, settings).fit(data)
     explained = attribution.explain(
         data.without_holdout().rows,
-        model.trees,
+        model.additive_trees(),
         data.features,
         output=model.log_odds(),
         unused=candidates.dropping(*data.features).features,

@@ -5,8 +5,10 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-from coursecast.models.boosting import BoostedTrees
+from coursecast.models.boosters import TreeBooster
+from coursecast.models.boosting import Boosted
 from coursecast.models.forest import Forest
+from coursecast.models.stopping import EarlyStopping
 from coursecast.models.training import NUM_FOLDS, TrainingSet
 from coursecast.operators.steps import step_feature
 from coursecast.operators.tables import training_rows
@@ -20,8 +22,9 @@ FINAL_BASE_FOREST = replace(BASE_FOREST, num_trees=300)
 FULL_FOREST = replace(BASE_FOREST, max_depth=6)
 SELECTION_FOREST = replace(FULL_FOREST, num_trees=100)
 
-BOOSTED_TREES = BoostedTrees(max_rounds=500, max_depth=4, learning_rate=0.1, row_share=0.6)
-SELECTION_BOOSTER = replace(BOOSTED_TREES, max_rounds=100)
+TREE_BOOSTER = TreeBooster(max_depth=4, learning_rate=0.1, row_share=0.6)
+BOOSTED_TREES = EarlyStopping(TREE_BOOSTER, max_rounds=500, patience=20)
+SELECTION_BOOSTER = Boosted(TREE_BOOSTER, max_rounds=100)
 
 # These follow other features so closely that the forests do as well without them.
 REDUNDANT_FEATURES = ("discovered", "viewed", "sub_steps", "evn_steps")

@@ -1,5 +1,6 @@
 """Intermediate results that survive the loss of executors, and side-by-side job submission."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -51,13 +52,21 @@ def stash(table: DataFrame) -> DataFrame:
 
 
 def concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], jobs_each: int = 1
 ) -> list[Result]:
-    """Submit the Spark jobs of `work(item)` side by side and return the results in order."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS.get(spark)) as pool:
+    """Submit the Spark jobs of `work(item)` side by side and return the results in order.
+
+    `jobs_each` says how many jobs one item submits at once by itself.
+    """
+    with ThreadPoolExecutor(math.ceil(CONCURRENT_JOBS.get(spark) / jobs_each)) as pool:
         # Wrapping per item gives each thread its own copy of the caller's job properties.
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         try:
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps `concurrently`."""
+    return concurrently(spark, lambda step: step(), steps)

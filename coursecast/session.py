@@ -13,6 +13,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Logs compress to about three bytes a row, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Boosting runs hundreds of short Python jobs, and each would wait on local TCP handshakes.
+    "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

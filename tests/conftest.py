@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from coursecast.models.training import TrainingSet
 from coursecast.session import build_session
-from tests.made_up import odd_tables, write_tables
+from tests.made_up import odd_tables, planted_signal, write_tables
 from tests.support import LARGE_SCALE, spark_settings
 
 
@@ -36,6 +37,16 @@ def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
 
 
+@pytest.fixture(scope="session")
+def frame():
+    return planted_signal()
+
+
+@pytest.fixture(scope="session")
+def data(spark, frame):
+    return TrainingSet.prepare(spark.createDataFrame(frame), num_folds=3)
+
+
 @pytest.fixture
 def large_scale(spark):
     """Make a small input take the code paths of a large one."""

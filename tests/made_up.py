@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -95,3 +97,12 @@ def odd_tables(seed=7):
     logs = (events, submissions, new_events, new_submissions)
     tables = {name: _spoil(draw, rows) for name, rows in zip(ARROW_SCHEMAS, logs, strict=False)}
     return tables | {"outlier_users": [(7,), (7,), (12,), (999,)]}
+
+
+def planted_signal():
+    """Learners whose label follows `strong` and, against it, `weak`."""
+    draw = np.random.default_rng(0)
+    table = pd.DataFrame({name: draw.normal(size=1_200) for name in ("strong", "weak", "noise")})
+    table["constant"] = 1
+    margin = 2 * table.strong - 1.2 * table.weak + draw.normal(size=len(table))
+    return table.assign(passed_course=(margin > 2).astype("int32")).reset_index(names="user_id")

@@ -102,6 +102,10 @@ def assert_matches_sql(table, data_dir, job):
     assert_same_table(table.toArrow(), run_sql(data_dir, sql.statement(job)))
 
 
+def probabilities(model, table):
+    return model.score(table).toPandas().sort_values("user_id").p_complete.to_numpy()
+
+
 def pairwise_auc(scores, labels):
     """ROC-AUC by its definition: every positive against every negative."""
     positives = [score for score, label in zip(scores, labels, strict=True) if label == 1]

@@ -5,8 +5,9 @@ from dataclasses import replace
 
 import pytest
 
-from coursecast.models.boosting import BoostedTrees
+from coursecast.models.boosting import Boosted
 from coursecast.models.forest import Forest
+from coursecast.models.stopping import EarlyStopping
 from coursecast.models.tuning import Budget
 from coursecast.plans import assessment, explanation, outliers, predictions, recipes, studies
 from coursecast.settings import Settings
@@ -20,7 +21,7 @@ def small_ensembles(monkeypatch):
     for name, recipe in vars(recipes).copy().items():
         if isinstance(recipe, Forest):
             monkeypatch.setattr(recipes, name, replace(recipe, num_trees=20))
-        elif isinstance(recipe, BoostedTrees):
+        elif isinstance(recipe, Boosted | EarlyStopping):
             monkeypatch.setattr(recipes, name, replace(recipe, max_rounds=5))
 
 

@@ -2,47 +2,33 @@
 
 import math
 from collections import Counter
-from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
-from coursecast.models import attribution, evaluation, selection, stopping, tuning
-from coursecast.models.boosting import BoostedTrees
-from coursecast.models.classifiers import Classifier, Linear
-from coursecast.models.forest import Forest, balanced_weight
+from coursecast.models import attribution, evaluation, selection, tuning
+from coursecast.models.boosters import LinearBooster, TreeBooster
+from coursecast.models.boosting import Boosted
+from coursecast.models.classifiers import Classifier
+from coursecast.models.forest import Forest, balanced_weights
 from coursecast.models.isolation import IsolationForest
 from coursecast.models.stopping import EarlyStopping
 from coursecast.models.training import TrainingSet, assign_splits
-from tests.support import pairwise_auc, rows
+from tests.support import pairwise_auc, probabilities, rows
 
 FOREST = Forest(num_trees=12, max_depth=4)
-BOOSTER = BoostedTrees(max_rounds=8, max_depth=2)
+BOOSTER = Boosted(TreeBooster(max_depth=2), max_rounds=8)
+ASSESSED = {
+    "forest": FOREST,
+    "stopped_trees": EarlyStopping(BOOSTER.booster, max_rounds=8),
+    "linear": Boosted(LinearBooster(), max_rounds=4),
+}
 SIGNALS = {"strong", "weak"}
 
 
-@pytest.fixture(scope="module")
-def frame():
-    draw = np.random.default_rng(0)
-    table = pd.DataFrame({name: draw.normal(size=1_200) for name in ("strong", "weak", "noise")})
-    table["constant"] = 1
-    margin = 2 * table.strong - 1.2 * table.weak + draw.normal(size=len(table))
-    return table.assign(passed_course=(margin > 2).astype("int32")).reset_index(names="user_id")
-
-
-@pytest.fixture(scope="module")
-def data(spark, frame):
-    return TrainingSet.prepare(spark.createDataFrame(frame), num_folds=3)
-
-
-def probabilities(model, table):
-    return model.score(table).orderBy("user_id").toPandas().p_complete.to_numpy()
-
-
 @pytest.mark.usefixtures("large_scale")
 @pytest.mark.parametrize(("size", "every"), [(1, 1), (7, 3), (30, 99), (1_003, 6)])
 def test_holdout_and_folds_are_exactly_stratified(spark, size, every):
@@ -68,8 +54,11 @@ def test_nothing_can_be_fitted_without_learners(data):
 
 
 def test_balanced_weights_give_both_classes_half(data):
-    totals = data.rows.groupBy("passed_course").agg(F.sum(balanced_weight(data.rows))).collect()
-    assert [total for _, total in totals] == pytest.approx([600, 600], rel=1e-3)
+    subsets = {1_200: F.lit(True), 100: F.col("user_id") < 100}
+    for size, weight in zip(subsets, balanced_weights(data.rows, [*subsets.values()]), strict=True):
+        weighted = data.rows.where(subsets[size]).select("passed_course", weight).toPandas()
+        totals = weighted.groupby("passed_course").weight.sum()
+        assert totals.tolist() == pytest.approx([size / 2] * 2, rel=1e-3)
 
 
 @pytest.mark.parametrize("recipe", [FOREST, BOOSTER])
@@ -79,12 +68,9 @@ def test_a_fit_is_repeatable_whatever_the_input_order(spark, frame, data, recipe
     assert (probabilities(recipe.fit(data), data.rows) == probabilities(again, data.rows)).all()
 
 
-@pytest.mark.parametrize(
-    "recipe", [FOREST, EarlyStopping(BOOSTER), Linear(10), Classifier], ids=lambda r: type(r).__name__
-)
-def test_assessment_finds_the_planted_signal(data, recipe):
-    recipe = Classifier(DecisionTreeClassifier()) if recipe is Classifier else recipe
-    result = evaluation.assess(recipe, data)
+@pytest.mark.parametrize("kind", [*ASSESSED, "any_mllib_classifier"])
+def test_assessment_finds_the_planted_signal(data, kind):
+    result = evaluation.assess(ASSESSED.get(kind) or Classifier(DecisionTreeClassifier()), data)
     scores = result.scores.toPandas().set_index("subset")
     folds = scores.drop(["train", "holdout"])
     assert (scores.roc_auc > 0.8).all()
@@ -92,10 +78,9 @@ def test_assessment_finds_the_planted_signal(data, recipe):
     assert folds.num_users.sum() == 1_200
     assert scores.cv_mean.tolist() == pytest.approx([folds.roc_auc.mean()] * 5)
     assert scores.cv_std.tolist() == pytest.approx([folds.roc_auc.std(ddof=0)] * 5)
-    if not isinstance(recipe, Linear):
-        importances = result.importances.toPandas()
-        assert importances.groupby("fold_no").importance.sum().tolist() == pytest.approx([1] * 3)
-        assert set(importances.query("place <= 2").feature) == SIGNALS
+    importances = result.importances.toPandas()
+    assert importances.groupby("fold_no").importance.sum().tolist() == pytest.approx([1] * 3)
+    assert set(importances.query("place <= 2").feature) == SIGNALS
 
 
 def test_out_of_fold_scores_come_from_fits_that_never_saw_them(data):
@@ -122,6 +107,19 @@ def test_validation_curve_varies_one_parameter(data, metric):
     assert curve.train_mean[0] < curve.train_mean[1]
 
 
+def test_validation_curve_refits_for_any_other_parameter(data):
+    curve = evaluation.validation_curve(FOREST, data, "min_leaf", [300, 2]).toPandas()
+    assert curve.min_leaf.tolist() == [300, 2]
+    assert curve.train_mean[0] < curve.train_mean[1]
+
+
+def test_the_top_of_a_deep_forest_is_the_shallow_forest(spark, data):
+    deep, shallow = FOREST.fit(data), Forest(num_trees=12, max_depth=2).fit(data)
+    both = data.rows.select("user_id", deep.at_depths(spark, [2, 4])).orderBy("user_id").collect()
+    expected = [probabilities(model, data.rows) for model in (shallow, deep)]
+    np.testing.assert_allclose([chances for _, chances in both], np.transpose(expected))
+
+
 def test_comparison_shows_what_a_feature_is_worth(data):
     fewer_users = data.with_table(data.rows.select("user_id", "strong").where("user_id < 900"))
     variants = {"all": data, "blind": data.dropping("strong"), "fewer": fewer_users}
@@ -133,56 +131,6 @@ def test_comparison_shows_what_a_feature_is_worth(data):
     assert set(rows(fewer_users.rows, "user_id", "fold_no")) < set(rows(data.rows, "user_id", "fold_no"))
 
 
-def test_unpenalised_boosting_scores_like_mllib_at_every_round(data):
-    model = replace(BOOSTER, l2_penalty=0.0).fit(data)
-    native = GBTClassifier(maxIter=5, maxDepth=2, subsamplingRate=0.6, seed=BOOSTER.seed)
-    expected = probabilities(Classifier(native).fit(data), data.rows)
-    np.testing.assert_allclose(probabilities(model.up_to(5), data.rows), expected)
-    staged = model.score_rounds(data.rows).where("round_no = 5").orderBy("user_id").toPandas()
-    np.testing.assert_allclose(staged.score, np.log(expected / (1 - expected)))
-
-
-def test_penalties_shrink_every_leaf(data):
-    free, held = (
-        replace(BOOSTER, max_rounds=2, l1_penalty=p, l2_penalty=p).fit(data).trees for p in (0.0, 1.0)
-    )
-    assert (np.abs(held.value) < np.abs(free.value)).all()
-
-
-@pytest.mark.parametrize(
-    ("scores", "expected"),
-    [
-        ([0.5, 0.7, 0.7, 0.6, 0.9], (2, True)),
-        ([0.5, 0.7, 0.6, 0.8, 0.8], (4, False)),
-        ([None, None, None], (1, True)),
-    ],
-)
-def test_patience_counts_from_the_first_best_round(scores, expected):
-    assert stopping.find_best_round(dict(enumerate(scores, start=1)), patience=2) == expected
-
-
-def test_refitting_for_longer_equals_checking_after_every_round(data, monkeypatch):
-    lengths, fit = [], BoostedTrees.fit
-    monkeypatch.setattr(stopping, "FIRST_FIT_PATIENCES", 1)
-    monkeypatch.setattr(BoostedTrees, "fit", lambda r, d: lengths.append(r.max_rounds) or fit(r, d))
-    slow = BoostedTrees(max_rounds=30, max_depth=1, learning_rate=0.05)
-    history = EarlyStopping(slow, patience=2).history(data).orderBy("round_no").toPandas()
-    staged = slow.fit(data.without_holdout()).score_rounds(data.rows.where("is_holdout")).toPandas()
-    areas = [pairwise_auc(one.score, one.passed_course) for _, one in staged.groupby("round_no")]
-    best, _ = stopping.find_best_round(dict(enumerate(areas, start=1)), patience=2)
-    assert history.holdout_auc.tolist() == pytest.approx(areas[: best + 2])
-    assert history.round_no[history.is_best].tolist() == [best]
-    assert lengths[:3] == [2, 5, 12]
-
-
-def test_cv_curve_ends_at_its_best_mean(data):
-    curve = stopping.cv_curve(replace(BOOSTER, max_rounds=12), data, patience=2)
-    means = [scores.mean for scores in curve.values()]
-    assert list(curve) == list(range(1, len(curve) + 1))
-    assert means.index(max(means)) == len(means) - 1
-    assert stopping.cv_curve(BOOSTER, data, patience=1, give_up=lambda _: True) is None
-
-
 @pytest.mark.parametrize(
     ("hits", "fits", "decision"),
     [
@@ -199,7 +147,10 @@ def test_decisions_follow_the_binomial_test(hits, fits, decision):
 
 
 def test_shadows_are_permutations_that_know_nothing(data):
-    table = selection.with_shadows(data.using(["strong"]), seed=1).rows.toPandas()
+    stacked = selection.with_shadows(data.using(["strong"]), seed=1, rounds=[3, 4]).rows.toPandas()
+    table, later = (part.set_index("user_id") for _, part in stacked.groupby("round_no"))
+    assert table.strong.equals(later.strong)
+    assert abs(table.shadow_0.corr(later.shadow_0)) < 0.1
     shadows = table.filter(like="shadow_")
     assert shadows.shape[1] == selection.MIN_SHADOWS
     assert all(sorted(shadows[name]) == sorted(table.strong) for name in shadows)
@@ -207,8 +158,9 @@ def test_shadows_are_permutations_that_know_nothing(data):
     assert abs(shadows.shadow_0.corr(shadows.shadow_1)) < 0.1
 
 
-def test_selection_confirms_the_signal_and_nothing_else(data):
-    verdicts = {v.feature: v for v in selection.shadow_selection(FOREST, data, max_rounds=12)}
+@pytest.mark.parametrize("recipe", [FOREST, BOOSTER])
+def test_selection_confirms_the_signal_and_nothing_else(data, recipe):
+    verdicts = {v.feature: v for v in selection.shadow_selection(recipe, data, max_rounds=12)}
     assert {name for name, v in verdicts.items() if v.decision == "confirmed"} == SIGNALS
     assert verdicts["constant"] == selection.Verdict("constant", 8, 0, "rejected")
 
@@ -220,9 +172,9 @@ def test_all_features_are_kept_if_none_is_confirmed(data):
 def test_drawn_parameters_stay_in_range():
     trials = tuning.draw_trials(200)
     assert trials == tuning.draw_trials(200)
-    assert min(Counter(trial.booster for trial in trials).values()) > 70
+    assert min(Counter(trial.kind for trial in trials).values()) > 70
     for name, (low, high) in (tuning.PENALTY_RANGES | tuning.TREE_RANGES).items():
-        assert all(low <= getattr(trial.recipe, name, low) <= high for trial in trials)
+        assert all(low <= getattr(trial.booster, name, low) <= high for trial in trials)
 
 
 def test_search_abandons_most_trials_and_marks_the_best(spark, data):
@@ -234,7 +186,7 @@ def test_search_abandons_most_trials_and_marks_the_best(spark, data):
     assert table.objective.isna().sum() >= 4
     assert table.objective[table.is_best].tolist() == [table.objective.max()]
     assert table.objective.max() > 0.9
-    assert tuning.best_trial(trials).final_recipe.max_rounds == table.num_rounds[table.is_best].item()
+    assert tuning.best_trial(trials).num_rounds == table.num_rounds[table.is_best].item()
 
 
 def test_search_without_time_still_completes_one_trial(data):
@@ -266,8 +218,12 @@ def shapley_by_definition(trees, row, feature):
     )
 
 
-def test_contributions_are_shapley_values(spark, frame, data):
-    trees = FOREST.fit(data).additive_trees(spark)
+@pytest.mark.parametrize("kind", ["forest", "ragged_boosted_trees"])
+def test_contributions_are_shapley_values(spark, frame, data, kind):
+    if kind == "forest":
+        trees = FOREST.fit(data).additive_trees(spark)
+    else:
+        trees = Boosted(TreeBooster(min_child_weight=20), max_rounds=4).fit(data).additive_trees()
     matrix = frame[list(data.features)].head(6).to_numpy(float, copy=True)
     matrix[0, trees.feature[0]] = trees.threshold[0]
     expected = [[shapley_by_definition(trees, row, no) for no in range(len(row))] for row in matrix]
@@ -276,13 +232,14 @@ def test_contributions_are_shapley_values(spark, frame, data):
 
 def test_ranking_shows_size_and_direction(data):
     model = BOOSTER.fit(data.dropping("noise"))
-    explained = attribution.explain(data.rows, model.trees, model.features, model.log_odds(), ["noise"])
+    trees = model.additive_trees()
+    explained = attribution.explain(data.rows, trees, model.features, model.log_odds(), ["noise"])
     ranking = attribution.rank_features(explained).toPandas()
     assert ranking.feature.tolist() == ["strong", "weak", "constant", "noise"]
     assert ranking.direction[0] > 0.5 > -0.5 > ranking.direction[1]
     assert ranking.direction[2:].isna().all()
     with pytest.raises(RuntimeError, match="miss the model's output"):
-        attribution.explain(data.rows, model.trees, model.features, model.log_odds() + 0.001)
+        attribution.explain(data.rows, trees, model.features, model.log_odds() + 0.001)
 
 
 def test_isolation_forest_ranks_planted_extremes_first(spark, frame):
