@@ -14,7 +14,7 @@ from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -69,7 +69,7 @@ class Blocks:
         self._rdd = batches.mapPartitionsWithIndex(_blocks_by_fit)
         self._num_pieces = batches.getNumPartitions()
         self._num_updates = 0
-        self._outdated = []
+        self._outdated: RDD | None = None
 
         # With fewer partitions than cores, the fits are dealt out to the idle ones.
         cores = data.spark.sparkContext.defaultParallelism
@@ -88,13 +88,14 @@ class Blocks:
             tasks = min(pieces * len(aggregations), self._rdd.getNumPartitions())
             coarser = totals.map(lambda entry: ((entry[0][0], entry[0][1] // FAN_IN), entry[1]))
             totals = coarser.partitionBy(tasks).mapPartitions(partial(_merge, aggregations))
-        return dict(totals.mapPartitions(partial(_conclude, aggregations)).collect())
+        conclusions = dict(totals.mapPartitions(partial(_conclude, aggregations)).collect())
+        self._release_outdated()
+        return conclusions
 
     def update(self, changes: Mapping[int, Callable[[Block], Block]]) -> None:
         """Change the blocks of the listed fits and drop all others, as part of the next pass."""
-        for outdated in self._outdated:
-            outdated.unpersist()
-        self._outdated = [self._rdd]
+        self._release_outdated()
+        self._outdated = self._rdd
         self._rdd = self._rdd.mapPartitions(partial(_change, changes))
         self._rdd.persist(StorageLevel.MEMORY_AND_DISK)
         self._num_updates += 1
@@ -102,8 +103,13 @@ class Blocks:
             self._rdd.checkpoint()
 
     def release(self) -> None:
-        for held in (self._rdd, *self._outdated):
-            held.unpersist()
+        self._release_outdated()
+        self._rdd.unpersist()
+
+    def _release_outdated(self) -> None:
+        if self._outdated is not None:
+            self._outdated.unpersist()
+            self._outdated = None
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

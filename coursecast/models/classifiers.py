@@ -28,6 +28,9 @@ class Classifier(Recipe):
 
         return concurrently(data.spark, fit, subsets)
 
+    def with_setting(self, name: str, value: object) -> Classifier:
+        return Classifier(self.estimator.copy({self.estimator.getParam(name): value}))
+
 
 @dataclass(frozen=True)
 class FittedClassifier:

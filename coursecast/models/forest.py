@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from coursecast.functions.matrix import map_matrix
 from coursecast.models.training import VECTOR, Recipe, TrainingSet, with_vector
 from coursecast.models.trees import Trees
-from coursecast.operators.tables import names_where, small_table
+from coursecast.operators.tables import each_match, small_table
 from coursecast.runtime import concurrently
 from coursecast.schema import LABEL, PROBABILITY
 from coursecast.settings import SEED
@@ -26,9 +26,19 @@ WEIGHT_STEP = 2**-10
 FEATURE_LIST_SCHEMA = "features array<string>"
 
 
+class _Ensemble(RandomForestRegressionModel):
+    # PySpark 4.1 fills this cached property for every new model, at some fifty JVM calls per tree.
+    trees = None
+
+
+class _Regressor(RandomForestRegressor):
+    def _create_model(self, java_model: object) -> _Ensemble:
+        return _Ensemble(java_model)
+
+
 def balanced_weights(rows: DataFrame, subsets: Sequence[Column]) -> list[Column]:
     """For each subset of the rows, the row weight that gives both of its classes the same total."""
-    members = rows.select(LABEL, names_where(dict(enumerate(subsets))).alias("subset_no"))
+    members = each_match(rows, "subset_no", dict(enumerate(subsets)))
     sizes = {row[:2]: row[2] for row in members.groupBy("subset_no", LABEL).count().collect()}
 
     def weight(no: int) -> Column:
@@ -51,12 +61,15 @@ class Forest(Recipe):
         max_depth: None grows until the leaves are pure or too small to split.
         min_leaf: the fewest sampled learners in a leaf.
         min_split: the fewest in a node that is split; met by asking half of it of each child.
+        max_leaves: bounds the size of a tree, however many learners there are, by asking every leaf
+            for at least one part in this many of the weight.
     """
 
     num_trees: int = 100
     max_depth: int | None = None
     min_leaf: int = 10
     min_split: int = 2
+    max_leaves: int = 4_096
     seed: int = SEED
 
     def fit_each(self, data: TrainingSet, subsets: Sequence[Column]) -> list[FittedForest]:
@@ -64,13 +77,14 @@ class Forest(Recipe):
         weights = balanced_weights(data.rows, subsets)
 
         def fit(no: int) -> FittedForest:
-            estimator = RandomForestRegressor(
+            estimator = _Regressor(
                 labelCol=LABEL,
                 weightCol="weight",
                 predictionCol=PROBABILITY,
                 numTrees=self.num_trees,
                 maxDepth=DEEPEST_MLLIB_TREE if self.max_depth is None else self.max_depth,
                 minInstancesPerNode=max(self.min_leaf, math.ceil(self.min_split / 2)),
+                minWeightFractionPerNode=1 / self.max_leaves,
                 featureSubsetStrategy=str(math.isqrt(len(data.features))),
                 seed=self.seed + no,
             )

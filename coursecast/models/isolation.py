@@ -1,4 +1,4 @@
-"""Isolation forests: unusual learners are cut off in few random splits (Liu, Ting and Zhou, 2008)."""
+"""Isolation forests: few random splits cut an unusual learner off (Liu, Ting and Zhou, 2008)."""
 
 from __future__ import annotations
 
@@ -41,7 +41,8 @@ def _grow(sample: np.ndarray, tree_no: int, seed: int) -> pd.DataFrame:
         if len(varying) and depth < max_depth:
             feature = random.choice(varying)
             values = rows[:, feature]
-            cut = min(random.uniform(values.min(), values.max()), np.nextafter(values.max(), -np.inf))
+            low, high = values.min(), values.max()
+            cut = min(random.uniform(low, high), np.nextafter(high, low))
             split = (feature, cut, len(parts), len(parts) + 1)
             parts += [(rows[values <= cut], depth + 1), (rows[values > cut], depth + 1)]
         length = depth + expected_path_length(len(rows))
@@ -98,4 +99,5 @@ class FittedIsolationForest:
         length = map_matrix(lambda x: trees.leaf_values(x).mean(1, keepdims=True), self.features)[0]
         relative = length / self.expected_length if self.expected_length else F.lit(1.0)
         verdict = F.when(F.col("anomaly_score") > OUTLIER_SCORE, OUTLIER).otherwise(INLIER)
-        return table.withColumn("anomaly_score", F.pow(2.0, -relative)).withColumn("verdict", verdict)
+        scored = table.withColumn("anomaly_score", F.pow(2.0, -relative))
+        return scored.withColumn("verdict", verdict)

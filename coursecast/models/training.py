@@ -150,3 +150,6 @@ class Recipe(ABC):
 
     def fit(self, data: TrainingSet) -> Model:
         return self.fit_each(data, [F.lit(True)])[0]
+
+    def with_setting(self, name: str, value: object) -> Recipe:
+        return replace(self, **{name: value})

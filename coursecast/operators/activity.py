@@ -30,7 +30,7 @@ SKETCH_PRECISION = 13
 
 
 def footprints(log: DataFrame, *extra: Column) -> DataFrame:
-    """Per learner: rows, distinct seconds, distinct steps, and `aps`, the rows per active second."""
+    """Per learner: rows, distinct seconds and steps, and `aps`, the rows per active second."""
     counts = log.groupBy(*learner_key(log)).agg(
         F.count("*").alias("num_actions"),
         F.count_distinct("timestamp").alias("num_timestamps"),

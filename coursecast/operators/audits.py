@@ -12,7 +12,7 @@ from coursecast.functions.actions import action_counts, is_action, is_event, sum
 from coursecast.operators.distributions import quantiles
 from coursecast.operators.joins import Lookup
 from coursecast.operators.ranking import top_rows
-from coursecast.operators.tables import expand, names_where
+from coursecast.operators.tables import each_match, expand
 from coursecast.runtime import checkpoint
 from coursecast.schema import ACTIONS, learner_key, split_key
 
@@ -60,11 +60,11 @@ def lost_action_anomalies() -> dict[str, Column]:
 
 def audit_pairs(pairs: DataFrame) -> DataFrame:
     """One row per pair and `rule_name` that it breaks. All rules are tested in one pass."""
-    return pairs.select(names_where(rule_violations()).alias("rule_name"), "*")
+    return each_match(pairs, "rule_name", rule_violations()).select("rule_name", *pairs.columns)
 
 
 def _anomalous(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("anomaly", names_where(lost_action_anomalies()))
+    return each_match(pairs, "anomaly", lost_action_anomalies())
 
 
 def anomaly_hotspots(pairs: DataFrame, k: int = 10) -> DataFrame:

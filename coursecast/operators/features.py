@@ -19,7 +19,7 @@ from coursecast.functions.clock import utc_day, utc_hour
 from coursecast.operators.logs import latest_row
 from coursecast.operators.steps import StepLists, step_feature
 from coursecast.operators.windows import within_days
-from coursecast.schema import ACTIONS, BASE_FEATURES, LABEL, learner_key
+from coursecast.schema import ACTIONS, BASE_FEATURES, LABEL, learner_key, user_first_key
 
 HARD_STEP_SOLVES = "hard_step_solves"
 
@@ -40,51 +40,63 @@ def base_features(log: DataFrame) -> DataFrame:
 
 
 def time_features(window: DataFrame) -> DataFrame:
-    """Base features, the change from the first day to the second, and active clock hours.
+    """Base features, the change from day one to day two, active clock hours and the last steps.
 
     A learner's hours on one date are the bits of one number, so distinct days and both kinds of
     distinct hours come out of a single pre-aggregation.
     """
-    key = learner_key(window)
     hour_bit = F.call_function("shiftleft", F.lit(1), F.pmod(utc_hour(), F.lit(24)).cast("int"))
     day_sign = F.when(within_days(1), -1).when(within_days(2), 1).otherwise(0)
-    per_day = window.groupBy(*key, utc_day()).agg(
+    per_day = window.groupBy(*user_first_key(window), utc_day()).agg(
         *action_counts(),
         F.sum(F.when(is_action(*ACTIONS), day_sign).otherwise(0)).alias("act_diff_day"),
         F.bit_or(F.when(is_event(), hour_bit).otherwise(0)).alias("event_hours"),
         F.bit_or(F.when(is_submission(), hour_bit).otherwise(0)).alias("submission_hours"),
+        latest_row().alias("last"),
+        latest_row(is_submission()).alias("last_sub"),
     )
-    return per_day.groupBy(*key).agg(
+    return per_day.groupBy(*learner_key(window)).agg(
         *sums(ACTIONS),
         F.count("*").alias("num_days"),
         F.sum("act_diff_day").alias("act_diff_day"),
         F.sum(F.bit_count("event_hours")).alias("uniq_hour_evn"),
         F.sum(F.bit_count("submission_hours")).alias("uniq_hour_sub"),
+        F.min("last")["step_id"].alias("last_step_id"),
+        F.min("last_sub")["step_id"].alias("last_sub_step_id"),
     )
 
 
-def step_features(window: DataFrame, lists: StepLists) -> DataFrame:
-    """Distinct steps per learner, whether they stopped on a common exit, and hard steps solved."""
+def step_features(window: DataFrame, hard_steps: Sequence[int] | None = None) -> DataFrame:
+    """Distinct steps per learner in each log and, if there is a list, solutions per hard step."""
     key = learner_key(window)
     visits = window.groupBy(*key, "step_id").agg(
         F.bool_or(is_event()).alias("has_event"),
         F.bool_or(is_submission()).alias("has_submission"),
         F.count_if(is_submission() & is_action("correct")).alias("solutions"),
-        latest_row().alias("last"),
-        latest_row(is_submission()).alias("last_sub"),
     )
     features = {"sub_steps": F.count_if("has_submission"), "evn_steps": F.count_if("has_event")}
-    if lists.last_action is not None:
-        features["pop_last_action"] = flag(F.min("last")["step_id"].isin(*lists.last_action))
-    if lists.last_submission is not None:
-        features["pop_last_sub"] = flag(F.min("last_sub")["step_id"].isin(*lists.last_submission))
-    if lists.hard is not None:
-        features[HARD_STEP_SOLVES] = F.array(*map(_solutions_of, lists.hard)).cast("array<bigint>")
+    if hard_steps is not None:
+        features[HARD_STEP_SOLVES] = F.array(*map(_solutions_of, hard_steps)).cast("array<bigint>")
     return visits.groupBy(*key).agg(*[value.alias(name) for name, value in features.items()])
 
 
 def _solutions_of(step_id: int) -> Column:
-    return F.sum(F.when(F.col("step_id") == step_id, F.col("solutions")).otherwise(0))
+    return F.expr(f"sum(if(step_id = {step_id:d}, solutions, 0))")
+
+
+def _with_exit_flags(table: DataFrame, lists: StepLists) -> DataFrame:
+    """Replace each learner's last steps by whether they are common ones to stop on."""
+    exits = {
+        "pop_last_action": ("last_step_id", lists.last_action),
+        "pop_last_sub": ("last_sub_step_id", lists.last_submission),
+    }
+    flags = [
+        flag(F.col(last_step).isin(*steps)).alias(name)
+        for name, (last_step, steps) in exits.items()
+        if steps is not None
+    ]
+    counts = table.drop("last_step_id", "last_sub_step_id", HARD_STEP_SOLVES).columns
+    return table.select(*counts, *flags, *([] if lists.hard is None else [HARD_STEP_SOLVES]))
 
 
 def feature_matrix(
@@ -98,7 +110,8 @@ def feature_matrix(
         base: base features, for example repaired ones, to use in place of the logged counts.
     """
     key = learner_key(window)
-    matrix = time_features(window).join(step_features(window, lists), key)
+    joined = time_features(window).join(step_features(window, lists.hard), key)
+    matrix = _with_exit_flags(joined, lists)
     if base is not None:
         matrix = base.select(*key, *BASE_FEATURES).join(matrix.drop(*BASE_FEATURES), key)
     return matrix.where(F.col("evn_steps") > 0).withColumns(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursecast.functions.actions import flag, is_action, is_event
 from coursecast.operators.logs import is_complete
-from coursecast.operators.tables import expand, names_where, small_table, with_every_key
+from coursecast.operators.tables import each_match, expand, small_table, with_every_key
 from coursecast.schema import (
     ACTIONS,
     EVENT,
@@ -24,7 +24,7 @@ from coursecast.schema import (
 TABLE_KEY = [SPLIT, "source"]
 TABLES = tuple(product(SPLITS, EXPECTED_ACTIONS))
 OTHER_SPLIT = {TRAIN: SCORE, SCORE: TRAIN}
-NULL_COUNTS = {f"null_{column}s": column for column in ("step_id", "timestamp", "user_id", "action")}
+NULL_COUNTS = {f"null_{name}s": name for name in ("step_id", "timestamp", "user_id", "action")}
 
 # The columns of `sanity_report` that are 0 or false for flawless input.
 FINDINGS = (
@@ -157,9 +157,9 @@ def split_mismatches(raw: DataFrame) -> DataFrame:
     }
     # A task that new learners open but never answer is just too late in the course for them.
     attempted = F.bool_or(_is_in(SCORE, EVENT) & is_action("started_attempt")).alias("attempted")
-    users = _presence(raw, "user_id").withColumn("finding", names_where(user_findings))
-    steps = _presence(raw, "step_id", attempted).withColumn("finding", names_where(step_findings))
+    users = each_match(_presence(raw, "user_id"), "finding", user_findings)
+    steps = each_match(_presence(raw, "step_id", attempted), "finding", step_findings)
     is_unanswered = F.col("finding") == "submission_step_only_train"
-    return users.unionByName(steps, allowMissingColumns=True).select(
-        "finding", "entity_id", F.when(is_unanswered, F.col("attempted")).alias("attempted_in_score")
-    )
+    attempted_in_score = F.when(is_unanswered, F.col("attempted")).alias("attempted_in_score")
+    findings = users.unionByName(steps, allowMissingColumns=True)
+    return findings.select("finding", "entity_id", attempted_in_score)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coursecast.functions.actions import action_counts, flag, is_action
 from coursecast.operators.joins import mark_users
-from coursecast.operators.tables import expand, in_training, names_where, with_every_key
+from coursecast.operators.tables import each_match, expand, in_training, with_every_key
 from coursecast.schema import LABEL, learner_key
 from coursecast.settings import DEFAULTS
 
@@ -48,7 +48,7 @@ def completion_labels(
 def label_balance(labelled: DataFrame, segments: Mapping[str, Column]) -> DataFrame:
     """Count and share of each label in each segment of learners. Segments may overlap."""
     counts = (
-        labelled.select(names_where(segments).alias("segment"), LABEL)
+        each_match(labelled, "segment", segments)
         .groupBy("segment", LABEL)
         .agg(F.count("*").alias("num_users"))
     )

@@ -113,7 +113,8 @@ def period_panel(
     key = [*learner_key(timed), "period_hours"]
     # A learner's map has at most one entry per hour of the window.
     counts = F.map_from_entries(F.collect_list(F.struct("period_no", "num_actions")))
-    series = occupied_periods(timed, lengths, window_hours).groupBy(*key).agg(counts.alias("counts"))
+    cells = occupied_periods(timed, lengths, window_hours)
+    series = cells.groupBy(*key).agg(counts.alias("counts"))
     every_period = F.explode(F.sequence(F.lit(0), _num_periods(window_hours) - 1))
     return series.withColumn("period_no", every_period).select(
         *key,

@@ -18,7 +18,8 @@ from coursecast.operators.correlation import pearson_matrix
 from coursecast.operators.joins import Lookup
 from coursecast.operators.logs import first_and_last_rows
 from coursecast.operators.ranking import number_rows, top_rows
-from coursecast.operators.tables import expand, names_where, small_table
+from coursecast.operators.tables import each_match, expand, small_table
+from coursecast.runtime import side_by_side
 from coursecast.schema import LABEL, SUBMISSION_STATUSES, learner_key
 
 NUM_EXIT_STEPS = 10
@@ -113,10 +114,12 @@ def learn_step_lists(
     min_attempts: int = MIN_ATTEMPTS,
 ) -> StepLists:
     """Learn all three lists from training windows, to be applied unchanged to any other log."""
-    return StepLists(
-        **exit_steps(first_and_last_rows(window), num_exit_steps),
-        hard=tried_often(hardest_steps(window, num_hardest), min_attempts),
+    exits, attempts = side_by_side(
+        window.sparkSession,
+        lambda: exit_steps(first_and_last_rows(window), num_exit_steps),
+        lambda: hardest_steps(window, num_hardest),
     )
+    return StepLists(**exits, hard=tried_often(attempts, min_attempts))
 
 
 def step_feature(step_id: int) -> str:
@@ -193,7 +196,7 @@ def hard_step_correlations(window: DataFrame, thresholds: Sequence[int]) -> Data
         for threshold, steps in hard.items()
         if steps
     }
-    counts = step_solve_counts(window, all_steps).withColumn("min_attempts", names_where(solved_any))
+    counts = each_match(step_solve_counts(window, all_steps), "min_attempts", solved_any)
     matrix = pearson_matrix(counts, [step_feature(step) for step in all_steps], ["min_attempts"])
     return (
         pairs.join(matrix, ["min_attempts", "feature_a", "feature_b"], "left")

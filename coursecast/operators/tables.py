@@ -41,10 +41,10 @@ def expand(*variants: Mapping[str, object]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def names_where(conditions: Mapping[object, Column]) -> Column:
-    """A generator with one row for the name of each condition that holds."""
+def each_match(table: DataFrame, tag: str, conditions: Mapping[object, Column]) -> DataFrame:
+    """Every row once per condition that it meets, with the condition's name in the column `tag`."""
     names = F.array(*[F.when(condition, name) for name, condition in conditions.items()])
-    return F.explode(F.array_compact(names))
+    return table.withColumn(tag, F.explode(names)).where(F.isnotnull(tag))
 
 
 def feature_values(table: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:

@@ -11,20 +11,19 @@ from coursecast.functions.actions import is_submission
 from coursecast.functions.clock import DAY, HOUR
 from coursecast.operators.joins import Lookup
 from coursecast.operators.tables import in_training
-from coursecast.schema import learner_key
+from coursecast.schema import learner_key, user_first_key
 from coursecast.settings import WINDOW_DAYS
 
 
 def learner_starts(log: DataFrame) -> Lookup:
     """Per learner: `min_timestamp`, `first_event`, `first_submission` and `num_rows`."""
-    key = learner_key(log)
-    starts = log.groupBy(*key).agg(
+    starts = log.groupBy(*learner_key(log)).agg(
         F.min("timestamp").alias("min_timestamp"),
         F.min(F.when(~is_submission(), F.col("timestamp"))).alias("first_event"),
         F.min(F.when(is_submission(), F.col("timestamp"))).alias("first_submission"),
         F.count("*").alias("num_rows"),
     )
-    return Lookup(starts, key, load="num_rows")
+    return Lookup(starts, user_first_key(log), load="num_rows")
 
 
 def with_elapsed(log: DataFrame, starts: Lookup | None = None) -> DataFrame:

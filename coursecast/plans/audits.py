@@ -11,7 +11,7 @@ from coursecast.operators.joins import exclude_users
 from coursecast.operators.steps import classify_steps
 from coursecast.operators.tables import scoring_rows, stack_tables, training_rows, with_every_key
 from coursecast.plans.course import Course, stack_views
-from coursecast.runtime import checkpoint
+from coursecast.runtime import checkpoint, concurrently
 from coursecast.schema import LABEL, SCORE, SPLIT, SPLITS, TRAIN
 from coursecast.settings import DEFAULTS, Settings
 from coursecast.sources import files
@@ -31,8 +31,9 @@ def user_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_views(course: Course) -> DataFrame:
     """The broken rules in the whole training log and in both splits' windows."""
+    in_windows = course.window_pairs
     whole = audits.user_step_counts(training_rows(course.log), course.step_classes)
-    findings = audits.audit_pairs(stack_views(whole, course.window_pairs))
+    findings = audits.audit_pairs(stack_views(whole, in_windows))
     return findings.select("view_name", *findings.drop("view_name").columns)
 
 
@@ -89,8 +90,8 @@ def save_repaired_features(course: Course, folder: str) -> DataFrame:
     spark = course.log.sparkSession
     train_path, score_path = f"{folder}/{REPAIRED_TRAIN}", f"{folder}/{REPAIRED_SCORE}"
     repaired = checkpoint(course.labelled(course.repaired_features))
-    files.write_base_features(training_rows(repaired), train_path)
-    files.write_base_features(scoring_rows(repaired).drop(LABEL), score_path)
+    tables = {train_path: training_rows(repaired), score_path: scoring_rows(repaired).drop(LABEL)}
+    concurrently(spark, lambda path: files.write_base_features(tables[path], path), tables)
 
     train = files.read_base_features(spark, train_path, labelled=True)
     score = files.read_base_features(spark, score_path, labelled=False)

@@ -11,7 +11,7 @@ from coursecast.functions.clock import midnight
 from coursecast.operators import audits, features, labels, steps, windows
 from coursecast.operators.joins import Lookup
 from coursecast.operators.tables import training_rows
-from coursecast.runtime import stash
+from coursecast.runtime import side_by_side, stash
 from coursecast.schema import SPLIT, TRAIN
 from coursecast.settings import DEFAULTS, Settings
 from coursecast.sources.logs import read_log, read_logs
@@ -80,7 +80,8 @@ class Course:
 
     @cached_property
     def window_pairs(self) -> DataFrame:
-        return audits.user_step_counts(self.window, self.step_classes)
+        inputs = side_by_side(self.log.sparkSession, lambda: self.window, lambda: self.step_classes)
+        return audits.user_step_counts(*inputs)
 
     @cached_property
     def base_features(self) -> DataFrame:

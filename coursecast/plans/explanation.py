@@ -14,6 +14,8 @@ from coursecast.plans.course import Course
 from coursecast.plans.recipes import seeded
 from coursecast.schema import PROBABILITY
 from coursecast.settings import DEFAULTS, Settings
+from coursecast.sources.files import write_report
+from coursecast.sources.folders import output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -46,11 +48,11 @@ def shadow_feature_selection(
 
 
 def forest_attributions(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Split the selected forest's probability for every training learner among the features.
 
-    Also logs the features ranked by their mean absolute contribution.
+    Writes `feature_ranking`, the features ranked by their mean absolute contribution.
     """
     candidates = recipes.per_source_training_set(Course.training(spark, data_dir, settings))
     data = select_for_forest(candidates, settings)
@@ -62,8 +64,8 @@ def forest_attributions(
         output=F.col(PROBABILITY),
         unused=candidates.dropping(*data.features).features,
     )
-    for row in attribution.rank_features(explained).collect():
-        logger.info("%2d. %s: %.5f", row.place, row.feature, row.mean_abs_contribution)
+    folder = output_folder(spark, output_dir, "forest_attributions")
+    write_report(attribution.rank_features(explained), f"{folder}/feature_ranking")
     return explained.withColumnRenamed("output", PROBABILITY)
 
 

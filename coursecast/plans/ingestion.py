@@ -58,7 +58,8 @@ def import_exports(
     nobody = small_table(spark, [], ID_LIST_SCHEMA)
     listed = read_id_list(spark, outlier_list) if outlier_list else nobody
     write_report(listed, table_path(data_dir, "outlier_users"))
-    return delivered.select("archive_id", "file_name").join(archives.load_report(parsed), "archive_id")
+    file_names = delivered.select("archive_id", "file_name")
+    return file_names.join(archives.load_report(parsed), "archive_id")
 
 
 def archive_load_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,11 +74,13 @@ def stream_score_learners(
     The first run fits a forest and saves it as `model`. Later runs keep scoring with that one.
     """
     folder = output_folder(spark, output_dir, "stream_score_learners")
-    if not Folder(spark, folder).has("model"):
+    if Folder(spark, folder).has("model"):
+        model = FittedForest.load(spark, f"{folder}/model")
+    else:
         data = recipes.base_training_set(Course.training(spark, data_dir, settings))
         forest = recipes.seeded(recipes.BASE_FOREST, settings)
-        forest.fit(data.dropping(*recipes.REDUNDANT_FEATURES)).save(spark, f"{folder}/model")
-    model = FittedForest.load(spark, f"{folder}/model")
+        model = forest.fit(data.dropping(*recipes.REDUNDANT_FEATURES))
+        model.save(spark, f"{folder}/model")
     table = LiveScores(spark, folder, model, settings)
     scores = catch_up(read_log(spark, data_dir, SCORE, stream_table), table)
     return scores.select("user_id", *model.features, PROBABILITY)

@@ -51,5 +51,5 @@ def per_source_training_set(course: Course) -> TrainingSet:
 
 
 def without_hard_steps(data: TrainingSet, course: Course) -> TrainingSet:
-    """The hard-step counts are so alike that boosting spreads its importance erratically on them."""
+    """The hard-step counts are so alike that their importances in boosting are erratic."""
     return data.dropping(*map(step_feature, course.step_lists.hard))

@@ -1,4 +1,4 @@
-"""What each exact job returns, stated in DuckDB SQL at default settings and with no regard to speed.
+"""What each exact job returns, in DuckDB SQL, at default settings and with no regard to speed.
 
 `<job>.sql` may use the input tables and the relations defined in `_shared.sql`.
 """

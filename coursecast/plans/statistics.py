@@ -12,9 +12,9 @@ from coursecast.operators.activity import footprints
 from coursecast.operators.features import activity_summary, feature_names, time_features
 from coursecast.operators.joins import mark_users
 from coursecast.operators.tables import (
+    each_match,
     expand,
     feature_values,
-    names_where,
     small_table,
     with_every_key,
 )
@@ -42,7 +42,7 @@ def describe_features(
         "train_no_outliers": is_clean,
         "train_no_outliers_no_early": is_clean & ~course.in_opening_cohort,
     }
-    members = users.withColumn("population", names_where(populations))
+    members = each_match(users, "population", populations)
     values = feature_values(members, BASE_FEATURES, keep=["population"])
     summary = distributions.describe(values, ["population", "feature"])
     return with_every_key(
@@ -126,7 +126,8 @@ def correlation_tests(
 ) -> DataFrame:
     """Test whether measures of activity duplicate each other."""
     window = Course.training(spark, data_dir, settings).for_many_passes().window
-    linear, ranked = ["num_actions", "num_timestamps"], ["uniq_hour_evn", "num_days", "uniq_hour_sub"]
+    linear = ["num_actions", "num_timestamps"]
+    ranked = ["uniq_hour_evn", "num_days", "uniq_hour_sub"]
     hours = checkpoint(time_features(window).select("user_id", *ranked))
     coefficients = (
         correlation.pearson_matrix(footprints(window), linear)

@@ -38,6 +38,11 @@ def learner_key(table: DataFrame) -> list[str]:
     return [*split_key(table), "user_id"]
 
 
+def user_first_key(table: DataFrame) -> list[str]:
+    """`learner_key` for whatever sorts a log. Spark sorts fastest when the first column varies."""
+    return ["user_id", *split_key(table)]
+
+
 def table_name(split: str, source: str) -> str:
     """The name of one of the four input logs, such as `train_events`."""
     return f"{split}_{source}s"

@@ -13,9 +13,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Logs compress to about three bytes a row, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # Jobs scan the same four logs again and again; keep their compiled code, in one class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Boosting runs hundreds of short Python jobs, and each would wait on local TCP handshakes.
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -24,7 +25,7 @@ def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("coursecast")
+    builder = SparkSession.builder.appName("coursecast").config(map=SESSION_DEFAULTS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(overrides or {})}).getOrCreate()
+    return builder.config(map=dict(overrides or {})).getOrCreate()

@@ -8,7 +8,7 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +33,7 @@ INGESTED_SCHEMAS = {
     "quarantine": f"{ORIGIN_SCHEMA}, reason string, line string",
 }
 
+LARGE_ARCHIVE_BYTES = 256 * 1024
 BLOCK_BYTES = 256 * 1024
 BATCH_BYTES = 8 * 1024 * 1024
 BLOCK_SCHEMA = "archive_id bigint, split_name string, header string, first_line bigint, text string"
@@ -74,22 +75,25 @@ def _text_blocks(zip_bytes: bytes) -> Iterator[tuple[str, int, str]]:
                     return
 
 
-def _is_readable(zip_bytes: bytes) -> bool:
-    """A dry run, because damage may only show in the checksum at the end of a large file."""
+def _checked_blocks(zip_bytes: bytes) -> Iterable[tuple]:
+    """The blocks of an intact archive, or else a single block of nulls.
+
+    Damage may only show in the checksum at the very end, so a file of many blocks is read twice.
+    """
     try:
-        for _ in _text_blocks(zip_bytes):
-            pass
+        blocks = _text_blocks(zip_bytes)
+        first, num_others = next(blocks), sum(1 for _ in blocks)
     except DAMAGE:
-        return False
-    return True
+        return [(None, None, "")]
+    return _text_blocks(zip_bytes) if num_others else [first]
 
 
 def _inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Archives to blocks, in bounded memory. An unreadable archive gives one block of nulls."""
+    """Archives to blocks, in bounded memory."""
     rows, size = [], 0
     for batch in batches:
         for archive_id, split, zip_bytes in zip(*batch.to_pydict().values(), strict=True):
-            for block in _text_blocks(zip_bytes) if _is_readable(zip_bytes) else [(None, None, "")]:
+            for block in _checked_blocks(zip_bytes):
                 rows.append((archive_id, split, *block))
                 size += len(block[-1])
                 if size >= BATCH_BYTES:
@@ -104,6 +108,19 @@ def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch(list(map(pa.array, zip(*rows, strict=True), BLOCK_TYPES)), names=names)
 
 
+def _blocks(archives: DataFrame) -> DataFrame:
+    """The text of all archives in blocks of whole lines.
+
+    An archive can only be inflated by one task, but parsing costs far more than that. So the blocks
+    of large archives are spread over all tasks, while the others stay where they were read.
+    """
+    archives = archives.select("archive_id", SPLIT, "zip_bytes")
+    is_large = F.octet_length("zip_bytes") >= LARGE_ARCHIVE_BYTES
+    large = archives.where(is_large).mapInArrow(_inflate, BLOCK_SCHEMA)
+    small = archives.where(~is_large.eqNullSafe(True)).mapInArrow(_inflate, BLOCK_SCHEMA)
+    return small.union(large.repartition("archive_id", "first_line"))
+
+
 def _with_layout(blocks: DataFrame) -> DataFrame:
     """Read each block's header: `status`, `source`, `width` and the position `at_<column>`."""
     header = F.regexp_replace("header", r"\r?\n\z", "")
@@ -117,9 +134,8 @@ def _with_layout(blocks: DataFrame) -> DataFrame:
     is_usable = sum(positions.values()).isNotNull()
     source = F.when(position("action").isNotNull(), EVENT).otherwise(SUBMISSION)
     status = F.when(is_usable, USABLE).when(header.isNull(), UNREADABLE).otherwise(BAD_HEADER)
-    return named.withColumns(
-        {"status": status, "source": F.when(is_usable, source), "width": F.size("names")} | positions
-    )
+    layout = {"status": status, "source": F.when(is_usable, source), "width": F.size("names")}
+    return named.withColumns(layout | positions)
 
 
 def parse_archives(archives: DataFrame) -> DataFrame:
@@ -128,10 +144,11 @@ def parse_archives(archives: DataFrame) -> DataFrame:
     An unusable archive gives one row whose reason is its `status`. Rows without a `line_no` stand
     for such archives and for blank lines, so that every archive is accounted for.
     """
-    blocks = archives.select("archive_id", SPLIT, "zip_bytes").mapInArrow(_inflate, BLOCK_SCHEMA)
+    blocks = _with_layout(_blocks(archives))
     is_usable = F.col("status") == USABLE
-    block_lines = F.when(is_usable, F.split("text", r"\r?\n"))
-    lines = _with_layout(blocks).select("*", F.posexplode_outer(block_lines).alias("offset", "line"))
+    # Splitting at a fixed character is several times faster than splitting at a pattern.
+    block_lines = F.when(is_usable, F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n"))
+    lines = blocks.select("*", F.posexplode_outer(block_lines).alias("offset", "line"))
     # Coming from generators, fields and texts are computed once however often they are tested.
     lines = lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
     texts = [unquote(F.try_element_at("fields", f"at_{name}")).alias(name) for name in LOG_COLUMNS]
@@ -142,17 +159,20 @@ def parse_archives(archives: DataFrame) -> DataFrame:
     reason = reason.when(F.size("fields") != F.col("width"), "field_count")
     for name, digits in MAX_DIGITS.items():
         reason = reason.when(~is_digits(F.col(name), digits), f"bad_{name}")
-    return lines.select(
+
+    loads = F.col("reason").isNull()
+    values = {name: F.when(loads & (F.col(name) != ""), F.col(name)) for name in LOG_COLUMNS}
+    return lines.withColumn("reason", reason).select(
         "archive_id",
         F.when(is_record, F.col("first_line") + F.col("offset")).alias("line_no"),
         SPLIT,
         "source",
-        *[F.nullif(name, F.lit("")).try_cast("long").alias(name) for name in MAX_DIGITS],
-        F.nullif("action", F.lit("")).alias("action"),
+        *[values[name].try_cast("long").alias(name) for name in MAX_DIGITS],
+        values["action"].alias("action"),
         "status",
-        reason.alias("reason"),
-        "line",
-    ).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+        "reason",
+        F.when(~loads, F.col("line")).alias("line"),
+    )
 
 
 def _is_loaded() -> Column:

@@ -64,9 +64,8 @@ class LiveFeatures(LiveTable):
 
     def _open_windows(self, log: DataFrame, batch_no: int) -> Lookup:
         """The new start of each learner who has a row inside their window in the batch."""
-        arrivals = checkpoint(
-            log.groupBy("user_id").agg(F.min("timestamp").alias("first"), F.count("*").alias("rows"))
-        )
+        first, rows = F.min("timestamp").alias("first"), F.count("*").alias("rows")
+        arrivals = checkpoint(log.groupBy("user_id").agg(first, rows))
         known = self.learners.read_keys(arrivals, batch_no).select("user_id", "min_timestamp")
         starts = (
             arrivals.join(known, "user_id", "left")

@@ -22,14 +22,15 @@ class LiveIngestion(LiveTable):
 
     def read(self) -> DataFrame:
         """Every loaded record, with its origin."""
-        submissions = self.tables["submissions"].read().withColumnRenamed("submission_status", "action")
-        records = stack_tables("source", {EVENT: self.tables["events"].read(), SUBMISSION: submissions})
+        events, submissions = self.tables["events"].read(), self.tables["submissions"].read()
+        statuses = submissions.withColumnRenamed("submission_status", "action")
+        records = stack_tables("source", {EVENT: events, SUBMISSION: statuses})
         return records.select("archive_id", "line_no", SPLIT, "source", *LOG_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         parsed = parse_archives(batch).persist()
         try:
-            rows = ingested_tables(parsed)
-            concurrently(batch.sparkSession, lambda n: self.tables[n].write(batch_no, rows[n]), rows)
+            spark, rows = batch.sparkSession, ingested_tables(parsed)
+            concurrently(spark, lambda name: self.tables[name].write(batch_no, rows[name]), rows)
         finally:
             parsed.unpersist()

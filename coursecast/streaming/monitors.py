@@ -86,7 +86,8 @@ class LiveBursts(LiveTable):
         per_second = batch.groupBy("user_id", "timestamp").agg(
             F.count("*").alias("num_actions"), F.count_if(is_submission()).alias("num_submissions")
         )
-        seconds = self.seconds.write(batch_no, per_second).withColumn("minute_start", minute_start())
+        stored = self.seconds.write(batch_no, per_second)
+        seconds = stored.withColumn("minute_start", minute_start())
         alerts = (
             seconds.unionByName(self._earlier_seconds(seconds.select(key), batch_no))
             # A minute has at most 60 rows per batch, so one shuffle can serve both aggregations.
@@ -102,4 +103,5 @@ class LiveBursts(LiveTable):
         """What earlier batches counted in these minutes. The range lets Parquet skip old files."""
         first, last = minutes.agg(F.min("minute_start"), F.max("minute_start") + MINUTE).first()
         stored = self.seconds.read(before=batch_no).where(F.col("timestamp").between(first, last))
-        return stored.withColumn("minute_start", minute_start()).join(minutes, minutes.columns, "semi")
+        seconds = stored.withColumn("minute_start", minute_start())
+        return seconds.join(minutes, minutes.columns, "left_semi")

@@ -86,7 +86,8 @@ def odd_tables(seed=7):
         submissions.append((7, 2, START + no * 150, "correct" if no % 9 == 0 else "wrong"))
         events.append((7, no % 60 + 1, START + no * 9_000, "viewed"))
     # A submitter without events, one whose events come too late, and one who answers too late.
-    submissions += [(1, 3, START, "correct"), (2, 3, START, "wrong"), (3, 3, START + 9 * DAY, "wrong")]
+    submissions += [(1, 3, START, "correct"), (2, 3, START, "wrong")]
+    submissions += [(3, 3, START + 9 * DAY, "wrong")]
     events += [(2, 3, START + 3 * DAY, "viewed"), (3, 3, START, "viewed")]
     new_submissions += [(1, 3, START, "correct"), (3, 4, START + 9 * DAY, "correct")]
     new_events += [(3, 1, START, "started_attempt")]

@@ -41,7 +41,9 @@ INTACT = zipped(HEADER + "1,2,3,viewed\n", compression=zipfile.ZIP_STORED)
 ODD_ARCHIVES = [
     INTACT,
     zipped(HEADER + "\n".join([*BROKEN_LINES, f"007,9999999999,{'9' * 18}, passed ", ",,,"])),
-    zipped('\ufeff"user_id","n","submission_status","step_id","timestamp"\r\n"4","","correct","5","6"'),
+    zipped(
+        '\ufeff"user_id","n","submission_status","step_id","timestamp"\r\n"4","","correct","5","6"'
+    ),
     zipped(HEADER + '1,2,3,"a,""b"""\r\n\r\n"1","",3,""\r\n1,2,3,a\u2028b\n1,2,3,back\\slash\n'),
     zipped("submission_status,action,step_id,timestamp,user_id\nwrong,viewed,1,2,3\n"),
     zipped(HEADER + "1,2,3,viewed\n1,2,3,viewed\n", "export/"),

@@ -2,12 +2,21 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from coursecast.plans import ingestion
 from coursecast.plans.features import base_features
+from coursecast.sources import archives
 from coursecast.sources.logs import read_table
 from tests.made_up import write_tables
-from tests.made_up_archives import HEADER, ODD_ARCHIVES, archive_table, read_plainly, zipped
+from tests.made_up_archives import (
+    HEADER,
+    LONG_FILE,
+    ODD_ARCHIVES,
+    archive_table,
+    read_plainly,
+    zipped,
+)
 from tests.support import assert_matches_sql, in_order, rows
 
 
@@ -35,6 +44,18 @@ def test_loaded_records_equal_a_plain_reading(spark, data_dir):
     assert records.where("NOT unix_seconds(logged_at) <=> timestamp").isEmpty()
 
 
+@pytest.mark.usefixtures("large_scale")
+def test_a_large_archive_is_parsed_by_many_tasks(spark, damaged_dir, monkeypatch):
+    monkeypatch.setattr(archives, "LARGE_ARCHIVE_BYTES", len(zipped(LONG_FILE)))
+    monkeypatch.setattr(archives, "BLOCK_BYTES", 4_000)
+    records = archives.loaded_records(
+        archives.parse_archives(read_table(spark, damaged_dir, "log_archives"))
+    )
+    found = records.withColumn("task", F.spark_partition_id()).collect()
+    assert in_order(row[:-1] for row in found) == in_order(read_plainly(damaged_dir)[1])
+    assert max(Counter(row.task for row in found).values()) < 0.4 * len(found)
+
+
 def test_a_rerun_replaces_the_tables_and_nothing_goes_missing(spark, damaged_dir, tmp_path):
     for _ in range(2):
         records = ingestion.ingest_log_archives(spark, damaged_dir, str(tmp_path))

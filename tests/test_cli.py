@@ -18,7 +18,8 @@ def test_help_and_readme_list_every_job():
 
 def test_options_reach_the_job(spark, tmp_path, capsys):
     data_dir = write_tables(tmp_path, {"train_events": views(DAY, 4 * DAY, 5 * DAY)})
-    options = ["--window-days", "3", "--cohort-cutoff", "1970-01-02", "--save", f"{tmp_path}/result"]
+    options = ["--window-days", "3", "--cohort-cutoff", "1970-01-02"]
+    options += ["--save", f"{tmp_path}/result"]
     cli.main(["cohort_filter", "--data-dir", data_dir, *options])
     assert "min_timestamp" in capsys.readouterr().out
     assert rows(spark.read.parquet(f"{tmp_path}/result"), "viewed") == [(2,)]

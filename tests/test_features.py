@@ -64,16 +64,19 @@ def test_rarely_tried_steps_use_up_places_among_the_hardest(spark):
         for step, (correct, wrong) in answers.items()
         for status in ["correct"] * correct + ["wrong"] * wrong
     ]
-    lists = steps.learn_step_lists(make_timed(spark, [], submissions), num_hardest=2, min_attempts=5)
+    window = make_timed(spark, [], submissions)
+    lists = steps.learn_step_lists(window, num_hardest=2, min_attempts=5)
     assert lists.hard == (2,)
 
 
 def test_rows_after_the_window_change_the_label_and_nothing_else(spark, odd_dir, tmp_path):
     tables = odd_tables()
     tables["train_submissions"] += [(3, step, 1_900_000_000, "correct") for step in range(40)]
-    before, after = (jobs.base_features(spark, d) for d in (odd_dir, write_tables(tmp_path, tables)))
+    before = jobs.base_features(spark, odd_dir)
+    after = jobs.base_features(spark, write_tables(tmp_path, tables))
     assert rows(before, "user_id", *BASE_FEATURES) == rows(after, "user_id", *BASE_FEATURES)
-    assert rows(after.subtract(before), "split_name", "user_id", "passed_course") == [("train", 3, 1)]
+    changed = after.subtract(before)
+    assert rows(changed, "split_name", "user_id", "passed_course") == [("train", 3, 1)]
 
 
 def test_window_and_label_rule_are_settings(spark, tmp_path, caplog):

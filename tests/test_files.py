@@ -27,7 +27,8 @@ def test_base_features_round_trip_with_the_label_last(spark, tmp_path):
     table = small_table(spark, [(2**40, 1, 2, 3, 4, 5, 6, 7, 1)], files.LABELLED_FEATURE_SCHEMA)
     files.write_base_features(table.select(table.columns[::-1]), f"{tmp_path}/features")
     assert text_of(tmp_path / "features").splitlines()[0] == ",".join(table.columns)
-    assert rows(files.read_base_features(spark, f"{tmp_path}/features", labelled=True)) == rows(table)
+    read_back = files.read_base_features(spark, f"{tmp_path}/features", labelled=True)
+    assert rows(read_back) == rows(table)
 
 
 def test_predictions_round_trip_without_losing_a_digit(spark, tmp_path):
@@ -46,7 +47,8 @@ def test_step_lists_round_trip_and_tell_empty_from_absent(spark, tmp_path):
 def test_a_failed_write_leaves_the_earlier_result_whole(spark, tmp_path):
     path = f"{tmp_path}/report"
     files.write_report(spark.range(3), path)
-    failing = spark.range(100, numPartitions=4).selectExpr("if(id = 99, raise_error('stop'), id) id")
+    numbers = spark.range(100, numPartitions=4)
+    failing = numbers.selectExpr("if(id = 99, raise_error('stop'), id) id")
     with pytest.raises(PySparkException):
         files.write_report(failing, path)
     assert rows(spark.read.parquet(path)) == [(0,), (1,), (2,)]

@@ -1,4 +1,4 @@
-"""Live tables must end up equal to the batch result, however the rows arrive and whenever they stop."""
+"""Live tables must equal the batch result, however the rows arrive and whenever they stop."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -94,7 +94,8 @@ def test_each_archive_is_loaded_once(spark, tmp_path, monkeypatch):
 
 def test_live_scores_keep_their_model_across_restarts(spark, odd_dir, tmp_path):
     for no in range(NUM_ARRIVALS):
-        arrive(tmp_path, no, slice_of(odd_tables(), no) if no else _with_whole_training(odd_tables()))
+        tables = slice_of(odd_tables(), no) if no else _with_whole_training(odd_tables())
+        arrive(tmp_path, no, tables)
         scores = live.stream_score_learners(spark, str(tmp_path), f"{tmp_path}/out")
 
     assert not (tmp_path / "out" / "_replaced").exists()

@@ -39,7 +39,11 @@ def mark(learners):
 
 @pytest.mark.parametrize(
     "job",
-    [assessment.assess_baseline_forest, assessment.assess_full_forest, assessment.assess_boosted_trees],
+    [
+        assessment.assess_baseline_forest,
+        assessment.assess_full_forest,
+        assessment.assess_boosted_trees,
+    ],
 )
 def test_assessed_models_predict_unseen_learners(spark, medium_dir, tmp_path, mark, job):
     scores = job(spark, medium_dir, str(tmp_path)).toPandas()
@@ -92,13 +96,16 @@ def test_selection_confirms_correct_answers(spark, medium_dir):
     assert ("correct", 8, 8, "confirmed") in rows(verdicts)
 
 
-def test_forest_attributions_add_up_for_every_learner(spark, medium_dir):
-    explained = explanation.forest_attributions(spark, medium_dir, QUICK).toPandas()
+def test_forest_attributions_add_up_for_every_learner(spark, medium_dir, tmp_path):
+    explained = explanation.forest_attributions(spark, medium_dir, str(tmp_path), QUICK).toPandas()
     values = query_frame(medium_dir, "FROM model_values").rename(columns={"value": "feature_value"})
     assert len(explained.merge(values)) == len(explained) == len(values)
     users = explained.groupby("user_id")
     gaps = users.contribution.sum() + users.base_value.max() - users.p_complete.max()
     assert gaps.abs().max() < 1e-9
+    ranking = spark.read.parquet(f"{tmp_path}/feature_ranking")
+    sizes = explained.contribution.abs().groupby(explained.feature).mean()
+    assert dict(rows(ranking, "feature", "mean_abs_contribution")) == pytest.approx(dict(sizes))
 
 
 def test_correct_answers_push_the_boosted_model_up(spark, medium_dir):
@@ -114,14 +121,17 @@ def test_listed_users_get_the_same_verdicts_as_everyone(spark, odd_dir):
     listed = outliers.outlier_agreement(spark, odd_dir)
     assert everyone.count() == len(query_frame(odd_dir, "FROM window_learners"))
     assert rows(listed.where("NOT in_log"), *verdict) == [(999, None, None, None)]
-    assert rows(listed.where("in_log"), *verdict) == rows(everyone.where("user_id IN (7, 12)"), *verdict)
+    expected = everyone.where("user_id IN (7, 12)")
+    assert rows(listed.where("in_log"), *verdict) == rows(expected, *verdict)
 
 
-def test_completion_study_writes_five_sound_forecasts(spark, medium_dir, tmp_path, learners, caplog):
+def test_the_study_writes_five_sound_forecasts(spark, medium_dir, tmp_path, learners, caplog):
     caplog.set_level(logging.INFO, "coursecast")
     forecasts = studies.completion_study_run(spark, medium_dir, str(tmp_path), Budget(2), QUICK)
     everyone = learners.query("split_name == 'score'").set_index("user_id").correct
-    with_events = query_frame(medium_dir, "FROM matrices WHERE cut = 'window' AND split_name = 'score'")
+    with_events = query_frame(
+        medium_dir, "FROM matrices WHERE cut = 'window' AND split_name = 'score'"
+    )
 
     by_model = dict(list(forecasts.toPandas().set_index("user_id").groupby("model_name").is_gone))
     assert list(by_model) == ["pred_boost1", "pred_boost2", "pred_boost3", "pred_rf1", "pred_rf2"]
@@ -133,6 +143,8 @@ def test_completion_study_writes_five_sound_forecasts(spark, medium_dir, tmp_pat
         assert spark.read.parquet(f"{tmp_path}/assessments/{name}/scores").count() == 12
     assert caplog.text.index("train_events") < caplog.text.index("kept features")
     assert "best of 2 trials" in caplog.text
+    assert spark.read.parquet(f"{tmp_path}/reports/pred_boost3/trials").count() == 2
+    assert ("correct", True) in rows(spark.read.parquet(f"{tmp_path}/reports/pred_rf2/features"))
 
     for name, job in [
         ("pred_rf1", predictions.predict_base_forest),

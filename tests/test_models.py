@@ -32,7 +32,8 @@ SIGNALS = {"strong", "weak"}
 @pytest.mark.usefixtures("large_scale")
 @pytest.mark.parametrize(("size", "every"), [(1, 1), (7, 3), (30, 99), (1_003, 6)])
 def test_holdout_and_folds_are_exactly_stratified(spark, size, every):
-    labels = spark.range(size).selectExpr("id AS user_id", f"int(id % {every} = 0) AS passed_course")
+    label = f"int(id % {every} = 0) AS passed_course"
+    labels = spark.range(size).selectExpr("id AS user_id", label)
     assigned = assign_splits(labels).toPandas()
     held = math.ceil(size / 10)
     assert assigned.is_holdout.sum() == held
@@ -107,9 +108,14 @@ def test_validation_curve_varies_one_parameter(data, metric):
     assert curve.train_mean[0] < curve.train_mean[1]
 
 
-def test_validation_curve_refits_for_any_other_parameter(data):
-    curve = evaluation.validation_curve(FOREST, data, "min_leaf", [300, 2]).toPandas()
-    assert curve.min_leaf.tolist() == [300, 2]
+@pytest.mark.parametrize(
+    ("recipe", "parameter", "values"),
+    [(FOREST, "min_leaf", [300, 2]), (BOOSTER, "max_depth", [1, 2]), (None, "maxDepth", [1, 4])],
+)
+def test_validation_curve_refits_for_any_other_setting(data, recipe, parameter, values):
+    recipe = recipe or Classifier(DecisionTreeClassifier())
+    curve = evaluation.validation_curve(recipe, data, parameter, values).toPandas()
+    assert curve[parameter].tolist() == values
     assert curve.train_mean[0] < curve.train_mean[1]
 
 
@@ -120,6 +126,16 @@ def test_the_top_of_a_deep_forest_is_the_shallow_forest(spark, data):
     np.testing.assert_allclose([chances for _, chances in both], np.transpose(expected))
 
 
+def test_a_forest_of_unlimited_depth_has_a_bounded_size(spark, data):
+    noise = data.using(["noise"])
+    free, bounded = (
+        Forest(num_trees=3, min_leaf=1, max_leaves=limit).fit(noise).additive_trees(spark)
+        for limit in (10_000, 20)
+    )
+    assert np.bincount(bounded.tree, bounded.is_leaf).max() <= 20
+    assert np.bincount(free.tree, free.is_leaf).min() > 20
+
+
 def test_comparison_shows_what_a_feature_is_worth(data):
     fewer_users = data.with_table(data.rows.select("user_id", "strong").where("user_id < 900"))
     variants = {"all": data, "blind": data.dropping("strong"), "fewer": fewer_users}
@@ -128,7 +144,8 @@ def test_comparison_shows_what_a_feature_is_worth(data):
     assert report.num_features.tolist() == [4, 3, 1]
     assert report.gain[0] == 0
     assert report.gain[1] < -0.1
-    assert set(rows(fewer_users.rows, "user_id", "fold_no")) < set(rows(data.rows, "user_id", "fold_no"))
+    kept, drawn = (set(rows(table.rows, "user_id", "fold_no")) for table in (fewer_users, data))
+    assert kept < drawn
 
 
 @pytest.mark.parametrize(
@@ -186,6 +203,7 @@ def test_search_abandons_most_trials_and_marks_the_best(spark, data):
     assert table.objective.isna().sum() >= 4
     assert table.objective[table.is_best].tolist() == [table.objective.max()]
     assert table.objective.max() > 0.9
+    assert tuning.best_trial(trials).can_learn
     assert tuning.best_trial(trials).num_rounds == table.num_rounds[table.is_best].item()
 
 

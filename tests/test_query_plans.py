@@ -20,7 +20,8 @@ def plan_of(spark, capsys):
 
 
 def test_null_and_action_filters_reach_the_parquet_reader(spark, sample_dir, plan_of):
-    scans = re.findall(r"PushedFilters: \[(.*?)\]", plan_of(Course.training(spark, sample_dir).finishers))
+    plan = plan_of(Course.training(spark, sample_dir).finishers)
+    scans = re.findall(r"PushedFilters: \[(.*?)\]", plan)
     assert len(scans) == 2
     assert all("IsNotNull(timestamp)" in scan and ",correct)" in scan for scan in scans)
 

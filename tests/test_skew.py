@@ -53,7 +53,8 @@ def test_running_totals_continue_across_ranges(spark):
         )
         for kind, no, weight in records
     ]
-    assert rows(running_total(table, ["kind"], [F.desc("no")], F.col("weight"))) == in_order(expected)
+    totals = running_total(table, ["kind"], [F.desc("no")], F.col("weight"))
+    assert rows(totals) == in_order(expected)
 
 
 def test_one_group_is_numbered_by_many_tasks(spark):

@@ -27,7 +27,7 @@ def test_quantiles_interpolate_like_numpy(spark, groups):
     with spark_settings(spark, LARGE_SCALE):
         table = small_table(spark, records, "no int, value double")
         found = rows(distributions.quantiles(table, ["no"], shares))
-    expected = [(no, *np.quantile(values, list(shares.values()))) for no, values in enumerate(groups)]
+    expected = [(no, *np.quantile(group, [*shares.values()])) for no, group in enumerate(groups)]
     np.testing.assert_allclose(found, expected, atol=1e-6)
 
 
@@ -121,7 +121,8 @@ def test_each_merge_adds_the_least_possible_variance(spark, odd_dir):
 
     groups = [frozenset([feature]) for feature in described]
     for merge in statistics.correlated_feature_groups(spark, odd_dir).orderBy("merge_no").collect():
-        costs = {a | b: scatter(a | b) - scatter(a) - scatter(b) for a, b in combinations(groups, 2)}
+        pairs = combinations(groups, 2)
+        costs = {a | b: scatter(a | b) - scatter(a) - scatter(b) for a, b in pairs}
         merged = frozenset(merge.members.split(","))
         assert merge.num_features == len(merged)
         assert costs[merged] == pytest.approx(min(costs.values()), abs=1e-12)
@@ -136,7 +137,8 @@ def test_equally_close_groups_merge_in_name_order(spark):
     matrix = small_table(spark, cells, "feature_a string, feature_b string, spearman_rho double")
     merges = correlation.ward_merges(matrix)
     assert [merge.members for merge in merges] == ["a,d", "a,d,e", "b,c", "a,b,c,d,e"]
-    assert sorted(map(sorted, correlation.flat_groups(merges, 0.5))) == [["a", "d", "e"], ["b", "c"]]
+    flat = correlation.flat_groups(merges, 0.5)
+    assert sorted(map(sorted, flat)) == [["a", "d", "e"], ["b", "c"]]
 
 
 def test_every_feature_group_has_one_representative(spark, odd_dir):
@@ -163,7 +165,8 @@ def test_estimated_auc_of_real_valued_scores(spark, odd_dir):
     users = query_frame(odd_dir, "FROM window_learners WHERE split_name = 'train'")
     users["correct_ratio"] = (users.correct / (users.correct + users.wrong)).fillna(-1)
     found = dict(rows(statistics.approx_roc_auc(spark, odd_dir), "score_name", "approx_auc"))
-    exact = {name: pairwise_auc(users[name], users.passed_course) for name in ("aps", "correct_ratio")}
+    names = ("aps", "correct_ratio")
+    exact = {name: pairwise_auc(users[name], users.passed_course) for name in names}
     assert found == pytest.approx(exact, abs=0.0012)
 
 
