@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from coursecast import plans
 from coursecast.models.tuning import Budget
+from coursecast.plans import recipes
 from coursecast.plans.ingestion import import_exports
 from coursecast.schema import SPLITS
 from coursecast.session import build_session
@@ -36,6 +37,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def _optional_parameters(job: Callable) -> dict[str, object]:
+    parameters = inspect.signature(job).parameters.values()
+    return {one.name: one.default for one in parameters if one.default is not one.empty}
+
+
 def _option(name: str) -> str:
     return f"--{name.replace('_', '-')}"
 
@@ -63,6 +69,27 @@ def _add_fields(command: argparse.ArgumentParser, group: type) -> None:
         )
 
 
+def _add_parameter(command: argparse.ArgumentParser, name: str, default: object) -> None:
+    """Offer a job's parameter as an option, if it is of a kind that can be typed."""
+    if name in OPTION_GROUPS:
+        _add_fields(command, OPTION_GROUPS[name])
+    elif name in PATH_PARAMETERS:
+        command.add_argument(_option(name))
+    elif name == "recipe":
+        command.add_argument(_option(name), choices=recipes.BY_NAME)
+    else:
+        is_list = isinstance(default, tuple | range)
+        kind = type(default[0] if is_list else default)
+        if kind in (int, float, str):
+            command.add_argument(
+                _option(name),
+                type=kind,
+                nargs="+" if is_list else None,
+                default=list(default) if is_list else default,
+                help="default: %(default)s",
+            )
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="coursecast", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
@@ -74,19 +101,19 @@ def build_parser() -> argparse.ArgumentParser:
 
     for job in jobs().values():
         command = _add_command(commands, job)
-        for name in inspect.signature(job).parameters:
-            if name in PATH_PARAMETERS:
-                command.add_argument(_option(name))
-            elif name in OPTION_GROUPS:
-                _add_fields(command, OPTION_GROUPS[name])
+        for name, default in _optional_parameters(job).items():
+            _add_parameter(command, name, default)
     return parser
 
 
 def _keywords(job: Callable, options: dict) -> dict:
-    keywords = {name: options[name] for name in PATH_PARAMETERS if name in options}
-    for name in OPTION_GROUPS.keys() & inspect.signature(job).parameters.keys():
+    names = _optional_parameters(job).keys()
+    keywords = {name: options[name] for name in names & options.keys()}
+    for name in names & OPTION_GROUPS.keys():
         group = OPTION_GROUPS[name]
         keywords[name] = group(**{field.name: options[field.name] for field in fields(group)})
+    if chosen := keywords.get("recipe"):
+        keywords["recipe"] = recipes.seeded(recipes.BY_NAME[chosen], keywords["settings"])
     return keywords
 
 

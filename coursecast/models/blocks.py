@@ -23,7 +23,7 @@ from coursecast.models.training import TrainingSet
 from coursecast.runtime import shared_folder
 from coursecast.schema import LABEL
 
-# A task merges the results of at most this many partitions for one fit.
+# A task merges the results of at most this many pieces for one fit.
 FAN_IN = 64
 # A lost partition is rebuilt through at most this many updates.
 UPDATES_PER_CHECKPOINT = 4
@@ -55,7 +55,10 @@ class Aggregation(Protocol):
 
 
 class Blocks:
-    """Blocks keyed by fit number and partition. Fit `n` has the rows that meet `subsets[n]`."""
+    """Blocks keyed by fit number and *piece*, the partition of the training set they came from.
+
+    Fit `n` has the rows that meet `subsets[n]`.
+    """
 
     def __init__(self, data: TrainingSet, subsets: Sequence[Column]) -> None:
         shared_folder(data.spark)
@@ -67,22 +70,22 @@ class Blocks:
         )
         batches = rows.mapInArrow(_pack, "batch binary").rdd
         self._rdd = batches.mapPartitionsWithIndex(_blocks_by_fit)
-        self._num_pieces = batches.getNumPartitions()
+        self.num_pieces = batches.getNumPartitions()
         self._num_updates = 0
         self._outdated: RDD | None = None
 
         # With fewer partitions than cores, the fits are dealt out to the idle ones.
         cores = data.spark.sparkContext.defaultParallelism
-        lanes = min(len(subsets), cores // max(self._num_pieces, 1))
+        lanes = min(len(subsets), cores // max(self.num_pieces, 1))
         if lanes > 1:
             self._rdd = self._rdd.partitionBy(
-                self._num_pieces * lanes, lambda key: key[1] * lanes + key[0] % lanes
+                self.num_pieces * lanes, lambda key: key[1] * lanes + key[0] % lanes
             )
 
     def aggregate(self, aggregations: Mapping[int, Aggregation]) -> dict[int, Any]:
         """Make one pass, and return the conclusion of each listed fit that has any rows."""
         totals = self._rdd.mapPartitions(partial(_measure, aggregations))
-        pieces = self._num_pieces
+        pieces = self.num_pieces
         while pieces > 1:
             pieces = math.ceil(pieces / FAN_IN)
             tasks = min(pieces * len(aggregations), self._rdd.getNumPartitions())

@@ -28,7 +28,8 @@ def running_total(
     )
     piece = [*by, "_range"]
     before, total = _sums_in_order(piece, order)
-    if ranged.rdd.getNumPartitions() <= 1:
+    num_ranges = ranged.rdd.getNumPartitions()
+    if num_ranges <= 1:
         return ranged.select(*table.columns, before.alias("before"), total.alias("total"))
 
     # Only the first and the last group of a range can reach into another range, so this table has
@@ -40,7 +41,9 @@ def running_total(
         .select(*piece, earlier.alias("_earlier"), (whole - F.col("_weight")).alias("_outside"))
         .where(F.col("_outside") != 0)
     )
-    return ranged.join(F.broadcast(spill), piece, "left").select(
+    # Hashing would send several ranges to some tasks and none to others.
+    one_task_each = ranged.repartitionById(num_ranges, "_range")
+    return one_task_each.join(F.broadcast(spill), piece, "left").select(
         *table.columns,
         (before + F.zeroifnull("_earlier")).alias("before"),
         (total + F.zeroifnull("_outside")).alias("total"),

@@ -26,6 +26,14 @@ TREE_BOOSTER = TreeBooster(max_depth=4, learning_rate=0.1, row_share=0.6)
 BOOSTED_TREES = EarlyStopping(TREE_BOOSTER, max_rounds=500, patience=20)
 SELECTION_BOOSTER = Boosted(TREE_BOOSTER, max_rounds=100)
 
+# The models that the command line offers to jobs that take a `recipe`.
+BY_NAME = {
+    "baseline_forest": BASELINE_FOREST,
+    "base_forest": BASE_FOREST,
+    "full_forest": FULL_FOREST,
+    "boosted_trees": BOOSTED_TREES,
+}
+
 # These follow other features so closely that the forests do as well without them.
 REDUNDANT_FEATURES = ("discovered", "viewed", "sub_steps", "evn_steps")
 

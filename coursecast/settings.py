@@ -57,6 +57,6 @@ class Limit:
 # Lookup tables are a few numbers wide, so this many rows are some tens of megabytes.
 BROADCAST_ROWS = Limit("spark.coursecast.broadcastRows", 500_000)
 # A key with this many rows is never sent to a single task.
-HOT_KEY_ROWS = Limit("spark.coursecast.hotKeyRows", 1_000_000)
+HOT_KEY_ROWS = Limit("spark.coursecast.hotKeyRows", 250_000)
 # How many independent fits or writes are submitted at once.
 CONCURRENT_JOBS = Limit("spark.coursecast.concurrentJobs", 12)

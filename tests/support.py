@@ -4,6 +4,7 @@ from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from coursecast.operators.logs import unify_logs
@@ -83,19 +84,20 @@ def query_frame(data_dir, query):
 
 def assert_same_table(actual, expected):
     """Two Arrow tables have the same columns and, in any order, the same rows."""
-
-    def records(table):
-        return in_order(
-            tuple(v.replace(tzinfo=None) if isinstance(v, datetime) else v for v in row.values())
-            for row in table.to_pylist()
-        )
-
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    for found, wanted in zip(records(actual), records(expected), strict=True):
+    floats_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in floats_last]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.column_names:
+        found, wanted = _plain_values(actual[name]), _plain_values(expected[name])
         if found != wanted:
             near = [pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted]
-            assert list(found) == near
+            assert found == near, name
+
+
+def _plain_values(column):
+    return [v.replace(tzinfo=None) if isinstance(v, datetime) else v for v in column.to_pylist()]
 
 
 def assert_matches_sql(table, data_dir, job):

@@ -28,3 +28,10 @@ def test_options_reach_the_job(spark, tmp_path, capsys):
 def test_a_job_takes_only_its_own_options():
     with pytest.raises(SystemExit):
         cli.main(["action_domain", "--data-dir", "logs", "--max-trials", "3"])
+
+
+def test_a_job_takes_its_own_parameters_and_a_named_model(spark, odd_dir, tmp_path):
+    options = ["--recipe", "base_forest", "--parameter", "num_trees", "--values", "1", "3"]
+    options += ["--num-folds", "2", "--save", f"{tmp_path}/curve"]
+    cli.main(["validation_curve", "--data-dir", odd_dir, *options])
+    assert rows(spark.read.parquet(f"{tmp_path}/curve"), "num_trees") == [(1,), (3,)]

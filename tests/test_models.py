@@ -237,7 +237,7 @@ def shapley_by_definition(trees, row, feature):
 
 
 @pytest.mark.parametrize("kind", ["forest", "ragged_boosted_trees"])
-def test_contributions_are_shapley_values(spark, frame, data, kind):
+def test_contributions_are_shapley_values(spark, frame, data, kind, monkeypatch):
     if kind == "forest":
         trees = FOREST.fit(data).additive_trees(spark)
     else:
@@ -245,7 +245,9 @@ def test_contributions_are_shapley_values(spark, frame, data, kind):
     matrix = frame[list(data.features)].head(6).to_numpy(float, copy=True)
     matrix[0, trees.feature[0]] = trees.threshold[0]
     expected = [[shapley_by_definition(trees, row, no) for no in range(len(row))] for row in matrix]
-    np.testing.assert_allclose(attribution.shapley_values(trees, matrix), expected, atol=1e-12)
+    for short_path in (attribution.SHORT_PATH, 0):
+        monkeypatch.setattr(attribution, "SHORT_PATH", short_path)
+        np.testing.assert_allclose(attribution.shapley_values(trees, matrix), expected, atol=1e-12)
 
 
 def test_ranking_shows_size_and_direction(data):

@@ -60,7 +60,7 @@ def test_running_totals_continue_across_ranges(spark):
 def test_one_group_is_numbered_by_many_tasks(spark):
     numbered = number_rows(spark.range(1_000), [], [F.desc("id")], "place")
     assert all(row.id + row.place == 1_000 for row in numbered.collect())
-    assert largest_task_share(numbered) < 0.7
+    assert largest_task_share(numbered) < 0.3
 
 
 def test_top_rows_limits_groups_before_the_shuffle(skewed, capsys):
