@@ -52,7 +52,7 @@ def _grow(sample: np.ndarray, tree_no: int, seed: int) -> pd.DataFrame:
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """Each tree is grown in its own task on `sample_size` random learners, or all if fewer."""
+    """Trees are grown in parallel, each on `sample_size` random learners, or all if fewer."""
 
     num_trees: int = 100
     sample_size: int = 256
@@ -78,11 +78,14 @@ class IsolationForest:
         """
         shortlist = 2 * self.sample_size + 100
         pool = min(size, self.num_trees * shortlist)
+        # The samples are so small that Spark would otherwise gather them all in one task.
+        tasks = min(self.num_trees, table.sparkSession.sparkContext.defaultParallelism)
         candidates = (
             table.where(random_share(self.seed, "user_id") < pool / size)
             .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(self.num_trees - 1))))
             .withColumn("draw", random_share(self.seed, "tree", "user_id"))
             .where(F.col("draw") < shortlist / pool)
+            .repartition(tasks, "tree")
         )
         return top_rows(candidates, ["tree"], ["draw", "user_id"], self.sample_size)
 
