@@ -15,6 +15,7 @@ from coursecast.operators.joins import exclude_users
 from coursecast.operators.tables import small_table
 from coursecast.plans import recipes
 from coursecast.plans.course import Course
+from coursecast.plans.explanation import select_for_forest
 from coursecast.plans.outliers import fit_isolation_forest
 from coursecast.plans.recipes import REDUNDANT_FEATURES, seeded
 from coursecast.runtime import checkpoint, concurrently
@@ -62,6 +63,19 @@ def assess_full_forest(
     return save_assessment(forest, data.dropping(*REDUNDANT_FEATURES), folder)
 
 
+def assess_selected_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Assess the regularised forest on the features that beat their shuffled copies.
+
+    They are selected once on all learners, so the scores are a little optimistic.
+    """
+    candidates = recipes.per_source_training_set(Course.training(spark, data_dir, settings))
+    folder = output_folder(spark, output_dir, "assess_selected_forest")
+    forest = seeded(recipes.FULL_FOREST, settings)
+    return save_assessment(forest, select_for_forest(candidates, settings), folder)
+
+
 def assess_boosted_trees(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -110,6 +124,19 @@ def learning_curve(
     return evaluation.learning_curve(recipe, data, percents)
 
 
+def boosted_learning_curve(
+    spark: SparkSession,
+    data_dir: str,
+    percents: Sequence[int] = range(10, 101, 10),
+    num_folds: int = 5,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Show how much the boosted forecast overfits, and whether more learners would help it."""
+    course = Course.training(spark, data_dir, settings)
+    data = recipes.without_hard_steps(recipes.per_source_training_set(course, num_folds), course)
+    return evaluation.learning_curve(seeded(recipes.BOOSTED_TREES, settings), data, percents)
+
+
 def validation_curve(
     spark: SparkSession,
     data_dir: str,

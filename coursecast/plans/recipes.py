@@ -53,9 +53,10 @@ def base_training_set(course: Course, num_folds: int = NUM_FOLDS) -> TrainingSet
     return training_set(course, course.labelled(course.base_features), num_folds)
 
 
-def per_source_training_set(course: Course) -> TrainingSet:
+def per_source_training_set(course: Course, num_folds: int = NUM_FOLDS) -> TrainingSet:
     """All features on the window that looks ahead."""
-    return training_set(course, course.model_matrix(course.for_many_passes().per_source_window))
+    matrix = course.model_matrix(course.for_many_passes().per_source_window)
+    return training_set(course, matrix, num_folds)
 
 
 def without_hard_steps(data: TrainingSet, course: Course) -> TrainingSet:

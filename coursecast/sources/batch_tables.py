@@ -28,7 +28,25 @@ class Part(NamedTuple):
 
     @property
     def name(self) -> str:
-        return f"batches-{self.first}-{self.last}-{self.attempt}"
+        return f"{_batch_folder(self.first, self.last)}/attempt-{self.attempt}"
+
+
+def _batch_folder(first: int, last: int) -> str:
+    return f"batches-{first}-{last}"
+
+
+def _spans(end: int) -> list[int]:
+    """How many batches a folder can hold that ends just before batch `end`, largest first."""
+    spans = [1]
+    while end and end % (spans[0] * PACK_SIZE) == 0:
+        spans.insert(0, spans[0] * PACK_SIZE)
+    return spans
+
+
+def _final_numbers(names: Sequence[str], prefix: str) -> list[int]:
+    """The numbers at the end of the names that have this prefix, descending."""
+    numbers = [int(name.split("-")[-1]) for name in names if name.startswith(prefix)]
+    return sorted(numbers, reverse=True)
 
 
 class AppendTable:
@@ -53,17 +71,26 @@ class AppendTable:
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _parts(self) -> list[Part]:
-        names = [name for name in self.folder.names() if name.startswith("batches-")]
-        return [Part(*map(int, name.split("-")[1:])) for name in names]
+    def _attempts(self, first: int, last: int) -> list[Part]:
+        """Every attempt at these batches, finished or not, the latest first."""
+        names = self.folder.names(_batch_folder(first, last))
+        return [Part(first, last, attempt) for attempt in _final_numbers(names, "attempt-")]
 
     def _current_parts(self, before: int | None) -> list[Part]:
-        """The fewest finished folders that hold each batch once, going back from the newest."""
+        """The fewest finished folders that hold each batch once, going back from the newest.
+
+        Their names follow from the batch number, so a batch need not list all that came before.
+        """
+        if before is None:
+            before = max(_final_numbers(self.folder.names(), "batches-"), default=-1) + 1
         chosen = []
-        for part in sorted(self._parts(), key=lambda p: (-p.last, p.first, -p.attempt)):
-            if (before is None or part.last < before) and self.folder.has(f"{part.name}/_SUCCESS"):
+        while before:
+            last = before - 1
+            tried = (p for span in _spans(before) for p in self._attempts(before - span, last))
+            part = next((p for p in tried if self.folder.has(f"{p.name}/_SUCCESS")), None)
+            if part:
                 chosen.append(part)
-                before = part.first
+            before = part.first if part else last
         return chosen
 
     def _load(self, parts: Sequence[Part]) -> DataFrame:
@@ -73,16 +100,14 @@ class AppendTable:
         return self.spark.read.schema(self._stored_schema).parquet(*paths)
 
     def _store(self, first: int, last: int, rows: DataFrame) -> Part:
-        attempts = [part.attempt for part in self._parts() if part[:2] == (first, last)]
-        part = Part(first, last, max(attempts, default=-1) + 1)
+        earlier = self._attempts(first, last)
+        part = Part(first, last, earlier[0].attempt + 1 if earlier else 0)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.folder.path}/{part.name}")
         return part
 
     def _pack(self, before: int) -> None:
-        span = 1
-        while before and before % (span * PACK_SIZE) == 0:
-            span *= PACK_SIZE
+        span = _spans(before)[0]
         if span == 1:
             return
         parts = [part for part in self._current_parts(before) if part.first >= before - span]

@@ -26,11 +26,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
-    def names(self) -> list[str]:
-        """What the folder holds; nothing if it does not exist yet."""
-        if not self.has(""):
-            return []
-        return sorted(item.getPath().getName() for item in self._files.listStatus(self._entry("")))
+    def names(self, within: str = "") -> list[str]:
+        """What the folder, or a folder within it, holds; nothing if it does not exist yet."""
+        entries = self._files.listStatus(self._entry(within)) if self.has(within) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def touch(self, name: str) -> None:
         self._files.create(self._entry(name), False).close()

@@ -115,7 +115,8 @@ def test_a_late_row_moves_the_start_back_and_rewrites_only_its_learner(spark, tm
     assert rows(table.read(), "user_id", "min_timestamp", "viewed") == [(1, DAY, 3), (2, 0, 1)]
     deliver(table, "late", make_log(spark, views(0) + views(9 * DAY, user=2)))
     assert rows(table.read(), "user_id", "min_timestamp", "viewed") == [(1, 0, 2), (2, 0, 1)]
-    assert rows(spark.read.parquet(f"{tmp_path}/learners/batches-1-1-0"), "user_id") == [(1,)]
+    rewritten = spark.read.parquet(f"{tmp_path}/learners/batches-1-1/attempt-0")
+    assert rows(rewritten, "user_id") == [(1,)]
 
 
 @pytest.mark.usefixtures("large_scale")
@@ -153,9 +154,9 @@ def test_packing_keeps_the_number_of_folders_to_read_small(spark, tmp_path, monk
     latest = UpsertTable(spark, f"{tmp_path}/latest", schema, ["key"])
     for no in range(7):
         latest.write(no, small_table(spark, [(no % 4, no)], schema))
-    (tmp_path / "latest" / "batches-7-7-0").mkdir()
+    (tmp_path / "latest" / "batches-7-7" / "attempt-0").mkdir(parents=True)
 
     assert rows(latest.read()) == [(0, 4), (1, 5), (2, 6), (3, 3)]
     assert rows(latest.read(before=3)) == [(0, 0), (1, 1), (2, 2)]
-    folders = {path.split("/")[-2] for path in latest.read().inputFiles()}
-    assert folders == {"batches-0-3-0", "batches-4-5-0", "batches-6-6-0"}
+    folders = {path.split("/")[-3] for path in latest.read().inputFiles()}
+    assert folders == {"batches-0-3", "batches-4-5", "batches-6-6"}

@@ -42,11 +42,12 @@ def mark(learners):
     [
         assessment.assess_baseline_forest,
         assessment.assess_full_forest,
+        assessment.assess_selected_forest,
         assessment.assess_boosted_trees,
     ],
 )
 def test_assessed_models_predict_unseen_learners(spark, medium_dir, tmp_path, mark, job):
-    scores = job(spark, medium_dir, str(tmp_path)).toPandas()
+    scores = job(spark, medium_dir, str(tmp_path), QUICK).toPandas()
     assert scores.subset.tolist() == ["train", "holdout", *[f"fold_{no}" for no in range(10)]]
     assert scores.cv_mean[0] > mark
     importances = spark.read.parquet(f"{tmp_path}/fold_importances").toPandas()
@@ -74,6 +75,13 @@ def test_curves_run_on_odd_logs_with_a_chosen_model(spark, odd_dir):
     assert by_depth.train_mean[0] < by_depth.train_mean[1]
 
 
+def test_boosting_overfits_less_with_more_learners(spark, medium_dir, mark):
+    curve = assessment.boosted_learning_curve(spark, medium_dir, [10, 100], num_folds=2).toPandas()
+    gaps = curve.train_mean - curve.cv_mean
+    assert gaps[0] > gaps[1]
+    assert curve.cv_mean[1] > mark
+
+
 def test_leaking_submissions_flatters_the_forest(spark, medium_dir):
     report = assessment.compare_variants(spark, medium_dir).toPandas().set_index("variant_name")
     assert len(report) == 9
