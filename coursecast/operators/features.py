@@ -16,10 +16,10 @@ from coursecast.functions.actions import (
     sums,
 )
 from coursecast.functions.clock import utc_day, utc_hour
-from coursecast.operators.logs import latest_row
+from coursecast.operators.logs import last_steps
 from coursecast.operators.steps import StepLists, step_feature
 from coursecast.operators.windows import within_days
-from coursecast.schema import ACTIONS, BASE_FEATURES, LABEL, learner_key, user_first_key
+from coursecast.schema import ACTIONS, BASE_FEATURES, LABEL, learner_key
 
 HARD_STEP_SOLVES = "hard_step_solves"
 
@@ -40,29 +40,26 @@ def base_features(log: DataFrame) -> DataFrame:
 
 
 def time_features(window: DataFrame) -> DataFrame:
-    """Base features, the change from day one to day two, active clock hours and the last steps.
+    """Base features, the change from the first day to the second, and active clock hours.
 
     A learner's hours on one date are the bits of one number, so distinct days and both kinds of
     distinct hours come out of a single pre-aggregation.
     """
+    key = learner_key(window)
     hour_bit = F.call_function("shiftleft", F.lit(1), F.pmod(utc_hour(), F.lit(24)).cast("int"))
     day_sign = F.when(within_days(1), -1).when(within_days(2), 1).otherwise(0)
-    per_day = window.groupBy(*user_first_key(window), utc_day()).agg(
+    per_day = window.groupBy(*key, utc_day()).agg(
         *action_counts(),
         F.sum(F.when(is_action(*ACTIONS), day_sign).otherwise(0)).alias("act_diff_day"),
         F.bit_or(F.when(is_event(), hour_bit).otherwise(0)).alias("event_hours"),
         F.bit_or(F.when(is_submission(), hour_bit).otherwise(0)).alias("submission_hours"),
-        latest_row().alias("last"),
-        latest_row(is_submission()).alias("last_sub"),
     )
-    return per_day.groupBy(*learner_key(window)).agg(
+    return per_day.groupBy(*key).agg(
         *sums(ACTIONS),
         F.count("*").alias("num_days"),
         F.sum("act_diff_day").alias("act_diff_day"),
         F.sum(F.bit_count("event_hours")).alias("uniq_hour_evn"),
         F.sum(F.bit_count("submission_hours")).alias("uniq_hour_sub"),
-        F.min("last")["step_id"].alias("last_step_id"),
-        F.min("last_sub")["step_id"].alias("last_sub_step_id"),
     )
 
 
@@ -100,7 +97,10 @@ def _with_exit_flags(table: DataFrame, lists: StepLists) -> DataFrame:
 
 
 def feature_matrix(
-    window: DataFrame, lists: StepLists = StepLists(), base: DataFrame | None = None
+    window: DataFrame,
+    lists: StepLists = StepLists(),
+    base: DataFrame | None = None,
+    ends: DataFrame | None = None,
 ) -> DataFrame:
     """All features of every learner who has an event in the window.
 
@@ -108,10 +108,11 @@ def feature_matrix(
         window: a cut timed log.
         lists: step lists learned in training.
         base: base features, for example repaired ones, to use in place of the logged counts.
+        ends: the window's `last_steps`, if they are at hand. Finding them sorts the window.
     """
     key = learner_key(window)
     joined = time_features(window).join(step_features(window, lists.hard), key)
-    matrix = _with_exit_flags(joined, lists)
+    matrix = _with_exit_flags(joined.join(last_steps(window) if ends is None else ends, key), lists)
     if base is not None:
         matrix = base.select(*key, *BASE_FEATURES).join(matrix.drop(*BASE_FEATURES), key)
     return matrix.where(F.col("evn_steps") > 0).withColumns(

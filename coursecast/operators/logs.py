@@ -8,7 +8,7 @@ from coursecast.operators.joins import hot_keys
 from coursecast.operators.ranking import number_rows
 from coursecast.operators.tables import stack_tables
 from coursecast.runtime import stash
-from coursecast.schema import EVENT, LOG_COLUMNS, SUBMISSION, learner_key
+from coursecast.schema import EVENT, LOG_COLUMNS, SUBMISSION, learner_key, user_first_key
 
 TIMELINE_ORDER = ("timestamp", "action", "step_id", "source")
 
@@ -98,7 +98,7 @@ def latest_row(among: Column | None = None) -> Column:
 def first_and_last_rows(log: DataFrame) -> DataFrame:
     """Per learner: step, action and time of the first row, last row and last submission."""
     key = learner_key(log)
-    ends = log.groupBy(*key).agg(
+    ends = log.groupBy(*user_first_key(log)).agg(
         earliest_row().alias("first"),
         latest_row().alias("last"),
         latest_row(is_submission()).alias("last_sub"),
@@ -109,3 +109,8 @@ def first_and_last_rows(log: DataFrame) -> DataFrame:
         for field in ("step_id", "action", "timestamp")
     ]
     return ends.select(*key, *fields).withColumnRenamed("last_sub_action", "last_sub_status")
+
+
+def last_steps(log: DataFrame) -> DataFrame:
+    """Per learner: the step of the last row and that of the last submission."""
+    return first_and_last_rows(log).select(*learner_key(log), "last_step_id", "last_sub_step_id")

@@ -16,12 +16,13 @@ from coursecast.functions.actions import (
 )
 from coursecast.operators.correlation import pearson_matrix
 from coursecast.operators.joins import Lookup
-from coursecast.operators.logs import first_and_last_rows
+from coursecast.operators.logs import last_steps
 from coursecast.operators.ranking import number_rows, top_rows
 from coursecast.operators.tables import each_match, expand, small_table
 from coursecast.runtime import side_by_side
 from coursecast.schema import LABEL, SUBMISSION_STATUSES, learner_key
 
+# The lengths of the step lists, and the attempts that a low success rate needs to count as hard.
 NUM_EXIT_STEPS = 10
 NUM_HARDEST_STEPS = 20
 MIN_ATTEMPTS = 1_000
@@ -112,11 +113,15 @@ def learn_step_lists(
     num_exit_steps: int = NUM_EXIT_STEPS,
     num_hardest: int = NUM_HARDEST_STEPS,
     min_attempts: int = MIN_ATTEMPTS,
+    ends: DataFrame | None = None,
 ) -> StepLists:
-    """Learn all three lists from training windows, to be applied unchanged to any other log."""
+    """Learn all three lists from training windows, to be applied unchanged to any other log.
+
+    `ends` are the windows' `last_steps`, if they are at hand.
+    """
     exits, attempts = side_by_side(
         window.sparkSession,
-        lambda: exit_steps(first_and_last_rows(window), num_exit_steps),
+        lambda: exit_steps(last_steps(window) if ends is None else ends, num_exit_steps),
         lambda: hardest_steps(window, num_hardest),
     )
     return StepLists(**exits, hard=tried_often(attempts, min_attempts))

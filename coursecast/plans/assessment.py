@@ -57,7 +57,7 @@ def assess_full_forest(
 ) -> DataFrame:
     """Assess the regularised forest on the full leakage-safe matrix."""
     course = Course.training(spark, data_dir, settings).for_many_passes()
-    data = recipes.training_set(course, course.model_matrix(course.window))
+    data = recipes.training_set(course, course.for_models(course.matrix()))
     folder = output_folder(spark, output_dir, "assess_full_forest")
     forest = seeded(recipes.FULL_FOREST, settings)
     return save_assessment(forest, data.dropping(*REDUNDANT_FEATURES), folder)
@@ -171,8 +171,8 @@ def compare_variants(
         "per_source": features.base_features(course.per_source_window),
     }
     full_tables = {
-        "full": course.model_matrix(course.window),
-        "full_repaired": exclude_users(course.model_matrix(course.window, repaired), listed),
+        "full": course.for_models(course.matrix()),
+        "full_repaired": exclude_users(course.for_models(course.matrix(repaired)), listed),
     }
     tables = small_tables | full_tables
     data = dict(zip(tables, concurrently(spark, base.with_table, tables.values()), strict=True))

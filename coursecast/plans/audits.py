@@ -110,10 +110,10 @@ def repair_features(
 
 
 def resume_cleaned_matrix(course: Course, folder: str) -> DataFrame:
-    """The labelled training matrix from the repaired features and outlier ids saved in a folder."""
+    """A training course's labelled matrix, from saved repaired features and outlier ids."""
     spark = course.log.sparkSession
     saved = files.read_base_features(spark, f"{folder}/{REPAIRED_TRAIN}", labelled=True)
-    matrix = course.matrix(training_rows(course.window), base=saved.drop(LABEL))
+    matrix = course.matrix(base=saved.drop(LABEL))
     labelled = matrix.join(saved.select("user_id", LABEL), "user_id")
     return exclude_users(labelled, files.read_id_list(spark, f"{folder}/{OUTLIER_IDS}"))
 

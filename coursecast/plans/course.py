@@ -7,12 +7,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursecast.functions.actions import is_submission
 from coursecast.functions.clock import midnight
-from coursecast.operators import audits, features, labels, steps, windows
+from coursecast.operators import audits, features, labels, logs, steps, windows
 from coursecast.operators.joins import Lookup
 from coursecast.operators.tables import training_rows
-from coursecast.runtime import side_by_side, stash
-from coursecast.schema import SPLIT, TRAIN
+from coursecast.runtime import checkpoint, side_by_side, stash
+from coursecast.schema import SPLIT, TRAIN, learner_key
 from coursecast.settings import DEFAULTS, Settings
 from coursecast.sources.logs import read_log, read_logs
 
@@ -74,9 +75,14 @@ class Course:
     def step_classes(self) -> Lookup:
         return steps.classify_steps(training_rows(self.log))
 
+    @cached_property
+    def window_ends(self) -> DataFrame:
+        return checkpoint(logs.last_steps(self.window))
+
     @cached_property
     def step_lists(self) -> steps.StepLists:
-        return steps.learn_step_lists(training_rows(self.window))
+        ends = training_rows(self.window_ends)
+        return steps.learn_step_lists(training_rows(self.window), ends=ends)
 
     @cached_property
     def window_pairs(self) -> DataFrame:
@@ -100,14 +106,22 @@ class Course:
         """A per-learner table with `passed_course` as its last column."""
         return labels.with_label(table, self.finishers)
 
-    def matrix(self, window: DataFrame, base: DataFrame | None = None) -> DataFrame:
-        """The full feature matrix of one of the two windows."""
-        return features.feature_matrix(window, self.step_lists, base)
-
-    def model_matrix(self, window: DataFrame, base: DataFrame | None = None) -> DataFrame:
-        """The full feature matrix as models need it: labelled, one column per hard step."""
-        spread = features.spread_hard_steps(self.matrix(window, base), self.step_lists.hard)
-        return self.labelled(spread)
+    def matrix(self, base: DataFrame | None = None) -> DataFrame:
+        """The full leakage-safe feature matrix, if wanted on other base features."""
+        return features.feature_matrix(self.window, self.step_lists, base, self.window_ends)
+
+    def per_source_matrix(self) -> DataFrame:
+        """The full feature matrix of the window that looks ahead."""
+        window = self.per_source_window
+        # All that it adds to the shared window are later submissions, so only they move an end.
+        is_added = is_submission() & ~windows.within_days(self.settings.window_days)
+        moved = logs.last_steps(window.where(is_added))
+        unmoved = self.window_ends.join(moved, learner_key(window), "left_anti")
+        return features.feature_matrix(window, self.step_lists, ends=moved.unionByName(unmoved))
+
+    def for_models(self, matrix: DataFrame) -> DataFrame:
+        """A feature matrix as models need it: labelled, and with one column per hard step."""
+        return self.labelled(features.spread_hard_steps(matrix, self.step_lists.hard))
 
 
 def stack_views(whole_training: DataFrame, windows_by_split: DataFrame) -> DataFrame:

@@ -121,7 +121,7 @@ def feature_matrix_train(
     course = Course.training(spark, data_dir, settings).for_many_passes()
     folder = output_folder(spark, output_dir, "feature_matrix_train")
     write_step_lists(spark, course.step_lists, f"{folder}/step_lists")
-    matrix = checkpoint(course.matrix(course.window))
+    matrix = checkpoint(course.matrix())
     has_event = F.col("first_event") - F.col("min_timestamp") <= settings.window_days * DAY
     require_all_learners(matrix.count(), course.starts.table.where(has_event).count())
     return matrix
@@ -141,8 +141,8 @@ def feature_matrix_scoring(
     if step_lists_path:
         return features.feature_matrix(scoring.window, read_step_lists(spark, step_lists_path))
     training = Course.training(spark, data_dir, settings)
-    matrix = training.matrix(scoring.window)
-    require_same_columns(training.matrix(training.window), matrix)
+    matrix = features.feature_matrix(scoring.window, training.step_lists)
+    require_same_columns(training.matrix(), matrix)
     return matrix
 
 
@@ -151,6 +151,6 @@ def per_source_feature_matrix(
 ) -> DataFrame:
     """Build both splits' full matrices on the window that looks ahead, as the final models do."""
     course = Course.both_splits(spark, data_dir, settings).for_many_passes()
-    matrix = course.matrix(course.per_source_window)
+    matrix = course.per_source_matrix()
     require_same_columns(training_rows(matrix), scoring_rows(matrix))
     return matrix

@@ -15,6 +15,7 @@ from coursecast.operators.tables import training_rows
 from coursecast.plans.course import Course
 from coursecast.settings import Settings
 
+# The study's forests: a deep one as the baseline, and shallow ones that overfit less.
 BASELINE_FOREST = Forest(num_trees=100, max_depth=None, min_leaf=10)
 BASE_FOREST = Forest(num_trees=200, max_depth=4, min_leaf=30, min_split=70)
 COMPARISON_FOREST = replace(BASE_FOREST, num_trees=100)
@@ -22,6 +23,7 @@ FINAL_BASE_FOREST = replace(BASE_FOREST, num_trees=300)
 FULL_FOREST = replace(BASE_FOREST, max_depth=6)
 SELECTION_FOREST = replace(FULL_FOREST, num_trees=100)
 
+# The study's boosted trees: stopped early for forecasts, and of fixed length for selection.
 TREE_BOOSTER = TreeBooster(max_depth=4, learning_rate=0.1, row_share=0.6)
 BOOSTED_TREES = EarlyStopping(TREE_BOOSTER, max_rounds=500, patience=20)
 SELECTION_BOOSTER = Boosted(TREE_BOOSTER, max_rounds=100)
@@ -55,7 +57,7 @@ def base_training_set(course: Course, num_folds: int = NUM_FOLDS) -> TrainingSet
 
 def per_source_training_set(course: Course, num_folds: int = NUM_FOLDS) -> TrainingSet:
     """All features on the window that looks ahead."""
-    matrix = course.model_matrix(course.for_many_passes().per_source_window)
+    matrix = course.for_models(course.for_many_passes().per_source_matrix())
     return training_set(course, matrix, num_folds)
 
 

@@ -76,7 +76,7 @@ def pearson_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def _final_model_matrix(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     course = Course.training(spark, data_dir, settings).for_many_passes()
-    return checkpoint(course.model_matrix(course.per_source_window))
+    return checkpoint(course.for_models(course.per_source_matrix()))
 
 
 def spearman_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

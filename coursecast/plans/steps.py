@@ -69,7 +69,7 @@ def label_by_segment(
 ) -> DataFrame:
     """Give the class balance overall, on the common exit steps, and among late starters."""
     course = Course.training(spark, data_dir, settings)
-    ends = checkpoint(first_and_last_rows(course.window))
+    ends = course.window_ends
     exits = steps.exit_steps(ends)
     late = late_starters(course.starts.table, settings.window_days)
     segments = {
