@@ -86,7 +86,8 @@ def assert_same_table(actual, expected):
     """Two Arrow tables have the same columns and, in any order, the same rows."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    floats_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
+    sortable = [field for field in actual.schema if not pa.types.is_nested(field.type)]
+    floats_last = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in floats_last]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
