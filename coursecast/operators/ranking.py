@@ -28,7 +28,7 @@ def running_total(
     )
     piece = [*by, "_range"]
     before, total = _sums_in_order(piece, order)
-    num_ranges = ranged.rdd.getNumPartitions()
+    num_ranges = (ranged.agg(F.max("_range")).first()[0] or 0) + 1
     if num_ranges <= 1:
         return ranged.select(*table.columns, before.alias("before"), total.alias("total"))
 

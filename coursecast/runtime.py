@@ -2,6 +2,7 @@
 
 import math
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +16,9 @@ from coursecast.settings import CONCURRENT_JOBS
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_scratch_roots: dict[str, str] = {}
+_scratch_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every node can reach, as named in `spark.checkpoint.dir`.
@@ -38,6 +42,24 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/coursecast/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path for an intermediate result, which lasts as long as the application.
+
+    All such paths lie in one folder that this process makes in the shared folder, and that is
+    removed when its JVM exits.
+    """
+    application = spark.sparkContext.applicationId
+    with _scratch_lock:
+        if application not in _scratch_roots:
+            root = fresh_folder(spark, "scratch")
+            path = spark._jvm.org.apache.hadoop.fs.Path(root)
+            files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+            files.mkdirs(path)
+            files.deleteOnExit(path)
+            _scratch_roots[application] = root
+    return f"{_scratch_roots[application]}/{purpose}-{uuid.uuid4().hex}"
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage, keeping its partitions and their row order."""
     shared_folder(table.sparkSession)
@@ -46,7 +68,7 @@ def checkpoint(table: DataFrame) -> DataFrame:
 
 def stash(table: DataFrame) -> DataFrame:
     """Compute a log-sized table once and keep it as Parquet, so that readers can prune it."""
-    path = fresh_folder(table.sparkSession, "stash")
+    path = scratch_folder(table.sparkSession, "stash")
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 

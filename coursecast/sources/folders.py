@@ -23,6 +23,14 @@ class Folder:
     def _entry(self, name: str):
         return self._as_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute address of the folder, with its scheme."""
+        return self._files.makeQualified(self._entry("")).toUri().toASCIIString()
+
+    def make(self) -> None:
+        self._files.mkdirs(self._entry(""))
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
