@@ -1,6 +1,7 @@
 """Whole texts to serialized token ids, with any vocabulary file of the `tokenizers` library."""
 
 import os
+import string
 import struct
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -17,7 +18,9 @@ DEFAULT_FILE = "word_bpe_49k.json"
 DEFAULT_END_ID = 2
 
 # Made-up text that brings out any difference between encoding whole texts and single words.
-_PROBE = " Plain words,  CAPITALS\tand Ends.\r\n\nit's 1234 naïve... unspeakablest x.y,z (a) "
+_PROBE = " Plain words,  CAPITALS\tand Ends?!\r\n\nit's 1234 Naïveté... Слово x.y,z (unsayablest) "
+# Code points of Latin and Cyrillic letters, which no normal form merges with their neighbours.
+_ALPHABETS = (range(0x41, 0x7B), range(0xC0, 0x180), range(0x400, 0x460))
 
 
 @dataclass(frozen=True)
@@ -44,14 +47,17 @@ class Vocabulary:
 def encoder(definition: str, end_id: int, id_bytes: int) -> Encode:
     """A function from a UTF-8 text to its ids and `end_id`, as little-endian unsigned integers.
 
-    A tokenizer that ignores case and white space gives a word the same ids wherever it stands.
+    A tokenizer that drops white space gives a word the same ids wherever it stands.
     Such a tokenizer is recognised by a probe and run once per distinct word, which is several
     times faster. Any other gets whole texts.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    merge_letters = tokenizer.model.tokenize
+    merge_letters, spellings = tokenizer.model.tokenize, _spellings(tokenizer)
+    letters = frozenset(map(chr, spellings))
+    added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    punctuation = "".join(mark for mark in string.punctuation if mark not in added)
     code = "H" if id_bytes == 2 else "I"
 
     def serialize(ids: list[int]) -> bytes:
@@ -62,13 +68,12 @@ def encoder(definition: str, end_id: int, id_bytes: int) -> Encode:
         return serialize(encoding.ids)
 
     def new_word(word: bytes, known: Memo) -> bytes:
-        if word.isalpha():
-            if word.islower():
-                return serialize([token.id for token in merge_letters(word.decode())])
-            return known[word.lower()]
-        stem = word.rstrip(b".,")
-        if stem != word and stem[-1:].isalpha():
-            return known[stem] + known[word[len(stem) :]]
+        text = word.decode(errors="replace")
+        if letters.issuperset(text):
+            return serialize([token.id for token in merge_letters(text.translate(spellings))])
+        stem = text.rstrip(punctuation)
+        if (marks := len(text) - len(stem)) and stem[-1:] in letters:
+            return known[word[:-marks]] + known[word[-marks:]]
         return whole(word)
 
     word_ids = Memo(new_word).__getitem__
@@ -76,8 +81,20 @@ def encoder(definition: str, end_id: int, id_bytes: int) -> Encode:
     def by_word(text: bytes) -> bytes:
         return b"".join(map(word_ids, text.split()))
 
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    probe = " ".join([_PROBE, *added]).encode()
+    probe = (_PROBE + added).encode()
     encode = by_word if by_word(probe) == whole(probe) else whole
     end = serialize([end_id])
     return lambda text: encode(text) + end
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer makes of single letters before its model sees them.
+
+    Those steps cost far more than the model itself, and a word of such letters can skip them.
+    """
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return {}
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    points = (point for alphabet in _ALPHABETS for point in alphabet if chr(point).isalpha())
+    pieces = {point: split(normalize(chr(point))) for point in points}
+    return {point: parts[0][0] for point, parts in pieces.items() if len(parts) == 1}
