@@ -25,6 +25,37 @@ NEAR_DUPLICATES = SimHash(shingle_words=4, radius=4)
 SOURCE_MIX = Mix(weights=(3, 1, 2), budget=1.5, max_copies=2)
 SEQUENCES = Packing(capacity=4096)
 
+# What two of the jobs return, in DuckDB SQL and with no regard to speed.
+ARCHIVED_PAGES_SQL = """
+    WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+    responses AS (
+        SELECT *, if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), page_id)
+                  AS response_id
+        FROM payloads
+    )
+    SELECT page_id, strlen(payload)::BIGINT AS payload_bytes, sha1(payload) AS payload_digest,
+           if(response_id = page_id, 'response', 'revisit') AS record_type,
+           nullif(response_id, page_id) AS refers_to
+    FROM responses
+"""
+TOP_INNER_PRODUCTS_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS v
+        FROM embeddings
+        WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+    ),
+    scores AS (
+        SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.v, c.v)::BIGINT AS score
+        FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
+        WHERE q.vec_id % 50 = 0
+    )
+    SELECT query_id,
+           (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+           vec_id, score
+    FROM scores
+    QUALIFY rank <= 5
+"""
+
 
 def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the pages as web archives, read them back, and list what each record stands for.
