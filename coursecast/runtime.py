@@ -2,7 +2,6 @@
 
 import math
 import tempfile
-import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -17,7 +16,6 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _scratch_roots: dict[str, str] = {}
-_scratch_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,15 +47,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     removed when its JVM exits.
     """
     application = spark.sparkContext.applicationId
-    with _scratch_lock:
-        if application not in _scratch_roots:
-            root = fresh_folder(spark, "scratch")
-            path = spark._jvm.org.apache.hadoop.fs.Path(root)
-            files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-            files.mkdirs(path)
-            files.deleteOnExit(path)
-            _scratch_roots[application] = root
-    return f"{_scratch_roots[application]}/{purpose}-{uuid.uuid4().hex}"
+    root = _scratch_roots.setdefault(application, fresh_folder(spark, "scratch"))
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return f"{root}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(table: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from coursecast.runtime import fresh_folder
 
 logger = logging.getLogger(__name__)
 
+PUBLISHED_MARKER = "_PUBLISHED"
+
 
 class Folder:
     """A folder, seen through the Hadoop file system that its path names."""
@@ -59,8 +61,9 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a staging path to write to, and put the finished result in place at `path`.
 
-    Readers never see a partial or doubled result, whenever the job stops. An earlier result at
-    `path` is kept under `_replaced` beside it.
+    A job that stops while it writes leaves the earlier result whole, and a finished one keeps it
+    under `_replaced`. The swap takes two renames, which an object store does file by file. So the
+    marker `_PUBLISHED` is written last: only a result that `is_published` is known to be whole.
     """
     parent, separator, name = str(path).rstrip("/").rpartition("/")
     folder = Folder(spark, parent if separator else ".")
@@ -69,3 +72,8 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     if folder.has(name):
         folder.move(name, f"_replaced/{version}")
     folder.move(f"_staging/{version}", name)
+    folder.touch(f"{name}/{PUBLISHED_MARKER}")
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    return Folder(spark, path).has(PUBLISHED_MARKER)

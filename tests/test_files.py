@@ -7,6 +7,7 @@ from coursecast import runtime
 from coursecast.operators.steps import StepLists
 from coursecast.operators.tables import small_table
 from coursecast.sources import files
+from coursecast.sources.folders import is_published
 from tests.support import rows, spark_settings
 
 
@@ -52,6 +53,7 @@ def test_a_failed_write_leaves_the_earlier_result_whole(spark, tmp_path):
     with pytest.raises(PySparkException):
         files.write_report(failing, path)
     assert rows(spark.read.parquet(path)) == [(0,), (1,), (2,)]
+    assert is_published(spark, path)
 
 
 def test_replacing_a_result_deletes_nothing(spark, tmp_path):
@@ -61,12 +63,15 @@ def test_replacing_a_result_deletes_nothing(spark, tmp_path):
     assert [kept.read_text() for kept in tmp_path.glob("_replaced/*/notes.txt")] == ["keep me"]
 
 
-def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
+def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "_scratch_roots", {})
     runtime.shared_folder(spark)
     with spark_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with spark_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             assert runtime.stash(spark.range(3)).count() == 3
-    assert list(tmp_path.rglob("*.parquet"))
+    (scratch,) = {file.parents[1] for file in tmp_path.rglob("*.parquet")}
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(scratch))
+    assert path.getFileSystem(spark._jsc.hadoopConfiguration()).cancelDeleteOnExit(path)
 
 
 def test_a_cluster_must_name_a_shared_folder():
