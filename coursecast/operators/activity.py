@@ -31,13 +31,17 @@ SKETCH_PRECISION = 13
 
 def footprints(log: DataFrame, *extra: Column) -> DataFrame:
     """Per learner: rows, distinct seconds and steps, and `aps`, the rows per active second."""
-    counts = log.groupBy(*learner_key(log)).agg(
+    # Two distinct counts in one aggregation would make Spark triple the rows.
+    key = learner_key(log)
+    seconds = log.groupBy(*key).agg(
         F.count("*").alias("num_actions"),
         F.count_distinct("timestamp").alias("num_timestamps"),
-        F.count_distinct("step_id").alias("num_steps"),
         *extra,
     )
-    return counts.withColumn("aps", F.col("num_actions") / F.col("num_timestamps"))
+    steps = log.groupBy(*key).agg(F.count_distinct("step_id").alias("num_steps"))
+    leading = [*key, "num_actions", "num_timestamps", "num_steps"]
+    aps = (F.col("num_actions") / F.col("num_timestamps")).alias("aps")
+    return seconds.join(steps, key).select(*leading, *seconds.drop(*leading).columns, aps)
 
 
 def approx_footprints(log: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursecast.functions.actions import flag, is_action, is_event
+from coursecast.functions.actions import flag, is_action, is_event, sums
 from coursecast.operators.logs import is_complete
 from coursecast.operators.tables import each_match, expand, small_table, with_every_key
+from coursecast.runtime import stash
 from coursecast.schema import (
     ACTIONS,
     EVENT,
@@ -70,10 +71,10 @@ def action_domain(raw: DataFrame) -> DataFrame:
     )
 
 
-def _presence(raw: DataFrame, entity: str, *extra: Column) -> DataFrame:
+def _presence(rows: DataFrame, entity: str, *extra: Column) -> DataFrame:
     """One row per user or step, with a flag named after each table that says if it is in there."""
     flags = [F.bool_or(_is_in(*table)).alias(table_name(*table)) for table in TABLES]
-    return raw.where(is_complete()).groupBy(F.col(entity).alias("entity_id")).agg(*flags, *extra)
+    return rows.groupBy(F.col(entity).alias("entity_id")).agg(*flags, *extra)
 
 
 def _per_table(presence: DataFrame, **conditions: Column) -> DataFrame:
@@ -93,26 +94,42 @@ def _per_table(presence: DataFrame, **conditions: Column) -> DataFrame:
     return members.groupBy(*TABLE_KEY).agg(*counts)
 
 
-def sanity_report(raw: DataFrame) -> DataFrame:
-    """One row per table: nulls, odd actions, time span, and how it relates to the other split."""
+def _pair_summaries(raw: DataFrame) -> DataFrame:
+    """All that the checks need, per table, user and step, from a single scan of the logs."""
     complete, expected = is_complete(), _is_expected()
-    seen = [flag(F.bool_or(complete & expected & is_action(action))) for action in ACTIONS]
-    rows = raw.groupBy(*TABLE_KEY).agg(
+    pairs = raw.groupBy(*TABLE_KEY, "user_id", "step_id").agg(
         F.count("*").alias("num_rows"),
         *[F.count_if(F.col(column).isNull()).alias(name) for name, column in NULL_COUNTS.items()],
         F.count_if(complete & ~expected).alias("unknown_action_rows"),
-        sum(seen).cast("long").alias("seen_actions"),
+        *[F.bool_or(complete & expected & is_action(action)).alias(action) for action in ACTIONS],
         F.min(F.when(complete, F.col("timestamp"))).alias("min_timestamp"),
         F.max(F.when(complete, F.col("timestamp"))).alias("max_timestamp"),
     )
+    return stash(pairs)
+
+
+def _with_complete_rows(pairs: DataFrame) -> DataFrame:
+    return pairs.where(F.isnotnull("min_timestamp"))
+
+
+def sanity_report(raw: DataFrame) -> DataFrame:
+    """One row per table: nulls, odd actions, time span, and how it relates to the other split."""
+    pairs = _pair_summaries(raw)
+    rows = pairs.groupBy(*TABLE_KEY).agg(
+        *sums(["num_rows", *NULL_COUNTS, "unknown_action_rows"]),
+        sum(flag(F.bool_or(action)) for action in ACTIONS).cast("long").alias("seen_actions"),
+        F.min("min_timestamp").alias("min_timestamp"),
+        F.max("max_timestamp").alias("max_timestamp"),
+    )
+    usable = _with_complete_rows(pairs)
     shared, everyone = F.col("in_counterpart"), F.lit(True)
     users = _per_table(
-        _presence(raw, "user_id"),
+        _presence(usable, "user_id"),
         num_users=everyone,
         shared_users=shared,
         users_without_events=~F.col("in_events"),
     )
-    steps = _per_table(_presence(raw, "step_id"), num_steps=everyone, unshared_steps=~shared)
+    steps = _per_table(_presence(usable, "step_id"), num_steps=everyone, unshared_steps=~shared)
 
     joined = rows.join(users, TABLE_KEY, "left").join(steps, TABLE_KEY, "left")
     counts = [name for name in joined.columns[len(TABLE_KEY) :] if not name.endswith("_timestamp")]
@@ -156,9 +173,10 @@ def split_mismatches(raw: DataFrame) -> DataFrame:
         "submission_step_only_score": score_submissions & ~train_submissions,
     }
     # A task that new learners open but never answer is just too late in the course for them.
-    attempted = F.bool_or(_is_in(SCORE, EVENT) & is_action("started_attempt")).alias("attempted")
-    users = each_match(_presence(raw, "user_id"), "finding", user_findings)
-    steps = each_match(_presence(raw, "step_id", attempted), "finding", step_findings)
+    attempted = F.bool_or(_is_in(SCORE, EVENT) & F.col("started_attempt")).alias("attempted")
+    usable = _with_complete_rows(_pair_summaries(raw))
+    users = each_match(_presence(usable, "user_id"), "finding", user_findings)
+    steps = each_match(_presence(usable, "step_id", attempted), "finding", step_findings)
     is_unanswered = F.col("finding") == "submission_step_only_train"
     attempted_in_score = F.when(is_unanswered, F.col("attempted")).alias("attempted_in_score")
     findings = users.unionByName(steps, allowMissingColumns=True)

@@ -84,24 +84,22 @@ def _long_timelines(hot_rows: DataFrame) -> DataFrame:
     )
 
 
-def earliest_row() -> Column:
-    """An aggregate: the first row as a struct. Ties take the smallest action, then step."""
-    return F.min(F.struct("timestamp", "action", "step_id"))
-
-
-def latest_row(among: Column | None = None) -> Column:
-    """An aggregate: the last row as a struct. Ties take the smallest action, then step."""
-    row = F.struct(F.bitwise_not("timestamp").alias("age"), "action", "step_id", "timestamp")
-    return F.min(row if among is None else F.when(among, row))
-
-
 def first_and_last_rows(log: DataFrame) -> DataFrame:
-    """Per learner: step, action and time of the first row, last row and last submission."""
-    key = learner_key(log)
-    ends = log.groupBy(*user_first_key(log)).agg(
-        earliest_row().alias("first"),
-        latest_row().alias("last"),
-        latest_row(is_submission()).alias("last_sub"),
+    """Per learner: step, action and time of the first row, last row and last submission.
+
+    Ties take the smallest action, then step. Picking a whole row needs a sort, so the log is first
+    reduced by hashing to the time span of each action on each step.
+    """
+    key, tie_breaks = learner_key(log), ["action", "step_id"]
+    spans = log.groupBy(*key, "source", *tie_breaks).agg(
+        F.min("timestamp").alias("since"), F.max("timestamp").alias("until")
+    )
+    earliest = F.struct(F.col("since").alias("timestamp"), *tie_breaks)
+    latest = F.struct(F.bitwise_not("until"), *tie_breaks, F.col("until").alias("timestamp"))
+    ends = spans.groupBy(*user_first_key(log)).agg(
+        F.min(earliest).alias("first"),
+        F.min(latest).alias("last"),
+        F.min(F.when(is_submission(), latest)).alias("last_sub"),
     )
     fields = [
         F.col(end)[field].alias(f"{end}_{field}")
