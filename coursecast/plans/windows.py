@@ -12,9 +12,12 @@ from coursecast.operators import leakage, logs, periods
 from coursecast.operators.tables import expand, with_every_key
 from coursecast.operators.windows import with_elapsed, within_span
 from coursecast.plans.course import Course
+from coursecast.runtime import side_by_side
 from coursecast.schema import LOG_COLUMNS, SPLIT, SPLITS, TRAIN
 from coursecast.settings import DEFAULTS, Settings
-from coursecast.sources.logs import read_log, write_logs
+from coursecast.sources.files import write_report
+from coursecast.sources.folders import output_folder
+from coursecast.sources.logs import read_log, read_logs, write_logs
 
 logger = logging.getLogger(__name__)
 
@@ -31,16 +34,23 @@ def shared_window_cut(
 ) -> DataFrame:
     """Cut all four logs to each learner's window, which starts at their first action of any kind.
 
-    With `output_dir`, also writes the four cut logs in their input layout.
+    Writes the four cut logs in their input layout, and `users_without_events`: the learners whose
+    events all lie beyond their window.
     """
-    course = Course.both_splits(spark, data_dir, settings)
+    folder = output_folder(spark, output_dir, "shared_window_cut")
+    course = Course.both_splits(spark, data_dir, settings).for_many_passes()
     first_event_delay = F.col("first_event") - F.col("min_timestamp")
-    eventless = course.starts.table.where(first_event_delay > settings.window_days * DAY).count()
-    if eventless:
-        logger.warning("%d learners lose all events; user_coverage_check names them", eventless)
-    if output_dir:
-        write_logs(course.for_many_passes().window, output_dir)
-    return course.window.select(SPLIT, "source", *LOG_COLUMNS)
+    eventless = course.starts.table.where(first_event_delay > settings.window_days * DAY).select(
+        SPLIT, "user_id", "min_timestamp", "first_event"
+    )
+    lost, _ = side_by_side(
+        spark,
+        lambda: write_report(eventless, f"{folder}/users_without_events").count(),
+        lambda: write_logs(course.window, folder),
+    )
+    if lost:
+        logger.warning("%d learners lose all events; see %s/users_without_events", lost, folder)
+    return read_logs(spark, folder).select(SPLIT, "source", *LOG_COLUMNS)
 
 
 def offset_window_cut(

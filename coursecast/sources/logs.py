@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from coursecast.operators.logs import is_complete, separate_logs, stack_logs, unify_logs
 from coursecast.operators.tables import stack_tables
+from coursecast.runtime import concurrently
 from coursecast.schema import (
     EVENT,
     EVENT_SCHEMA,
@@ -101,9 +102,13 @@ def _both_tables(
 
 def write_logs(log: DataFrame, data_dir: str) -> None:
     """Store a log with splits as the four tables of an input folder."""
+    tables = {}
     for split in SPLITS:
-        tables = separate_logs(log.where(F.col(SPLIT) == split))
-        for source, table in zip((EVENT, SUBMISSION), tables, strict=True):
-            path = table_path(data_dir, table_name(split, source))
-            with publishing(log.sparkSession, path) as staging:
-                table.write.parquet(staging)
+        events, submissions = separate_logs(log.where(F.col(SPLIT) == split))
+        tables |= {table_name(split, EVENT): events, table_name(split, SUBMISSION): submissions}
+
+    def write(name: str) -> None:
+        with publishing(log.sparkSession, table_path(data_dir, name)) as staging:
+            tables[name].write.parquet(staging)
+
+    concurrently(log.sparkSession, write, tables)
