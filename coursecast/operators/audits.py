@@ -18,6 +18,7 @@ from coursecast.schema import ACTIONS, learner_key, split_key
 
 ONCE_ONLY_ACTIONS = ("discovered", "passed")
 NON_PROBLEM_ACTIONS = ("discovered", "viewed", "passed")
+RESULT_ACTIONS = ("correct", "wrong", "passed")
 
 
 def user_step_counts(log: DataFrame, steps: Lookup) -> DataFrame:
@@ -27,6 +28,34 @@ def user_step_counts(log: DataFrame, steps: Lookup) -> DataFrame:
     return steps.attach(counts).select(*key, "is_problem", *ACTIONS)
 
 
+def premature_results(log: DataFrame, steps: Lookup) -> DataFrame:
+    """Per learner and task, the answers and passes that are logged before any attempt was started.
+
+    Rows of the same second are in order. Only the few pairs whose first result comes too early are
+    joined back to the log to be counted.
+    """
+    key, timestamp = [*learner_key(log), "step_id"], F.col("timestamp")
+    is_result = is_action(*RESULT_ACTIONS)
+
+    def is_early(moment: Column) -> Column:
+        return F.coalesce(moment < F.col("first_attempt"), F.lit(True))
+
+    firsts = (
+        log.where(is_action("started_attempt", *RESULT_ACTIONS))
+        .groupBy(*key)
+        .agg(
+            F.min(F.when(~is_result, timestamp)).alias("first_attempt"),
+            F.min(F.when(is_result, timestamp)).alias("first_result"),
+            F.count_if(is_result).alias("results"),
+        )
+        .where((F.col("results") > 0) & is_early(F.col("first_result")))
+    )
+    suspects = Lookup(steps.attach(firsts).where("is_problem"), key, load="results")
+    counts = [F.count_if(is_action(action)).alias(f"early_{action}") for action in RESULT_ACTIONS]
+    early = suspects.attach(log.where(is_result)).where(is_early(timestamp))
+    return early.groupBy(*key, "first_attempt", "first_result").agg(*counts)
+
+
 def _has(action: str) -> Column:
     return F.col(action) > 0
 

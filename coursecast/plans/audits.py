@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursecast.functions.actions import is_submission
+from coursecast.functions.clock import DAY
 from coursecast.operators import audits
 from coursecast.operators.joins import exclude_users
 from coursecast.operators.steps import classify_steps
@@ -42,6 +43,19 @@ def log_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     return audit_views(Course.both_splits(spark, data_dir, settings))
 
 
+def event_order_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find answers and passes that are logged before the learner started the task.
+
+    `in_window` says whether the first of them lies in the learner's observation window.
+    """
+    course = Course.both_splits(spark, data_dir, settings)
+    findings = audits.premature_results(course.log, course.step_classes)
+    in_window = F.col("first_result") - F.col("min_timestamp") <= settings.window_days * DAY
+    return course.starts.attach(findings).select(*findings.columns, in_window.alias("in_window"))
+
+
 def audit_once_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that `discovered` and `passed` are logged once per learner and step."""
     return audits.times_logged(read_logs(spark, data_dir))
