@@ -9,8 +9,7 @@ from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 
-from coursecast.models.training import Recipe, TrainingSet, with_vector
-from coursecast.runtime import concurrently
+from coursecast.models.training import Fitter, Recipe, TrainingSet, with_vector
 from coursecast.schema import LABEL, PROBABILITY
 
 
@@ -20,13 +19,14 @@ class Classifier(Recipe):
 
     estimator: Estimator
 
-    def fit_each(self, data: TrainingSet, subsets: Sequence[Column]) -> list[FittedClassifier]:
+    def fitter(self, data: TrainingSet, subsets: Sequence[Column]) -> Fitter:
         rows = with_vector(data.rows, data.features).withColumnRenamed(LABEL, "label")
 
-        def fit(subset: Column) -> FittedClassifier:
-            return FittedClassifier(self.estimator.copy().fit(rows.where(subset)), data.features)
+        def fit(no: int) -> FittedClassifier:
+            model = self.estimator.copy().fit(rows.where(subsets[no]))
+            return FittedClassifier(model, data.features)
 
-        return concurrently(data.spark, fit, subsets)
+        return fit
 
     def with_setting(self, name: str, value: object) -> Classifier:
         return Classifier(self.estimator.copy({self.estimator.getParam(name): value}))

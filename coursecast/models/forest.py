@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursecast.functions.matrix import map_matrix
-from coursecast.models.training import VECTOR, Recipe, TrainingSet, with_vector
+from coursecast.models.training import VECTOR, Fitter, Recipe, TrainingSet, with_vector
 from coursecast.models.trees import Trees
-from coursecast.operators.tables import each_match, small_table
-from coursecast.runtime import concurrently
+from coursecast.operators.tables import small_table
 from coursecast.schema import LABEL, PROBABILITY
 from coursecast.settings import SEED
 from coursecast.sources.folders import publishing
@@ -23,6 +22,8 @@ from coursecast.sources.folders import publishing
 DEEPEST_MLLIB_TREE = 30
 # Sums of multiples of this are exact, so a fit does not depend on which task finishes first.
 WEIGHT_STEP = 2**-10
+# The share of distinct learners in a bootstrap sample.
+TREE_SAMPLE_SHARE = 1 - 1 / math.e
 FEATURE_LIST_SCHEMA = "features array<string>"
 
 
@@ -36,22 +37,18 @@ class _Regressor(RandomForestRegressor):
         return _Ensemble(java_model)
 
 
-def balanced_weights(rows: DataFrame, subsets: Sequence[Column]) -> list[Column]:
-    """For each subset of the rows, the row weight that gives both of its classes the same total."""
-    members = each_match(rows, "subset_no", dict(enumerate(subsets)))
-    sizes = {row[:2]: row[2] for row in members.groupBy("subset_no", LABEL).count().collect()}
-
-    def weight(no: int) -> Column:
-        classes = [sizes.get((no, label), 0) for label in (0, 1)]
-        steps = [round(sum(classes) / (2 * max(size, 1)) / WEIGHT_STEP) for size in classes]
-        return F.expr(f"if({LABEL} = 0, {steps[0]}, {steps[1]}) * {WEIGHT_STEP}D AS weight")
-
-    return [weight(no) for no in range(len(subsets))]
+def balanced_weight(class_sizes: tuple[int, int]) -> Column:
+    """The row `weight` that gives classes of these sizes the same total."""
+    steps = [round(sum(class_sizes) / (2 * max(size, 1)) / WEIGHT_STEP) for size in class_sizes]
+    return F.expr(f"if({LABEL} = 0, {steps[0]}, {steps[1]}) * {WEIGHT_STEP}D AS weight")
 
 
 @dataclass(frozen=True)
 class Forest(Recipe):
-    """A forest on bootstrap samples that tries the square root of the features at each split.
+    """A forest that tries the square root of the features at each split.
+
+    Each tree samples learners without replacement, as many as a bootstrap would hold. MLlib counts
+    a bootstrap's repeats towards the size of a leaf, which lets leaves fall below their minimum.
 
     It is grown as a regression on the 0/1 label, where variance picks the same splits as Gini
     impurity and a leaf's mean is its probability. MLlib's classifier would merge neighbouring
@@ -61,22 +58,26 @@ class Forest(Recipe):
         max_depth: None grows until the leaves are pure or too small to split.
         min_leaf: the fewest sampled learners in a leaf.
         min_split: the fewest in a node that is split; met by asking half of it of each child.
-        max_leaves: bounds the size of a tree, however many learners there are, by asking every leaf
-            for at least one part in this many of the weight.
+        max_users: the most labelled learners that a fit learns from. Beyond it they are a seeded,
+            stratified sample. This bounds the size of the model; everyone is still scored.
     """
 
     num_trees: int = 100
     max_depth: int | None = None
     min_leaf: int = 10
     min_split: int = 2
-    max_leaves: int = 4_096
+    max_users: int = 200_000
     seed: int = SEED
 
-    def fit_each(self, data: TrainingSet, subsets: Sequence[Column]) -> list[FittedForest]:
-        rows = with_vector(data.rows, data.features)
-        weights = balanced_weights(data.rows, subsets)
+    def fitter(self, data: TrainingSet, subsets: Sequence[Column]) -> Fitter:
+        class_sizes = data.class_sizes(subsets)
 
         def fit(no: int) -> FittedForest:
+            learners, sizes = data.where(subsets[no]), class_sizes[no]
+            if sum(sizes) > self.max_users:
+                positives = round(self.max_users * sizes[1] / sum(sizes))
+                sizes = self.max_users - positives, positives
+                learners = learners.sample(sizes, self.seed)
             estimator = _Regressor(
                 labelCol=LABEL,
                 weightCol="weight",
@@ -84,14 +85,15 @@ class Forest(Recipe):
                 numTrees=self.num_trees,
                 maxDepth=DEEPEST_MLLIB_TREE if self.max_depth is None else self.max_depth,
                 minInstancesPerNode=max(self.min_leaf, math.ceil(self.min_split / 2)),
-                minWeightFractionPerNode=1 / self.max_leaves,
+                bootstrap=False,
+                subsamplingRate=TREE_SAMPLE_SHARE,
                 featureSubsetStrategy=str(math.isqrt(len(data.features))),
                 seed=self.seed + no,
             )
-            weighted = rows.where(subsets[no]).select(LABEL, VECTOR, weights[no])
+            weighted = learners.vectors().select("*", balanced_weight(sizes))
             return FittedForest(estimator.fit(weighted), data.features)
 
-        return concurrently(data.spark, fit, range(len(subsets)))
+        return fit
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """Metrics brought back from Spark: one number per fit, fold or round."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from statistics import fmean, pstdev
 from typing import NamedTuple
 
@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame
 
 from coursecast.operators.metrics import METRICS
 
+# The name of one of `METRICS`, or a function like them: from a table with `score` and the label,
+# and grouping columns, to one row per group with the figure in its last column.
+Scorer = str | Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 class FoldScores(NamedTuple):
     """Mean and population deviation over the folds that have a score; None if no fold has."""
@@ -28,15 +32,16 @@ class FoldScores(NamedTuple):
 
 
 def collect_metric(
-    scored: DataFrame, by: Sequence[str], metric: str = "roc_auc"
+    scored: DataFrame, by: Sequence[str], metric: Scorer = "roc_auc"
 ) -> dict[tuple, float | None]:
-    """One of `METRICS` for each group of a table with `score` and the label."""
-    measured = METRICS[metric](scored, by).select(*by, metric)
+    """The metric for each group of a table with `score` and the label."""
+    measured = (METRICS[metric] if isinstance(metric, str) else metric)(scored, by)
+    measured = measured.select(*by, measured[-1])
     return {row[:-1]: row[-1] for row in measured.collect()}
 
 
 def fold_scores(
-    scored: DataFrame, by: Sequence[str], metric: str = "roc_auc"
+    scored: DataFrame, by: Sequence[str], metric: Scorer = "roc_auc"
 ) -> dict[tuple, FoldScores]:
     """The metric of each `fold_no`, summarised for each group. Unknown groups have no scores."""
     folds = defaultdict(list)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from typing import Protocol
@@ -16,16 +17,16 @@ from pyspark.sql import functions as F
 from coursecast.functions.matrix import as_doubles
 from coursecast.functions.probability import random_order
 from coursecast.operators.features import feature_names
-from coursecast.operators.ranking import running_total
-from coursecast.runtime import checkpoint
+from coursecast.operators.ranking import number_rows, running_total
+from coursecast.operators.tables import each_match
+from coursecast.runtime import checkpoint, concurrently
 from coursecast.schema import LABEL
-from coursecast.settings import SEED
+from coursecast.settings import PARTITION_USERS, SEED
 
 NUM_FOLDS = 10
 HOLDOUT_SHARE = 0.1
 ASSIGNMENT = ("is_holdout", "fold_no", "draw")
 # Partitions are short until there are enough to keep a small cluster busy, and long from there on.
-SHORT_PARTITION_ROWS = 16_000
 LONG_PARTITION_ROWS = 200_000
 ENOUGH_PARTITIONS = 64
 # The name under which MLlib finds its input vector.
@@ -67,7 +68,8 @@ class TrainingSet:
 
     rows: DataFrame
     features: tuple[str, ...]
-    num_folds: int
+    num_folds: int = 0
+    partition_users: int = PARTITION_USERS
 
     @classmethod
     def prepare(
@@ -76,14 +78,20 @@ class TrainingSet:
         seed: int = SEED,
         num_folds: int = NUM_FOLDS,
         holdout_share: float = HOLDOUT_SHARE,
+        partition_users: int = PARTITION_USERS,
     ) -> TrainingSet:
         """Draw the holdout and the folds. Every column but the user and the label is a feature."""
         assigned = assign_splits(labelled, seed, num_folds, holdout_share)
-        if not (size := assigned.count()):
+        whole = cls.undivided(assigned, partition_users)
+        return replace(whole, features=feature_names(labelled), num_folds=num_folds)
+
+    @classmethod
+    def undivided(cls, labelled: DataFrame, partition_users: int = PARTITION_USERS) -> TrainingSet:
+        """A training set without a holdout or folds, for a plain fit."""
+        if not (size := labelled.count()):
             raise ValueError("there are no learners to train on")
-        short = min(math.ceil(size / SHORT_PARTITION_ROWS), ENOUGH_PARTITIONS)
-        rows = _in_fixed_layout(assigned, max(short, math.ceil(size / LONG_PARTITION_ROWS)))
-        return cls(rows, feature_names(labelled), num_folds)
+        rows = _in_fixed_layout(labelled, _num_partitions(size, partition_users))
+        return cls(rows, feature_names(labelled), partition_users=partition_users)
 
     def with_table(self, table: DataFrame) -> TrainingSet:
         """Other features for the same learners, who keep their labels, holdout and folds."""
@@ -92,6 +100,25 @@ class TrainingSet:
         rows = _in_fixed_layout(joined, self.rows.rdd.getNumPartitions())
         return replace(self, rows=rows, features=feature_names(table))
 
+    def class_sizes(self, subsets: Sequence[Column]) -> list[tuple[int, int]]:
+        """For each condition, how many learners with label 0 and with label 1 meet it."""
+        members = each_match(self.rows, "subset_no", dict(enumerate(subsets)))
+        sizes = {row[:2]: row[2] for row in members.groupBy("subset_no", LABEL).count().collect()}
+        return [(sizes.get((no, 0), 0), sizes.get((no, 1), 0)) for no in range(len(subsets))]
+
+    def sample(self, quotas: tuple[int, int], seed: int) -> TrainingSet:
+        """A seeded random choice of so many learners with label 0 and with label 1."""
+        # Hashing twice keeps the choice apart from the folds, which follow the first hash.
+        order = [F.xxhash64(random_order(seed, "user_id")), "user_id"]
+        numbered = number_rows(self.rows, [LABEL], order, "_place")
+        chosen = numbered.where(F.col("_place") <= F.lit(list(quotas))[F.col(LABEL)]).drop("_place")
+        partitions = _num_partitions(sum(quotas), self.partition_users)
+        return replace(self, rows=_in_fixed_layout(chosen, partitions))
+
+    def vectors(self) -> DataFrame:
+        """The label and the feature vector, as MLlib reads them."""
+        return with_vector(self.rows, self.features).select(LABEL, VECTOR)
+
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
@@ -114,6 +141,11 @@ class TrainingSet:
         return self.using([name for name in self.features if name not in features])
 
 
+def _num_partitions(size: int, partition_users: int) -> int:
+    short = min(math.ceil(size / partition_users), ENOUGH_PARTITIONS)
+    return max(short, math.ceil(size / max(LONG_PARTITION_ROWS, partition_users)))
+
+
 def _in_fixed_layout(rows: DataFrame, num_partitions: int) -> DataFrame:
     """Partition and order rows by user alone: MLlib seeds its samples by partition and position."""
     return checkpoint(rows.repartition(num_partitions, "user_id").sortWithinPartitions("user_id"))
@@ -136,17 +168,31 @@ class Model(Protocol):
         """Each feature's share of what the fit gained; empty if the model has no such measure."""
 
 
+Fitter = Callable[[int], Model]
+
+
 class Recipe(ABC):
     """The settings of a model, as a frozen dataclass."""
 
     # Whether a fit must be given the holdout, which it then sets aside by itself.
     needs_holdout = False
-    # Whether fits side by side share their passes, so that many take hardly longer than a few.
-    shares_passes = False
 
     @abstractmethod
+    def fitter(self, data: TrainingSet, subsets: Sequence[Column]) -> Fitter:
+        """A function from a condition's number to a model of the rows that meet it."""
+
+    def timed_fits(self, data: TrainingSet, subsets: Sequence[Column]) -> list[tuple[Model, float]]:
+        """One model per condition, fitted side by side, and the seconds that its own fit took."""
+        fit = self.fitter(data, subsets)
+
+        def timed(no: int) -> tuple[Model, float]:
+            started = time.perf_counter()
+            return fit(no), time.perf_counter() - started
+
+        return concurrently(data.spark, timed, range(len(subsets)))
+
     def fit_each(self, data: TrainingSet, subsets: Sequence[Column]) -> list[Model]:
-        """One model per condition, fitted side by side on the rows that meet it."""
+        return [model for model, _ in self.timed_fits(data, subsets)]
 
     def fit(self, data: TrainingSet) -> Model:
         return self.fit_each(data, [F.lit(True)])[0]

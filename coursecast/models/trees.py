@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursecast.models.boosters import UNSPLIT, TreeBooster, node_sums
-from coursecast.runtime import fresh_folder
+from coursecast.runtime import scratch_folder
 
 NODE_SCHEMA = (
     "tree int, node int, feature int, threshold double, left int, right int, "
@@ -21,18 +21,22 @@ NODE_SCHEMA = (
 SAVED_ENSEMBLE_SCHEMA = """
     treeID int,
     nodeData struct<
-        id: int, prediction: double, impurityStats: array<double>, leftChild: int, rightChild: int,
+        id: int, prediction: double, impurityStats: array<double>, gain: double,
+        leftChild: int, rightChild: int,
         split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>
     >
 """
+# A split or a leaf in MLlib's description of an ensemble, which lists nodes depth first.
+_DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 @dataclass(frozen=True)
 class Trees:
-    """One entry per node, tree after tree. The size depends on the model's settings alone.
+    """One entry per node, tree after tree. The model's settings bound the size.
 
     A row goes `left` if its `feature` is at most `threshold`. A leaf is its own child. `weight` is
-    the training weight that reached a node.
+    the training weight that reached a node, and `gain` the drop in impurity at its split; both
+    are 0 where they are not known.
     """
 
     tree: np.ndarray
@@ -42,6 +46,7 @@ class Trees:
     right: np.ndarray
     value: np.ndarray
     weight: np.ndarray
+    gain: np.ndarray
 
     @classmethod
     def from_nodes(cls, nodes: DataFrame) -> Trees:
@@ -54,12 +59,13 @@ class Trees:
         for side in ("left", "right"):
             columns[side] = np.where(is_leaf, position, root + columns[side])
         columns["feature"] = np.where(is_leaf, 0, columns["feature"])
+        columns["gain"] = np.where(is_leaf, 0.0, columns.get("gain", 0.0))
         return cls(**columns)
 
     @classmethod
     def from_mllib(cls, spark: SparkSession, ensemble: MLWritable) -> Trees:
         """From an ensemble of regression trees, by way of its saved form."""
-        path = fresh_folder(spark, "ensemble")
+        path = scratch_folder(spark, "ensemble")
         ensemble.write().session(spark).save(path)
         saved = spark.read.schema(SAVED_ENSEMBLE_SCHEMA).parquet(f"{path}/data")
         sources = {
@@ -71,24 +77,27 @@ class Trees:
             "right": "nodeData.rightChild",
             "value": "nodeData.prediction",
             "weight": "nodeData.impurityStats[0]",
+            "gain": "nodeData.gain",
         }
         return cls.from_nodes(saved.select([F.expr(s).alias(name) for name, s in sources.items()]))
 
     @classmethod
-    def from_booster(cls, booster: TreeBooster, edges: np.ndarray, heaps: np.ndarray) -> Trees:
-        """From a tree booster's bin edges and rounds, without the nodes that only pass rows on."""
-        weight, is_split = node_sums(heaps)[1], heaps["cut"] != UNSPLIT
-        node = np.arange(heaps.shape[1])
-        first_leaf = len(node) // 2
-        kept = is_split | (node == first_leaf) | ((node > first_leaf) & (weight > 0))
-        position = kept.cumsum().reshape(kept.shape) - 1
-        left, right = position.copy(), position.copy()
-        for inner in reversed(range(first_leaf)):
-            left[:, inner], right[:, inner] = position[:, 2 * inner + 1], position[:, 2 * inner + 2]
-            position[:, inner] = np.where(is_split[:, inner], position[:, inner], left[:, inner])
-        threshold = edges[heaps["feature"], np.where(is_split, heaps["cut"], 0)]
-        columns = heaps["feature"], threshold, left, right, booster.values(heaps), weight
-        return cls(np.nonzero(kept)[0], *[column[kept] for column in columns])
+    def from_description(cls, description: str) -> Trees:
+        """Splits and leaf values from an ensemble's `toDebugString`, which takes no Spark job."""
+        nodes, right, unfinished, tree = [], [], [], 0
+        for no, (feature, threshold, value) in enumerate(_DESCRIBED_NODE.findall(description)):
+            right.append(no)
+            if feature:
+                nodes.append((tree, int(feature), float(threshold), no + 1, 0.0))
+                unfinished.append(no)
+                continue
+            nodes.append((tree, 0, 0.0, no, float(value)))
+            if unfinished:
+                right[unfinished.pop()] = no + 1
+            else:
+                tree += 1
+        *splits, values = map(np.array, zip(*nodes, strict=True))
+        return cls(*splits, np.array(right), values, np.zeros(len(nodes)), np.zeros(len(nodes)))
 
     @property
     def roots(self) -> np.ndarray:
@@ -98,6 +107,9 @@ class Trees:
     def is_leaf(self) -> np.ndarray:
         return self.left == self.right
 
+    def first(self, num_trees: int) -> Trees:
+        return Trees(*[column[self.tree < num_trees] for column in astuple(self)])
+
     def with_values(self, value: np.ndarray) -> Trees:
         return replace(self, value=value)
 

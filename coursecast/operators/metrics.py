@@ -67,5 +67,10 @@ def accuracy(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return scored.groupBy(*by).agg(F.avg(is_right.cast("int")).alias("accuracy"))
 
 
+def brier(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group: the mean squared difference between the score and the label. Lower is better."""
+    return scored.groupBy(*by).agg(F.avg((F.col("score") - F.col(LABEL)) ** 2).alias("brier"))
+
+
 # Each metric by the name of the column that it returns.
 METRICS = {"roc_auc": roc_auc, "approx_auc": approx_roc_auc, "accuracy": accuracy}

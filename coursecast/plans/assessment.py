@@ -1,22 +1,22 @@
 """Jobs that measure how good the models are, and what would make them better."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from coursecast.models import evaluation, stopping, tuning
-from coursecast.models.isolation import INLIER
+from coursecast.models import evaluation, tuning
+from coursecast.models.scores import Scorer
 from coursecast.models.training import NUM_FOLDS, Recipe, TrainingSet, assign_splits
 from coursecast.models.tuning import Budget
 from coursecast.operators import features
 from coursecast.operators.distributions import box_stats
 from coursecast.operators.joins import exclude_users
-from coursecast.operators.tables import small_table
+from coursecast.operators.metrics import brier
+from coursecast.operators.tables import small_table, stack_tables
 from coursecast.plans import recipes
 from coursecast.plans.course import Course
 from coursecast.plans.explanation import select_for_forest
-from coursecast.plans.outliers import fit_isolation_forest
+from coursecast.plans.outliers import without_isolation_outliers
 from coursecast.plans.recipes import REDUNDANT_FEATURES, seeded
 from coursecast.runtime import checkpoint, concurrently
 from coursecast.schema import BASE_FEATURES
@@ -56,11 +56,9 @@ def assess_full_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Assess the regularised forest on the full leakage-safe matrix."""
-    course = Course.training(spark, data_dir, settings).for_many_passes()
-    data = recipes.training_set(course, course.for_models(course.matrix()))
+    data = recipes.full_training_set(Course.training(spark, data_dir, settings))
     folder = output_folder(spark, output_dir, "assess_full_forest")
-    forest = seeded(recipes.FULL_FOREST, settings)
-    return save_assessment(forest, data.dropping(*REDUNDANT_FEATURES), folder)
+    return save_assessment(seeded(recipes.FULL_FOREST, settings), data, folder)
 
 
 def assess_selected_forest(
@@ -89,9 +87,8 @@ def cross_validate_base_forest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give every training learner an out-of-fold probability from the forest on five features."""
-    data = recipes.base_training_set(Course.training(spark, data_dir, settings))
-    forest = seeded(recipes.BASE_FOREST, settings)
-    return evaluation.out_of_fold_scores(forest, data.dropping(*REDUNDANT_FEATURES))
+    data = recipes.five_feature_training_set(Course.training(spark, data_dir, settings))
+    return evaluation.out_of_fold_scores(seeded(recipes.BASE_FOREST, settings), data)
 
 
 def cv_feature_importance(
@@ -114,16 +111,53 @@ def learning_curve(
     spark: SparkSession,
     data_dir: str,
     recipe: Recipe | None = None,
+    table: str | DataFrame = "base",
     percents: Sequence[int] = range(10, 101, 10),
     num_folds: int = 5,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Show how a model, by default the baseline forest, fares as it gets more training data."""
-    data = recipes.base_training_set(Course.training(spark, data_dir, settings), num_folds)
+    """Show how a model, by default the baseline forest, fares as it gets more training data.
+
+    `table` is base, five_features, full, per_source, boosting, or any per-learner DataFrame.
+    """
+    data = recipes.chosen_training_set(Course.training(spark, data_dir, settings), table, num_folds)
     recipe = recipe or seeded(recipes.BASELINE_FOREST, settings)
     return evaluation.learning_curve(recipe, data, percents)
 
 
+def compare_learning_curves(
+    spark: SparkSession,
+    data_dir: str,
+    models: Mapping[str, tuple[Recipe, str | DataFrame]] | None = None,
+    scorers: Mapping[str, Scorer] | None = None,
+    percents: Sequence[int] = range(10, 101, 10),
+    num_folds: int = 5,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Show whether several models still overfit, each judged by several scorers.
+
+    `models` names pairs of a recipe and a feature table as in `learning_curve`. By default they are
+    the five-feature forest and the forest on features selected once beforehand, and the scorers
+    are ROC-AUC and the Brier score.
+    """
+    course = Course.training(spark, data_dir, settings)
+    if models:
+        cases = {
+            name: (recipe, recipes.chosen_training_set(course, table, num_folds))
+            for name, (recipe, table) in models.items()
+        }
+    else:
+        selected = select_for_forest(recipes.per_source_training_set(course, num_folds), settings)
+        five = recipes.five_feature_training_set(course, num_folds)
+        cases = {
+            "five_features": (seeded(recipes.BASE_FOREST, settings), five),
+            "selected": (seeded(recipes.FULL_FOREST, settings), selected),
+        }
+    scorers = scorers or {"roc_auc": "roc_auc", "brier": brier}
+    curves = {name: evaluation.learning_curves(*cases[name], percents, scorers) for name in cases}
+    return stack_tables("model_name", curves)
+
+
 def boosted_learning_curve(
     spark: SparkSession,
     data_dir: str,
@@ -132,8 +166,7 @@ def boosted_learning_curve(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Show how much the boosted forecast overfits, and whether more learners would help it."""
-    course = Course.training(spark, data_dir, settings)
-    data = recipes.without_hard_steps(recipes.per_source_training_set(course, num_folds), course)
+    data = recipes.boosting_training_set(Course.training(spark, data_dir, settings), num_folds)
     return evaluation.learning_curve(seeded(recipes.BOOSTED_TREES, settings), data, percents)
 
 
@@ -141,13 +174,14 @@ def validation_curve(
     spark: SparkSession,
     data_dir: str,
     recipe: Recipe | None = None,
+    table: str | DataFrame = "base",
     parameter: str = "max_depth",
     values: Sequence = range(1, 11),
     num_folds: int = NUM_FOLDS,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Show how a model, by default the baseline forest, fares as one of its parameters changes."""
-    data = recipes.base_training_set(Course.training(spark, data_dir, settings), num_folds)
+    data = recipes.chosen_training_set(Course.training(spark, data_dir, settings), table, num_folds)
     recipe = recipe or seeded(recipes.BASELINE_FOREST, settings)
     return evaluation.validation_curve(recipe, data, parameter, values)
 
@@ -161,12 +195,11 @@ def compare_variants(
     base = recipes.base_training_set(course)
     table = base.rows.select("user_id", *BASE_FEATURES)
     repaired = checkpoint(course.repaired_features)
-    judged = fit_isolation_forest(table, settings).score(table)
 
     small_tables = {
-        "no_early_users": exclude_users(table, course.starts.table.where(course.in_opening_cohort)),
+        "no_early_users": exclude_users(table, course.opening_cohort),
         "no_listed_outliers": exclude_users(table, listed),
-        "no_isolation_outliers": judged.where(F.col("verdict") == INLIER).select(table.columns),
+        "no_isolation_outliers": without_isolation_outliers(table, settings),
         "repaired": repaired,
         "per_source": features.base_features(course.per_source_window),
     }
@@ -192,8 +225,7 @@ def boosting_early_stopping(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Follow boosting round by round until the holdout's ROC-AUC stops improving."""
-    course = Course.training(spark, data_dir, settings)
-    data = recipes.without_hard_steps(recipes.per_source_training_set(course), course)
+    data = recipes.boosting_training_set(Course.training(spark, data_dir, settings))
     return seeded(recipes.BOOSTED_TREES, settings).history(data)
 
 
@@ -202,8 +234,7 @@ def boosting_cv_curve(
 ) -> DataFrame:
     """Cross-validate boosting round by round, and mark the highest mean minus deviation."""
     data = recipes.per_source_training_set(Course.training(spark, data_dir, settings))
-    booster, max_rounds = recipes.BOOSTED_TREES.booster, recipes.BOOSTED_TREES.max_rounds
-    (run,) = stopping.cross_validate_rounds([booster], data, max_rounds, seed=settings.seed)
+    (run,) = seeded(recipes.CROSS_VALIDATED_TREES, settings).cross_validate([data])
     curve = run.curve_to_best
     best = max(curve, key=lambda round_no: curve[round_no].objective or 0.0)
     return small_table(

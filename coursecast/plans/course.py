@@ -28,6 +28,7 @@ class Course:
     def __init__(self, log: DataFrame, settings: Settings = DEFAULTS) -> None:
         self.log = log
         self.settings = settings
+        self._has_stored_windows = False
 
     @classmethod
     def training(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Course:
@@ -45,7 +46,8 @@ class Course:
         If cutting needs a shuffle, the cut rows are stored so that it happens once. If it is only
         a broadcast join, repeating it is cheaper than storing its result.
         """
-        if not self.starts.is_small:
+        if not self.starts.is_small and not self._has_stored_windows:
+            self._has_stored_windows = True
             self.per_source_window = stash(self.per_source_window)
             self.window = windows.shared_window(self.per_source_window, self.settings.window_days)
         return self
@@ -102,6 +104,10 @@ class Course:
         """Whether a row's `min_timestamp` lies before the cohort cut-off."""
         return F.col("min_timestamp") < midnight(self.settings.cohort_cutoff)
 
+    @property
+    def opening_cohort(self) -> DataFrame:
+        return self.starts.table.where(self.in_opening_cohort)
+
     def labelled(self, table: DataFrame) -> DataFrame:
         """A per-learner table with `passed_course` as its last column."""
         return labels.with_label(table, self.finishers)

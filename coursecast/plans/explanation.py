@@ -6,8 +6,10 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursecast.models import attribution, selection
+from coursecast.models import attribution, permutation, selection, stepwise
+from coursecast.models.stopping import EarlyStopping
 from coursecast.models.training import Recipe, TrainingSet
+from coursecast.operators import correlation
 from coursecast.operators.tables import small_table
 from coursecast.plans import recipes
 from coursecast.plans.course import Course
@@ -36,15 +38,71 @@ def select_for_boosting(data: TrainingSet, settings: Settings) -> TrainingSet:
     return data.using(_confirmed(recipes.SELECTION_BOOSTER, data.without_holdout(), settings))
 
 
+def _verdicts(recipe: Recipe, data: TrainingSet, settings: Settings) -> DataFrame:
+    verdicts = selection.shadow_selection(seeded(recipe, settings), data, settings.selection_rounds)
+    logger.info("kept features: %s", selection.kept_features(verdicts))
+    schema = "feature string, num_rounds int, hits int, decision string"
+    return small_table(data.spark, map(astuple, verdicts), schema)
+
+
 def shadow_feature_selection(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Confirm or reject each feature by how often forests prefer it to every shuffled copy."""
     data = recipes.per_source_training_set(Course.training(spark, data_dir, settings))
-    forest = seeded(recipes.SELECTION_FOREST, settings)
-    verdicts = selection.shadow_selection(forest, data, settings.selection_rounds)
-    schema = "feature string, num_rounds int, hits int, decision string"
-    return small_table(spark, map(astuple, verdicts), schema)
+    return _verdicts(recipes.SELECTION_FOREST, data, settings)
+
+
+def boosted_feature_selection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Confirm or reject each feature by how often boosting prefers it to every shuffled copy.
+
+    The holdout takes no part. Writes `kept_features`, which the selected boosted models use: the
+    confirmed ones, or all if none is.
+    """
+    data = recipes.boosting_training_set(Course.training(spark, data_dir, settings))
+    verdicts = _verdicts(recipes.SELECTION_BOOSTER, data.without_holdout(), settings)
+    confirmed = verdicts.where(F.col("decision") == selection.CONFIRMED)
+    kept = (verdicts if confirmed.isEmpty() else confirmed).select("feature")
+    folder = output_folder(spark, output_dir, "boosted_feature_selection")
+    write_report(kept, f"{folder}/kept_features")
+    return verdicts
+
+
+def sequential_feature_selection(
+    spark: SparkSession,
+    data_dir: str,
+    model: EarlyStopping | None = None,
+    table: str | DataFrame = "boosting",
+    num_folds: int = 5,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Add features one at a time for as long as one raises cross-validated boosting's ROC-AUC.
+
+    Returns every attempt; `is_added` marks the features kept, and `stage_no` gives their order.
+    """
+    data = recipes.chosen_training_set(Course.training(spark, data_dir, settings), table, num_folds)
+    model = model or seeded(recipes.CROSS_VALIDATED_TREES, settings)
+    attempts = stepwise.forward_selection(model, data)
+    logger.info("kept features, as added: %s", [one.feature for one in attempts if one.is_added])
+    schema = "stage_no int, feature string, cv_mean double, cv_std double, is_added boolean"
+    return small_table(spark, attempts, schema)
+
+
+def grouped_permutation_importance(
+    spark: SparkSession, data_dir: str, max_distance: float = 1.0, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Measure what the forest loses when a whole group of correlated features is shuffled.
+
+    Groups are those of `correlated_feature_groups` after its merges up to `max_distance`.
+    """
+    data = recipes.per_source_training_set(Course.training(spark, data_dir, settings))
+    merges = correlation.ward_merges(correlation.spearman_matrix(data.rows, data.features))
+    groups = correlation.flat_groups(merges, max_distance)
+    varying = [name for name in data.features if any(name in group for group in groups)]
+    forest, data = seeded(recipes.FULL_FOREST, settings), data.using(varying or data.features)
+    return permutation.group_importances(forest, data, groups, settings.seed)
 
 
 def forest_attributions(
@@ -73,13 +131,12 @@ def boosted_attribution_ranking(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rank features by their contributions to the selected boosted model's log odds."""
-    course = Course.training(spark, data_dir, settings)
-    candidates = recipes.without_hard_steps(recipes.per_source_training_set(course), course)
+    candidates = recipes.boosting_training_set(Course.training(spark, data_dir, settings))
     data = select_for_boosting(candidates, settings)
     model = seeded(recipes.BOOSTED_TREES, settings).fit(data)
     explained = attribution.explain(
         data.without_holdout().rows,
-        model.additive_trees(),
+        model.additive_trees,
         data.features,
         output=model.log_odds(),
         unused=candidates.dropping(*data.features).features,

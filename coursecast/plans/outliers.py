@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursecast.functions.actions import row_total
-from coursecast.models.isolation import OUTLIER, FittedIsolationForest, IsolationForest
+from coursecast.models.isolation import INLIER, OUTLIER, FittedIsolationForest, IsolationForest
 from coursecast.operators import outliers
 from coursecast.operators.tables import training_rows
 from coursecast.plans.audits import OUTLIER_IDS
@@ -47,6 +47,12 @@ def fit_isolation_forest(base_features: DataFrame, settings: Settings) -> Fitted
     return IsolationForest(seed=settings.seed).fit(training_rows(base_features), BASE_FEATURES)
 
 
+def without_isolation_outliers(base_features: DataFrame, settings: Settings) -> DataFrame:
+    """The training learners whom an isolation forest fitted on all of them finds ordinary."""
+    judged = fit_isolation_forest(base_features, settings).score(base_features)
+    return judged.where(F.col("verdict") == INLIER).select(base_features.columns)
+
+
 def _verdicts(forest: FittedIsolationForest, table: DataFrame) -> DataFrame:
     all_sum = row_total().alias("all_sum")
     return forest.score(table).select(*learner_key(table), all_sum, "anomaly_score", "verdict")

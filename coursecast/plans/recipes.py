@@ -5,14 +5,14 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-from coursecast.models.boosters import TreeBooster
-from coursecast.models.boosting import Boosted
+from coursecast.models.boosting import Boosted, TreeBooster
 from coursecast.models.forest import Forest
-from coursecast.models.stopping import EarlyStopping
+from coursecast.models.stopping import CROSS_VALIDATION_PATIENCE, EarlyStopping
 from coursecast.models.training import NUM_FOLDS, TrainingSet
 from coursecast.operators.steps import step_feature
 from coursecast.operators.tables import training_rows
 from coursecast.plans.course import Course
+from coursecast.schema import LABEL
 from coursecast.settings import Settings
 
 # The study's forests: a deep one as the baseline, and shallow ones that overfit less.
@@ -23,9 +23,10 @@ FINAL_BASE_FOREST = replace(BASE_FOREST, num_trees=300)
 FULL_FOREST = replace(BASE_FOREST, max_depth=6)
 SELECTION_FOREST = replace(FULL_FOREST, num_trees=100)
 
-# The study's boosted trees: stopped early for forecasts, and of fixed length for selection.
+# The study's boosted trees: stopped on the holdout, stopped on the folds, and of fixed length.
 TREE_BOOSTER = TreeBooster(max_depth=4, learning_rate=0.1, row_share=0.6)
 BOOSTED_TREES = EarlyStopping(TREE_BOOSTER, max_rounds=500, patience=20)
+CROSS_VALIDATED_TREES = replace(BOOSTED_TREES, patience=CROSS_VALIDATION_PATIENCE)
 SELECTION_BOOSTER = Boosted(TREE_BOOSTER, max_rounds=100)
 
 # The models that the command line offers to jobs that take a `recipe`.
@@ -47,7 +48,8 @@ def seeded(recipe: Seeded, settings: Settings) -> Seeded:
 
 
 def training_set(course: Course, labelled: DataFrame, num_folds: int = NUM_FOLDS) -> TrainingSet:
-    return TrainingSet.prepare(training_rows(labelled), course.settings.seed, num_folds)
+    seed, layout = course.settings.seed, course.settings.partition_users
+    return TrainingSet.prepare(training_rows(labelled), seed, num_folds, partition_users=layout)
 
 
 def base_training_set(course: Course, num_folds: int = NUM_FOLDS) -> TrainingSet:
@@ -55,6 +57,17 @@ def base_training_set(course: Course, num_folds: int = NUM_FOLDS) -> TrainingSet
     return training_set(course, course.labelled(course.base_features), num_folds)
 
 
+def five_feature_training_set(course: Course, num_folds: int = NUM_FOLDS) -> TrainingSet:
+    """The base features without the two that follow the others."""
+    return base_training_set(course, num_folds).dropping(*REDUNDANT_FEATURES)
+
+
+def full_training_set(course: Course, num_folds: int = NUM_FOLDS) -> TrainingSet:
+    """The full leakage-safe matrix without its redundant features."""
+    matrix = course.for_models(course.for_many_passes().matrix())
+    return training_set(course, matrix, num_folds).dropping(*REDUNDANT_FEATURES)
+
+
 def per_source_training_set(course: Course, num_folds: int = NUM_FOLDS) -> TrainingSet:
     """All features on the window that looks ahead."""
     matrix = course.for_models(course.for_many_passes().per_source_matrix())
@@ -64,3 +77,27 @@ def per_source_training_set(course: Course, num_folds: int = NUM_FOLDS) -> Train
 def without_hard_steps(data: TrainingSet, course: Course) -> TrainingSet:
     """The hard-step counts are so alike that their importances in boosting are erratic."""
     return data.dropping(*map(step_feature, course.step_lists.hard))
+
+
+def boosting_training_set(course: Course, num_folds: int = NUM_FOLDS) -> TrainingSet:
+    """The features that the boosted forecasts choose from."""
+    return without_hard_steps(per_source_training_set(course, num_folds), course)
+
+
+# The feature tables that jobs with a `table` parameter know by name.
+TABLES = {
+    "base": base_training_set,
+    "five_features": five_feature_training_set,
+    "full": full_training_set,
+    "per_source": per_source_training_set,
+    "boosting": boosting_training_set,
+}
+
+
+def chosen_training_set(course: Course, table: str | DataFrame, num_folds: int) -> TrainingSet:
+    """One of `TABLES`, or the caller's own per-learner features with the course's label."""
+    if isinstance(table, DataFrame):
+        return training_set(course, course.labelled(table.drop(LABEL)), num_folds)
+    if table not in TABLES:
+        raise ValueError(f"unknown feature table {table!r}; choose from {', '.join(TABLES)}")
+    return TABLES[table](course, num_folds)

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 WINDOW_DAYS = 2
 SELECTION_ROUNDS = 100
+PARTITION_USERS = 5_000
 SEED = 42
 
 
@@ -20,6 +21,8 @@ class Settings:
         label_threshold: on how many distinct steps it must occur.
         cohort_cutoff: learners first seen before this UTC date form the opening cohort.
         selection_rounds: after how many fits feature selection leaves a feature undecided.
+        partition_users: the learners in a partition of a training set, until it has enough
+            partitions for a cluster. MLlib draws its samples by partition.
         seed: seeds every random draw and every model.
     """
 
@@ -28,10 +31,11 @@ class Settings:
     label_threshold: int = 40
     cohort_cutoff: date = date(2015, 8, 1)
     selection_rounds: int = SELECTION_ROUNDS
+    partition_users: int = PARTITION_USERS
     seed: int = SEED
 
     def __post_init__(self) -> None:
-        for name in ("window_days", "label_threshold", "selection_rounds"):
+        for name in ("window_days", "label_threshold", "selection_rounds", "partition_users"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
 

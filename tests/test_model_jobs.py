@@ -2,18 +2,23 @@
 
 import logging
 from dataclasses import replace
+from functools import partial
 
 import pytest
 
-from coursecast.models.boosting import Boosted
+from coursecast.models.boosting import Boosted, TreeBooster
 from coursecast.models.forest import Forest
 from coursecast.models.stopping import EarlyStopping
 from coursecast.models.tuning import Budget
 from coursecast.plans import assessment, explanation, outliers, predictions, recipes, studies
+from coursecast.plans.course import Course
+from coursecast.runtime import concurrently
 from coursecast.settings import Settings
+from coursecast.sources.files import read_id_list
 from tests.support import pairwise_auc, query_frame, rows
 
-QUICK = Settings(selection_rounds=8)
+QUICK = Settings(selection_rounds=12)
+SHORT_SEARCH = Budget(max_trials=2, max_rounds=5)
 
 
 @pytest.fixture(autouse=True)
@@ -75,6 +80,59 @@ def test_curves_run_on_odd_logs_with_a_chosen_model(spark, odd_dir):
     assert by_depth.train_mean[0] < by_depth.train_mean[1]
 
 
+def test_a_curve_takes_the_callers_own_features(spark, medium_dir):
+    features = Course.training(spark, medium_dir).base_features
+    useless = features.selectExpr("user_id", "xxhash64(user_id) % 7 AS noise")
+    curve = assessment.learning_curve(spark, medium_dir, table=useless, percents=[100], num_folds=2)
+    assert curve.first().cv_mean < 0.6
+
+
+def test_compared_curves_judge_the_same_fits_with_both_scorers(spark, medium_dir, mark):
+    options = {"percents": [20, 100], "num_folds": 2, "settings": QUICK}
+    curves = assessment.compare_learning_curves(spark, medium_dir, **options).toPandas()
+    assert set(curves.groupby(["model_name", "train_percent"]).fit_seconds.nunique()) == {1}
+    whole = curves.query("train_percent == 100").set_index(["scorer", "model_name"])
+    assert sorted(whole.cv_mean["brier"].index) == ["five_features", "selected"]
+    assert (whole.train_users == whole.num_users / 2).all()
+    assert whole.cv_mean["brier"].max() < 0.22
+    assert whole.cv_mean["roc_auc"].min() > mark
+
+
+def test_cleaned_tables_are_assessed_from_the_saved_study(spark, medium_dir, tmp_path, learners):
+    report = studies.assess_cleaned_tables(spark, medium_dir, output_dir=str(tmp_path)).toPandas()
+    sizes = report.set_index(["subset", "variant_name"]).num_users
+    users = sizes["train"] + sizes["holdout"]
+    saved_ids = rows(read_id_list(spark, f"{tmp_path}/anomaly_study/outlier_ids"))
+    matrix = query_frame(medium_dir, "FROM matrices WHERE cut = 'window' AND split_name = 'train'")
+    assert len(report) == 48
+    assert (sizes["holdout"] == (users + 9) // 10).all()
+    assert users["repaired"] == len(learners.query("split_name == 'train'"))
+    assert users["full_cleaned"] == len(set(zip(matrix.user_id)) - set(saved_ids))
+    assert users.drop("repaired").max() < users["repaired"]
+    assert report.cv_mean.min() > 0.72
+    for name, num_features in report.groupby("variant_name").num_features.max().items():
+        importances = spark.read.parquet(f"{tmp_path}/{name}/fold_importances").toPandas()
+        assert len(importances) == 10 * num_features
+        assert "passed_course" not in set(importances.feature)
+
+
+def test_the_group_of_correct_answers_matters_most(spark, medium_dir):
+    report = explanation.grouped_permutation_importance(spark, medium_dir).toPandas()
+    (own,) = [row for row in report.itertuples() if "correct" in row.members.split(",")]
+    assert own.importance > 0.03 and own.place <= 2 and own.cv_mean > 0.75
+    assert report.importance.is_monotonic_decreasing
+    assert report.members.str.split(",").explode().is_unique
+
+
+def test_forward_selection_starts_with_correct_answers(spark, medium_dir, mark):
+    table = Course.training(spark, medium_dir).base_features.select("user_id", "correct", "wrong")
+    job = explanation.sequential_feature_selection
+    attempts = job(spark, medium_dir, table=table, num_folds=2).toPandas()
+    assert attempts.feature.tolist() == ["correct", "wrong", "wrong"]
+    assert attempts.is_added.tolist() == [True, False, attempts.cv_mean[2] > attempts.cv_mean[0]]
+    assert attempts.cv_mean[0] > mark
+
+
 def test_boosting_overfits_less_with_more_learners(spark, medium_dir, mark):
     curve = assessment.boosted_learning_curve(spark, medium_dir, [10, 100], num_folds=2).toPandas()
     gaps = curve.train_mean - curve.cv_mean
@@ -99,9 +157,20 @@ def test_boosting_curves_mark_one_best_round(spark, medium_dir, mark):
     assert curve.cv_mean.iloc[-1] > mark
 
 
+def test_boosting_really_stops_twenty_rounds_after_its_best(spark, medium_dir, monkeypatch):
+    hasty = EarlyStopping(TreeBooster(max_depth=2, learning_rate=0.9), max_rounds=500, patience=20)
+    monkeypatch.setattr(recipes, "BOOSTED_TREES", hasty)
+    history = assessment.boosting_early_stopping(spark, medium_dir).orderBy("round_no").toPandas()
+    (best,) = history.round_no[history.is_best]
+    assert best == history.holdout_auc.idxmax() + 1
+    assert history.round_no.tolist() == list(range(1, best + 21))
+    assert history.train_auc.iloc[-1] > history.train_auc[0]
+
+
 def test_selection_confirms_correct_answers(spark, medium_dir):
     verdicts = explanation.shadow_feature_selection(spark, medium_dir, QUICK)
     assert ("correct", 8, 8, "confirmed") in rows(verdicts)
+    assert max(rows(verdicts, "num_rounds")) == (QUICK.selection_rounds,)
 
 
 def test_forest_attributions_add_up_for_every_learner(spark, medium_dir, tmp_path):
@@ -135,7 +204,7 @@ def test_listed_users_get_the_same_verdicts_as_everyone(spark, odd_dir):
 
 def test_the_study_writes_five_sound_forecasts(spark, medium_dir, tmp_path, learners, caplog):
     caplog.set_level(logging.INFO, "coursecast")
-    forecasts = studies.completion_study_run(spark, medium_dir, str(tmp_path), Budget(2), QUICK)
+    forecasts = studies.completion_study_run(spark, medium_dir, str(tmp_path), SHORT_SEARCH, QUICK)
     everyone = learners.query("split_name == 'score'").set_index("user_id").correct
     with_events = query_frame(
         medium_dir, "FROM matrices WHERE cut = 'window' AND split_name = 'score'"
@@ -154,8 +223,21 @@ def test_the_study_writes_five_sound_forecasts(spark, medium_dir, tmp_path, lear
     assert spark.read.parquet(f"{tmp_path}/reports/pred_boost3/trials").count() == 2
     assert ("correct", True) in rows(spark.read.parquet(f"{tmp_path}/reports/pred_rf2/features"))
 
-    for name, job in [
-        ("pred_rf1", predictions.predict_base_forest),
-        ("pred_boost1", predictions.predict_boosted),
-    ]:
-        assert dict(rows(job(spark, medium_dir, str(tmp_path)))) == by_model[name].to_dict()
+    single_jobs = {
+        "pred_rf1": predictions.predict_base_forest,
+        "pred_rf2": predictions.predict_selected_forest,
+        "pred_boost1": predictions.predict_boosted,
+        "pred_boost2": predictions.predict_selected_boosted,
+        "pred_boost3": partial(predictions.predict_tuned_boosted, budget=SHORT_SEARCH),
+        "verdicts": explanation.boosted_feature_selection,
+    }
+
+    def rerun(name):
+        return name, rows(single_jobs[name](spark, medium_dir, str(tmp_path), settings=QUICK))
+
+    reruns = dict(concurrently(spark, rerun, single_jobs))
+    for name, chances in by_model.items():
+        assert dict(reruns[name]) == chances.to_dict()
+    used = spark.read.parquet(f"{tmp_path}/reports/pred_boost2/features").where("is_kept")
+    assert len(reruns["verdicts"]) == 18
+    assert rows(spark.read.parquet(f"{tmp_path}/kept_features")) == rows(used, "feature")

@@ -1,22 +1,26 @@
 """Models are judged on a made-up table with a planted signal."""
 
 import math
+import time
 from collections import Counter
+from dataclasses import dataclass, field
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
-from coursecast.models import attribution, evaluation, selection, tuning
-from coursecast.models.boosters import LinearBooster, TreeBooster
-from coursecast.models.boosting import Boosted
+from coursecast.models import attribution, evaluation, permutation, selection, tuning
+from coursecast.models.boosting import Boosted, LinearBooster, Sample, TreeBooster
 from coursecast.models.classifiers import Classifier
-from coursecast.models.forest import Forest, balanced_weights
+from coursecast.models.forest import Forest, balanced_weight
 from coursecast.models.isolation import IsolationForest
-from coursecast.models.stopping import EarlyStopping
+from coursecast.models.scores import FoldScores
+from coursecast.models.stopping import EarlyStopping, Run
 from coursecast.models.training import TrainingSet, assign_splits
+from coursecast.operators.metrics import brier
 from tests.support import pairwise_auc, probabilities, rows
 
 FOREST = Forest(num_trees=12, max_depth=4)
@@ -56,8 +60,9 @@ def test_nothing_can_be_fitted_without_learners(data):
 
 def test_balanced_weights_give_both_classes_half(data):
     subsets = {1_200: F.lit(True), 100: F.col("user_id") < 100}
-    for size, weight in zip(subsets, balanced_weights(data.rows, [*subsets.values()]), strict=True):
-        weighted = data.rows.where(subsets[size]).select("passed_course", weight).toPandas()
+    for size, classes in zip(subsets, data.class_sizes([*subsets.values()]), strict=True):
+        members = data.rows.where(subsets[size])
+        weighted = members.select("passed_course", balanced_weight(classes)).toPandas()
         totals = weighted.groupby("passed_course").weight.sum()
         assert totals.tolist() == pytest.approx([size / 2] * 2, rel=1e-3)
 
@@ -80,6 +85,9 @@ def test_assessment_finds_the_planted_signal(data, kind):
     assert scores.cv_mean.tolist() == pytest.approx([folds.roc_auc.mean()] * 5)
     assert scores.cv_std.tolist() == pytest.approx([folds.roc_auc.std(ddof=0)] * 5)
     importances = result.importances.toPandas()
+    if kind == "linear":
+        assert importances.empty
+        return
     assert importances.groupby("fold_no").importance.sum().tolist() == pytest.approx([1] * 3)
     assert set(importances.query("place <= 2").feature) == SIGNALS
 
@@ -94,11 +102,26 @@ def test_out_of_fold_scores_come_from_fits_that_never_saw_them(data):
         assert area < 0.62
 
 
-def test_learning_curve_grows_the_training_share(data):
-    curve = evaluation.learning_curve(FOREST, data, [5, 100]).toPandas()
-    assert curve.train_users.tolist() == pytest.approx([40, 800], abs=4)
-    assert curve.cv_mean[0] < curve.cv_mean[1] < curve.train_mean[1]
-    assert (curve.fit_seconds > 0).all()
+def test_learning_curves_grow_the_training_share_and_take_any_scorer(data):
+    scorers = {"roc_auc": "roc_auc", "own": brier}
+    curves = evaluation.learning_curves(FOREST, data, [5, 100], scorers).toPandas()
+    assert curves.scorer.tolist() == ["roc_auc", "roc_auc", "own", "own"]
+    assert curves.train_users.tolist() == pytest.approx([40, 800] * 2, abs=4)
+    assert curves.cv_mean[0] < curves.cv_mean[1] < curves.train_mean[1]
+    assert curves.cv_mean[2] > curves.cv_mean[3] > curves.train_mean[3]
+
+
+def test_fit_seconds_are_those_of_single_fits_even_side_by_side(data, monkeypatch):
+    model = FOREST.fit(data)
+
+    def slow_fit(fold_no):
+        time.sleep(1 + fold_no)
+        return model
+
+    monkeypatch.setattr(Forest, "fitter", lambda *_: slow_fit)
+    curve = evaluation.learning_curves(FOREST, data, [100], {"accuracy": "accuracy"}).first()
+    assert curve.fit_seconds == pytest.approx(2, abs=0.2)
+    assert curve.fit_seconds_std == pytest.approx(np.std([1, 2, 3]), abs=0.2)
 
 
 @pytest.mark.parametrize("metric", ["roc_auc", "accuracy"])
@@ -126,14 +149,45 @@ def test_the_top_of_a_deep_forest_is_the_shallow_forest(spark, data):
     np.testing.assert_allclose([chances for _, chances in both], np.transpose(expected))
 
 
-def test_a_forest_of_unlimited_depth_has_a_bounded_size(spark, data):
-    noise = data.using(["noise"])
-    free, bounded = (
-        Forest(num_trees=3, min_leaf=1, max_leaves=limit).fit(noise).additive_trees(spark)
-        for limit in (10_000, 20)
+def learners_per_leaf(trees, matrix):
+    reached = trees.with_values(np.arange(len(trees.value))).leaf_values(matrix)
+    return np.bincount(reached.ravel(), minlength=len(trees.value))[trees.is_leaf]
+
+
+def test_deep_trees_on_many_learners_reach_but_never_pass_the_leaf_minimum(spark):
+    columns = [f"rand({no}) AS x{no}" for no in range(4)]
+    table = spark.range(100_000).selectExpr(
+        "id AS user_id", *columns, "int(id % 2) AS passed_course"
     )
-    assert np.bincount(bounded.tree, bounded.is_leaf).max() <= 20
-    assert np.bincount(free.tree, free.is_leaf).min() > 20
+    large = TrainingSet.undivided(table, partition_users=25_000)
+    forest = Forest(num_trees=2, min_leaf=10).fit(large)
+    trees, scored = forest.additive_trees(spark), forest.score(large.rows).toPandas()
+    assert large.rows.rdd.getNumPartitions() == 4
+    assert scored.p_complete.count() == 100_000
+    assert np.bincount(trees.tree, trees.is_leaf).min() > 4_096
+    assert learners_per_leaf(trees, scored[list(large.features)].to_numpy()).min() == 10
+
+
+def test_a_bounded_forest_learns_from_a_stratified_sample_and_scores_everyone(spark, frame, data):
+    sample = data.sample((150, 50), seed=1).rows.toPandas()
+    assert sample.passed_course.value_counts().tolist() == [150, 50]
+    assert sample.fold_no.nunique() == 3
+    forest = Forest(num_trees=12, max_users=200).fit(data)
+    trees = forest.additive_trees(spark)
+    assert trees.weight[trees.roots].mean() == pytest.approx(0.632 * 200, rel=0.1)
+    assert pairwise_auc(probabilities(forest, data.rows), frame.passed_course) > 0.85
+
+
+def test_shuffling_a_group_costs_what_its_features_are_worth_together(data):
+    twinned = data.with_table(data.rows.selectExpr("user_id", *data.features, "strong AS twin"))
+    groups = [("noise", "constant"), ("weak",), ("twin", "strong")]
+    shuffled = permutation.shuffled_copies(twinned.rows, groups[2:], seed=1).toPandas()
+    assert shuffled.twin.equals(shuffled.strong)
+    assert abs(shuffled.strong.corr(shuffled.passed_course)) < 0.1
+
+    report = permutation.group_importances(FOREST, twinned, groups).toPandas()
+    assert report.members.tolist() == ["strong,twin", "weak", "constant,noise"]
+    assert report.importance[0] > 0.2 > report.importance[1] > 0.02 > abs(report.importance[2])
 
 
 def test_comparison_shows_what_a_feature_is_worth(data):
@@ -164,8 +218,10 @@ def test_decisions_follow_the_binomial_test(hits, fits, decision):
 
 
 def test_shadows_are_permutations_that_know_nothing(data):
-    stacked = selection.with_shadows(data.using(["strong"]), seed=1, rounds=[3, 4]).rows.toPandas()
-    table, later = (part.set_index("user_id") for _, part in stacked.groupby("round_no"))
+    table, later = (
+        selection.with_shadows(data.using(["strong"]), seed).rows.toPandas().set_index("user_id")
+        for seed in (3, 4)
+    )
     assert table.strong.equals(later.strong)
     assert abs(table.shadow_0.corr(later.shadow_0)) < 0.1
     shadows = table.filter(like="shadow_")
@@ -182,6 +238,32 @@ def test_selection_confirms_the_signal_and_nothing_else(data, recipe):
     assert verdicts["constant"] == selection.Verdict("constant", 8, 0, "rejected")
 
 
+@dataclass(frozen=True)
+class Scripted:
+    """A made-up recipe: `strong` always hits, `weak` every other time, `noise` only at first."""
+
+    fits: list = field(default_factory=list)
+    seed: int = 0
+
+    def fit(self, data):
+        self.fits.append((self.seed + 1, data.features))
+        hits = {"strong": 1, "weak": self.seed % 2, "noise": self.seed == 0}
+        return SimpleNamespace(importances=lambda: {n: hits.get(n, 0) for n in data.features})
+
+
+def test_no_counted_fit_holds_a_feature_after_its_rejection(data, monkeypatch):
+    monkeypatch.setattr(selection, "MIN_BATCH", 6)
+    recipe = Scripted()
+    verdicts = selection.shadow_selection(recipe, data, max_rounds=15)
+    last_round = {v.feature: v.num_rounds if v.decision == "rejected" else 15 for v in verdicts}
+    assert last_round == {"strong": 15, "weak": 15, "noise": 12, "constant": 8}
+    counted = dict(recipe.fits)
+    assert len(recipe.fits) > len(counted) == 15
+    for round_no, columns in counted.items():
+        in_play = {name for name, last in last_round.items() if round_no <= last}
+        assert set(columns) & set(data.features) == in_play
+
+
 def test_all_features_are_kept_if_none_is_confirmed(data):
     assert selection.confirmed_features(FOREST, data, max_rounds=2) == data.features
 
@@ -191,24 +273,43 @@ def test_drawn_parameters_stay_in_range():
     assert trials == tuning.draw_trials(200)
     assert min(Counter(trial.kind for trial in trials).values()) > 70
     for name, (low, high) in (tuning.PENALTY_RANGES | tuning.TREE_RANGES).items():
-        assert all(low <= getattr(trial.booster, name, low) <= high for trial in trials)
+        assert all(low <= trial.parameters.get(name, low) <= high for trial in trials)
 
 
-def test_search_abandons_most_trials_and_marks_the_best(spark, data):
-    trials = tuning.search(data, tuning.Budget(max_trials=6))
+def test_search_fits_every_trial_on_all_folds_and_marks_the_best(spark, data, monkeypatch):
+    real_fit, fitted = Sample.fit, set()
+
+    def recorded_fit(sample, booster, num_rounds):
+        fitted.add((booster, id(sample)))
+        return real_fit(sample, booster, num_rounds)
+
+    monkeypatch.setattr(Sample, "fit", recorded_fit)
+    trials = tuning.search(data, tuning.Budget(max_trials=6, max_rounds=8))
+    folds = {sample for _, sample in fitted}
+    assert len(folds) == data.num_folds
+    assert fitted == {(trial.booster, fold) for trial in trials for fold in folds}
     table = tuning.trials_table(spark, trials).toPandas()
     assert table.trial_no.tolist() == [1, 2, 3, 4, 5, 6]
     assert table.objective.isna().equals(table.num_rounds.isna())
     assert table.max_depth.isna().equals(table.booster == "linear")
-    assert table.objective.isna().sum() >= 4
     assert table.objective[table.is_best].tolist() == [table.objective.max()]
     assert table.objective.max() > 0.9
-    assert tuning.best_trial(trials).can_learn
     assert tuning.best_trial(trials).num_rounds == table.num_rounds[table.is_best].item()
 
 
+def test_a_trial_is_abandoned_only_if_a_completed_one_of_its_kind_was_ahead():
+    def run(booster, *means, is_complete=False):
+        curve = {no: FoldScores(mean, 0.0) for no, mean in enumerate(means, start=1)}
+        return Run(booster, [], curve=curve, is_complete=is_complete)
+
+    rivals = [run(TreeBooster(), 0.6, 0.7, 0.9, is_complete=True), run(TreeBooster(), 0.8, 0.95)]
+    assert tuning.is_beaten(run(TreeBooster(), 0.65, 0.69), rivals)
+    assert not tuning.is_beaten(run(TreeBooster(learning_rate=1e-8), 0.5, 0.71), rivals)
+    assert not tuning.is_beaten(run(LinearBooster(), 0.5, 0.5), rivals)
+
+
 def test_search_without_time_still_completes_one_trial(data):
-    (trial,) = tuning.search(data, tuning.Budget(max_seconds=0))
+    (trial,) = tuning.search(data, tuning.Budget(max_seconds=0, max_rounds=8))
     assert trial.objective > 0.5
 
 
@@ -241,7 +342,7 @@ def test_contributions_are_shapley_values(spark, frame, data, kind, monkeypatch)
     if kind == "forest":
         trees = FOREST.fit(data).additive_trees(spark)
     else:
-        trees = Boosted(TreeBooster(min_child_weight=20), max_rounds=4).fit(data).additive_trees()
+        trees = Boosted(TreeBooster(min_child_weight=20), max_rounds=4).fit(data).additive_trees
     matrix = frame[list(data.features)].head(6).to_numpy(float, copy=True)
     matrix[0, trees.feature[0]] = trees.threshold[0]
     expected = [[shapley_by_definition(trees, row, no) for no in range(len(row))] for row in matrix]
@@ -252,7 +353,7 @@ def test_contributions_are_shapley_values(spark, frame, data, kind, monkeypatch)
 
 def test_ranking_shows_size_and_direction(data):
     model = BOOSTER.fit(data.dropping("noise"))
-    trees = model.additive_trees()
+    trees = model.additive_trees
     explained = attribution.explain(data.rows, trees, model.features, model.log_odds(), ["noise"])
     ranking = attribution.rank_features(explained).toPandas()
     assert ranking.feature.tolist() == ["strong", "weak", "constant", "noise"]

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
-from coursecast.plans import audits, features
+from coursecast.operators import activity, correlation, logs
+from coursecast.operators.input_checks import sanity_report
+from coursecast.plans import audits, features, predictions
 from coursecast.plans.course import Course
+from coursecast.sources.logs import read_raw_logs
 from tests.support import spark_settings
 
 
@@ -42,3 +45,28 @@ def test_cutting_a_small_course_shuffles_no_log_row(spark, sample_dir, plan_of):
 def test_large_courses_stay_in_the_jvm_and_in_many_tasks(spark, sample_dir, plan_of, job):
     plan = plan_of(job(spark, sample_dir))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+def test_last_rows_are_sorted_only_after_a_hash_aggregation(spark, sample_dir, plan_of):
+    plan = plan_of(logs.last_steps(Course.training(spark, sample_dir).window))
+    assert "Sort" not in plan[plan.index("HashAggregate") :]
+
+
+def test_footprints_do_not_multiply_the_log(spark, sample_dir, plan_of):
+    assert "Expand" not in plan_of(activity.footprints(Course.training(spark, sample_dir).log))
+
+
+def test_the_input_report_is_built_from_one_summary_of_the_logs(spark, sample_dir, plan_of):
+    plan = plan_of(sanity_report(read_raw_logs(spark, sample_dir)))
+    assert "stash-" in plan and "train_events.parquet" not in plan
+
+
+def test_correlations_make_no_row_per_learner_and_pair(spark, plan_of):
+    table = spark.range(9).selectExpr("id AS a", "id % 2 AS b")
+    plan = plan_of(correlation.pearson_matrix(table, ["a", "b"]))
+    assert "Generate" not in plan[plan.index("MapInPandas") :]
+
+
+def test_a_plain_fit_draws_no_folds(spark, sample_dir):
+    forecast = predictions.Forecaster(spark, sample_dir).base_forest()
+    assert "fold_no" not in forecast.data.rows.columns
