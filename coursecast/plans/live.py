@@ -12,9 +12,9 @@ from coursecast.plans import recipes
 from coursecast.plans.course import Course
 from coursecast.schema import PROBABILITY, SCORE, TRAIN
 from coursecast.settings import DEFAULTS, Settings
-from coursecast.sources.folders import Folder, output_folder
+from coursecast.sources.folders import is_published, output_folder
 from coursecast.sources.logs import read_log, stream_table
-from coursecast.streaming.deliveries import deliver, yearly_deliveries
+from coursecast.streaming.deliveries import deliver_new_files
 from coursecast.streaming.features import (
     LiveCompletions,
     LiveFeatures,
@@ -74,12 +74,11 @@ def stream_score_learners(
     The first run fits a forest and saves it as `model`. Later runs keep scoring with that one.
     """
     folder = output_folder(spark, output_dir, "stream_score_learners")
-    if Folder(spark, folder).has("model"):
+    if is_published(spark, f"{folder}/model"):
         model = FittedForest.load(spark, f"{folder}/model")
     else:
-        data = recipes.base_training_set(Course.training(spark, data_dir, settings))
-        forest = recipes.seeded(recipes.BASE_FOREST, settings)
-        model = forest.fit(data.dropping(*recipes.REDUNDANT_FEATURES))
+        data = recipes.five_feature_training_set(Course.training(spark, data_dir, settings))
+        model = recipes.seeded(recipes.BASE_FOREST, settings).fit(data)
         model.save(spark, f"{folder}/model")
     table = LiveScores(spark, folder, model, settings)
     scores = catch_up(read_log(spark, data_dir, SCORE, stream_table), table)
@@ -89,9 +88,8 @@ def stream_score_learners(
 def upsert_base_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Fill the stored table of features and labels from the training log, one year at a time."""
+    """Add the training log's new files to the stored features and labels, one year at a time."""
     folder = output_folder(spark, output_dir, "upsert_base_features")
     table = LiveLabelledFeatures(spark, folder, settings)
-    for name, rows in yearly_deliveries(read_log(spark, data_dir, TRAIN)):
-        deliver(table, name, rows)
+    deliver_new_files(spark, table, data_dir, TRAIN)
     return table.read()

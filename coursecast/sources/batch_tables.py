@@ -2,12 +2,17 @@
 
 A folder counts once Spark has marked it `_SUCCESS`, and a later attempt at a batch supersedes an
 earlier one. So a stop loses nothing and a replay doubles nothing, without renaming or deleting.
+
+Rows are stored in the order of their *slot*, a bucket of learners or a day. A batch asks only for
+the slots that it touches, and Parquet's statistics skip the files and pages of all others.
 """
 
+import heapq
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +22,22 @@ from coursecast.sources.folders import Folder
 
 # Every 16 batches are packed into one folder, as is every 16 of those, and so on.
 PACK_SIZE = 16
+# Slots wrap around here, which bounds any list of them.
+NUM_SLOTS = 1 << 16
+MAX_SLOT_RANGES = 64
+ROWS_PER_PAGE = 2_000
+
+
+def learner_bucket() -> Column:
+    """The slot for tables that are looked up by learner."""
+    return F.xxhash64("user_id")
+
+
+def covering_ranges(slots: Sequence[int], most: int = MAX_SLOT_RANGES) -> list[tuple[int, int]]:
+    """At most `most` closed ranges that hold all of the ascending slots, cut at the widest gaps."""
+    gaps = [(slots[no] - slots[no - 1], no) for no in range(1, len(slots))]
+    cuts = sorted(no for gap, no in heapq.nlargest(most - 1, gaps) if gap > 1)
+    return [(slots[a], slots[b - 1]) for a, b in pairwise([0, *cuts, len(slots)]) if a < b]
 
 
 class Part(NamedTuple):
@@ -52,21 +73,35 @@ def _final_numbers(names: Sequence[str], prefix: str) -> list[int]:
 class AppendTable:
     """All rows that batches have added. Batches are numbered from 0 and have a single writer."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, slot: Column | None = None
+    ) -> None:
         self.spark = spark
+        self.slot = F.pmod(F.lit(0) if slot is None else slot, F.lit(NUM_SLOTS)).cast("int")
         self.folder = Folder(spark, path)
         self.columns = StructType.fromDDL(schema).names
-        self._stored_schema = f"{schema}, batch_no bigint"
+        self._stored_schema = f"{schema}, batch_no bigint, slot int"
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the batch that is being applied."""
         return self._combine(self._load(self._current_parts(before))).select(self.columns)
 
+    def read_near(self, touched: DataFrame, before: int) -> DataFrame:
+        """At least the rows before a batch that have the slot of some row of `touched`."""
+        return self._combine(self._load_near(touched, before)).select(self.columns)
+
     def write(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store the rows of a batch and return them as read back."""
         self._pack(before=batch_no)
-        stamped = rows.select(*self.columns, F.lit(batch_no).cast("long").alias("batch_no"))
-        return self._load([self._store(batch_no, batch_no, stamped)]).select(self.columns)
+        stamps = F.lit(batch_no).cast("long").alias("batch_no"), self.slot.alias("slot")
+        part = self._store(batch_no, batch_no, rows.select(*self.columns, *stamps))
+        return self._load([part]).select(self.columns)
+
+    def _load_near(self, touched: DataFrame, before: int) -> DataFrame:
+        parts = self._current_parts(before)
+        slots = touched.select(self.slot).distinct().toArrow()[0].to_pylist() if parts else []
+        ranges = [f"slot BETWEEN {low} AND {high}" for low, high in covering_ranges(sorted(slots))]
+        return self._load(parts).where(" OR ".join(ranges) or "false")
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -102,8 +137,12 @@ class AppendTable:
     def _store(self, first: int, last: int, rows: DataFrame) -> Part:
         earlier = self._attempts(first, last)
         part = Part(first, last, earlier[0].attempt + 1 if earlier else 0)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder.path}/{part.name}")
+        (
+            rows.sortWithinPartitions("slot")
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            .option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+            .parquet(f"{self.folder.path}/{part.name}")
+        )
         return part
 
     def _pack(self, before: int) -> None:
@@ -112,19 +151,20 @@ class AppendTable:
             return
         parts = [part for part in self._current_parts(before) if part.first >= before - span]
         if len(parts) > 1:
-            self._store(before - span, before - 1, self._combine(self._load(parts)))
+            packed = self._combine(self._load(parts)).repartitionByRange("slot")
+            self._store(before - span, before - 1, packed)
 
 
 class UpsertTable(AppendTable):
     """One current row per key. A batch writes only the rows that it inserts or changes."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, slot=F.xxhash64(keys[0]))
         self.keys = list(keys)
 
     def read_keys(self, wanted: DataFrame, before: int) -> DataFrame:
         """The rows of some keys before a batch. Other keys' versions are not even compared."""
-        versions = self._load(self._current_parts(before))
+        versions = self._load_near(wanted, before)
         matching = versions.join(wanted.select(self.keys), self.keys, "left_semi")
         return self._combine(matching).select(self.columns)
 

@@ -1,13 +1,18 @@
 """Feed a live table from named deliveries instead of a stream."""
 
-from collections.abc import Iterator
-from urllib.parse import quote
+from collections.abc import Iterator, Mapping, Sequence
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursecast.functions.clock import utc_year
+from coursecast.operators.logs import unify_logs
+from coursecast.operators.tables import small_table
+from coursecast.schema import EVENT, SUBMISSION, table_name
+from coursecast.sources.batch_tables import AppendTable
 from coursecast.sources.folders import Folder
+from coursecast.sources.logs import SCHEMAS, read_table
 from coursecast.streaming.runner import LiveTable
 
 
@@ -32,3 +37,42 @@ def yearly_deliveries(log: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     for source, year, first, last in sorted(years.collect()):
         in_year = (F.col("source") == source) & F.col("timestamp").between(first, last)
         yield f"{source}s-{year}", log.where(in_year)
+
+
+def deliver_new_files(spark: SparkSession, table: LiveTable, data_dir: str, split: str) -> None:
+    """Deliver, by log and year, the rows of a split's files that the table has not had yet.
+
+    The files that a run finds new are recorded as one *intake* before any is delivered. A stopped
+    run's intake is thus finished with the same deliveries, whatever has arrived since. Files are
+    known by their names and must not change.
+    """
+    intakes = AppendTable(spark, f"{table.folder}/_intakes", "intake_no int, file string")
+    finished = Folder(spark, f"{table.folder}/_finished_intakes")
+    logs = [table_name(split, source) for source in (EVENT, SUBMISSION)]
+    present = {
+        path[path.rindex(f"/{log}.parquet") + 1 :]: unquote(path)
+        for log in logs
+        for path in read_table(spark, data_dir, log).inputFiles()
+    }
+    intake_of = {row.file: row.intake_no for row in intakes.read().collect()}
+    num_intakes = max(intake_of.values(), default=-1) + 1
+    if unseen := sorted(present.keys() - intake_of.keys()):
+        listed = small_table(spark, zip(unseen), "file string")
+        intakes.write(num_intakes, listed.withColumn("intake_no", F.lit(num_intakes)))
+        intake_of |= dict.fromkeys(unseen, num_intakes)
+        num_intakes += 1
+
+    for intake_no in range(len(finished.names()), num_intakes):
+        paths = {file: present[file] for file, no in intake_of.items() if no == intake_no}
+        for name, rows in yearly_deliveries(_read_files(spark, logs, paths)):
+            deliver(table, f"intake-{intake_no}-{name}", rows)
+        finished.touch(str(intake_no))
+
+
+def _read_files(spark: SparkSession, logs: Sequence[str], paths: Mapping[str, str]) -> DataFrame:
+    def read(log: str) -> DataFrame:
+        if chosen := [path for file, path in paths.items() if file.startswith(log)]:
+            return spark.read.schema(SCHEMAS[log]).parquet(*chosen)
+        return small_table(spark, [], SCHEMAS[log])
+
+    return unify_logs(*map(read, logs))

@@ -17,7 +17,7 @@ from coursecast.operators.ranking import top_rows
 from coursecast.runtime import checkpoint
 from coursecast.schema import ACTIONS, LABEL, PROBABILITY
 from coursecast.settings import DEFAULTS, Settings
-from coursecast.sources.batch_tables import AppendTable, UpsertTable
+from coursecast.sources.batch_tables import AppendTable, UpsertTable, learner_bucket
 from coursecast.streaming.runner import LiveTable
 
 COUNTS_SCHEMA = ", ".join(f"{action} bigint" for action in ACTIONS)
@@ -33,9 +33,8 @@ class LiveFeatures(LiveTable):
         self.folder = folder
         self.settings = settings
         self.learners = UpsertTable(spark, f"{folder}/learners", self.schema, ["user_id"])
-        self.seconds = AppendTable(
-            spark, f"{folder}/seconds", f"user_id bigint, timestamp bigint, {COUNTS_SCHEMA}"
-        )
+        schema = f"user_id bigint, timestamp bigint, {COUNTS_SCHEMA}"
+        self.seconds = AppendTable(spark, f"{folder}/seconds", schema, slot=utc_day())
 
     def read(self) -> DataFrame:
         return self.learners.read()
@@ -51,10 +50,9 @@ class LiveFeatures(LiveTable):
         counted = starts.attach(log).where(in_window).groupBy("user_id", "timestamp")
         added = self.seconds.write(batch_no, counted.agg(*action_counts()))
 
-        # Batches come roughly in time order, so this range lets Parquet skip most older ones.
-        first, last = starts.table.agg(F.min("min_timestamp"), F.max("min_timestamp")).first()
-        in_reach = F.col("timestamp").between(first, F.lit(last).cast("long") + length)
-        earlier = self.seconds.read(before=batch_no).where(in_reach)
+        each_day = F.sequence("min_timestamp", F.col("min_timestamp") + length, F.lit(DAY))
+        open_days = starts.table.select(F.explode(each_day).alias("timestamp"))
+        earlier = self.seconds.read_near(open_days, before=batch_no)
         return (
             starts.attach(earlier.unionByName(added))
             .where(in_window)
@@ -98,7 +96,7 @@ class LiveLabelledFeatures(LiveFeatures):
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
         schema = "user_id bigint, step_id bigint, action string"
-        self.solved = AppendTable(spark, f"{folder}/solved", schema)
+        self.solved = AppendTable(spark, f"{folder}/solved", schema, slot=learner_bucket())
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         action, threshold = self.settings.label_action, self.settings.label_threshold
@@ -107,7 +105,8 @@ class LiveLabelledFeatures(LiveFeatures):
         solutions = self.solved.write(batch_no, solutions)
 
         active = changed.select("user_id").union(solutions.select("user_id")).distinct()
-        progress = self.solved.read(before=batch_no + 1).join(active, "user_id", "left_semi")
+        earlier = self.solved.read_near(active, batch_no).join(active, "user_id", "left_semi")
+        progress = earlier.unionByName(solutions)
         finished = checkpoint(finishers(progress, action, threshold))
         promoted = self.learners.read_keys(finished, batch_no).where(F.col(LABEL) == 0).drop(LABEL)
         rows = changed.unionByName(exclude_users(promoted, changed))
@@ -121,9 +120,8 @@ class LiveCompletions(LiveTable):
         self.folder = folder
         self.settings = settings
         # A row without a step only says that the learner was seen.
-        self.solves = AppendTable(
-            spark, f"{folder}/solves", "user_id bigint, step_id bigint, solved_at bigint"
-        )
+        schema = "user_id bigint, step_id bigint, solved_at bigint"
+        self.solves = AppendTable(spark, f"{folder}/solves", schema, slot=learner_bucket())
         schema = f"user_id bigint, solved_steps bigint, {LABEL} int, completed_timestamp bigint"
         self.learners = UpsertTable(spark, f"{folder}/learners", schema, ["user_id"])
 
@@ -137,7 +135,7 @@ class LiveCompletions(LiveTable):
         added = self.solves.write(batch_no, firsts.agg(F.min("timestamp").alias("solved_at")))
 
         active = added.select("user_id").distinct()
-        earlier = self.solves.read(before=batch_no).join(active, "user_id", "left_semi")
+        earlier = self.solves.read_near(active, batch_no).join(active, "user_id", "left_semi")
         history = earlier.unionByName(added).groupBy("user_id", "step_id")
         solves = checkpoint(history.agg(F.min("solved_at").alias("solved_at")))
         in_order = top_rows(solves.dropna(), ["user_id"], ["solved_at"], threshold)

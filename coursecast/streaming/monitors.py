@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursecast.functions.actions import action_counts, is_action, is_event, is_submission, sums
-from coursecast.functions.clock import MINUTE, minute_start
+from coursecast.functions.clock import minute_start, utc_day
 from coursecast.operators.audits import rule_violations
-from coursecast.runtime import checkpoint
 from coursecast.schema import SUBMISSION_STATUSES
 from coursecast.sources.batch_tables import AppendTable, UpsertTable
 from coursecast.streaming.runner import LiveTable
@@ -24,6 +23,7 @@ class LiveAudit(LiveTable):
     """Answers whose `started_attempt` or `passed` event is missing. A late event withdraws one.
 
     The counts per learner and step live in Spark's state store, which hands on the changed pairs.
+    A batch only writes those, open or not, and reads nothing that earlier batches stored.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -54,10 +54,7 @@ class LiveAudit(LiveTable):
         )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        pairs = checkpoint(batch)
-        was_open = self.findings.read(before=batch_no).where(_is_open())
-        withdrawn = pairs.where(~_is_open()).join(was_open, self.findings.keys, "left_semi")
-        self.findings.write(batch_no, pairs.where(_is_open()).unionByName(withdrawn))
+        self.findings.write(batch_no, batch)
 
 
 class LiveBursts(LiveTable):
@@ -72,9 +69,8 @@ class LiveBursts(LiveTable):
         self.folder = folder
         self.threshold = threshold
         counts = "num_actions bigint, num_submissions bigint"
-        self.seconds = AppendTable(
-            spark, f"{folder}/seconds", f"user_id bigint, timestamp bigint, {counts}"
-        )
+        schema = f"user_id bigint, timestamp bigint, {counts}"
+        self.seconds = AppendTable(spark, f"{folder}/seconds", schema, slot=utc_day())
         schema = f"user_id bigint, minute_start bigint, {counts}, peak_second_actions bigint"
         self.alerts = UpsertTable(spark, f"{folder}/alerts", schema, ["user_id", "minute_start"])
 
@@ -89,7 +85,7 @@ class LiveBursts(LiveTable):
         stored = self.seconds.write(batch_no, per_second)
         seconds = stored.withColumn("minute_start", minute_start())
         alerts = (
-            seconds.unionByName(self._earlier_seconds(seconds.select(key), batch_no))
+            seconds.unionByName(self._earlier_seconds(seconds, batch_no))
             # A minute has at most 60 rows per batch, so one shuffle can serve both aggregations.
             .repartition(*key)
             .groupBy(*key, "timestamp")
@@ -99,9 +95,7 @@ class LiveBursts(LiveTable):
         )
         self.alerts.write(batch_no, alerts.where(F.col("num_actions") >= self.threshold))
 
-    def _earlier_seconds(self, minutes: DataFrame, batch_no: int) -> DataFrame:
-        """What earlier batches counted in these minutes. The range lets Parquet skip old files."""
-        first, last = minutes.agg(F.min("minute_start"), F.max("minute_start") + MINUTE).first()
-        stored = self.seconds.read(before=batch_no).where(F.col("timestamp").between(first, last))
-        seconds = stored.withColumn("minute_start", minute_start())
-        return seconds.join(minutes, minutes.columns, "left_semi")
+    def _earlier_seconds(self, added: DataFrame, batch_no: int) -> DataFrame:
+        """What earlier batches counted in the minutes that a batch adds to."""
+        stored = self.seconds.read_near(added, batch_no).withColumn("minute_start", minute_start())
+        return stored.join(added.select(self.alerts.keys), self.alerts.keys, "left_semi")

@@ -12,7 +12,7 @@ from coursecast.sources import batch_tables
 from coursecast.sources.batch_tables import AppendTable, UpsertTable
 from coursecast.sources.folders import Folder
 from coursecast.streaming.deliveries import deliver
-from coursecast.streaming.features import LiveLabelledFeatures
+from coursecast.streaming.features import LiveFeatures, LiveLabelledFeatures
 from tests.made_up import odd_tables, write_rows, write_tables
 from tests.made_up_archives import ODD_ARCHIVES, archive_table, read_plainly
 from tests.support import assert_matches_sql, in_order, make_log, query_frame, rows, views
@@ -148,6 +148,58 @@ def test_a_backfill_resumes_where_it_stopped(spark, tmp_path, monkeypatch):
     assert_matches_sql(table, data_dir, "upsert_base_features")
 
 
+def test_a_late_file_of_a_delivered_year_is_taken_in_once(spark, tmp_path):
+    folders = str(tmp_path / "new logs"), str(tmp_path / "out")
+    solved = [(1, step, 9 * DAY, "correct") for step in range(40)]
+    early = {"train_events": views(9 * DAY), "train_submissions": solved[:39]}
+    late = {"train_events": views(DAY) + views(5, user=2), "train_submissions": solved[39:]}
+    shown = "user_id", "min_timestamp", "correct", "passed_course"
+
+    arrive(tmp_path / "new logs", 0, early)
+    assert rows(live.upsert_base_features(spark, *folders), *shown) == [(1, 9 * DAY, 39, 0)]
+    arrive(tmp_path / "new logs", 1, late)
+    updated = live.upsert_base_features(spark, *folders)
+    assert rows(updated, *shown) == [(1, DAY, 0, 1), (2, 5, 0, 0)]
+    assert rows(updated) == rows(live.upsert_base_features(spark, folders[0]))
+    stored = set((tmp_path / "out").rglob("*"))
+    assert rows(live.upsert_base_features(spark, *folders)) == rows(updated)
+    assert set((tmp_path / "out").rglob("*")) == stored
+
+
+def rows_scanned(table):
+    """How many rows the Parquet reader decodes for a table that is a filtered scan."""
+    table.collect()
+    scan = table._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_a_very_late_row_reads_only_the_state_that_it_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "PACK_SIZE", 4)
+    monkeypatch.setattr(batch_tables, "ROWS_PER_PAGE", 100)
+    table, num_batches, batch_users = LiveFeatures(spark, str(tmp_path)), 6, 20_000
+    for no in range(num_batches):
+        users = spark.range(no * batch_users, (no + 1) * batch_users, numPartitions=1)
+        table.apply(users.selectExpr("id user_id", "id * 600 timestamp", "'viewed' action"), no)
+
+    real_load, scanned, newest = AppendTable._load_near, [], num_batches * batch_users - 1
+
+    def recorded_load(*arguments):
+        scanned.append(rows_scanned(real_load(*arguments)))
+        return real_load(*arguments)
+
+    monkeypatch.setattr(AppendTable, "_load_near", recorded_load)
+    table.apply(make_log(spark, views(7, user=3) + views(newest * 600, user=newest)), num_batches)
+    changed = table.read().where("viewed = 2")
+    assert set(rows(changed, "user_id", "min_timestamp")) == {(3, 7), (newest, newest * 600)}
+    assert len(scanned) == 2
+    assert 0 < max(scanned) < 0.05 * newest
+
+
+def test_slot_ranges_are_cut_at_the_widest_gaps():
+    assert batch_tables.covering_ranges([]) == []
+    assert batch_tables.covering_ranges([1, 2, 5, 90, 94], most=3) == [(1, 5), (90, 90), (94, 94)]
+
+
 def test_packing_keeps_the_number_of_folders_to_read_small(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_tables, "PACK_SIZE", 2)
     schema = "key int, value int"
