@@ -106,10 +106,16 @@ def test_cleaned_tables_are_assessed_from_the_saved_study(spark, medium_dir, tmp
     matrix = query_frame(medium_dir, "FROM matrices WHERE cut = 'window' AND split_name = 'train'")
     assert len(report) == 48
     assert (sizes["holdout"] == (users + 9) // 10).all()
-    assert users["repaired"] == len(learners.query("split_name == 'train'"))
     assert users["full_cleaned"] == len(set(zip(matrix.user_id)) - set(saved_ids))
     assert users.drop("repaired").max() < users["repaired"]
-    assert report.cv_mean.min() > 0.72
+    training = learners.query("split_name == 'train'")
+    verdicts = outliers.isolation_outliers(spark, medium_dir).toPandas()
+    members = {"repaired": training, "no_isolation_outliers": verdicts.query("verdict == 1")}
+    for name, chosen in members.items():
+        own = training.merge(chosen[["split_name", "user_id"]])
+        alone = pairwise_auc(own.correct, own.passed_course)
+        assert users[name] == len(own)
+        assert report.cv_mean[report.variant_name == name].min() > alone - 0.03
     for name, num_features in report.groupby("variant_name").num_features.max().items():
         importances = spark.read.parquet(f"{tmp_path}/{name}/fold_importances").toPandas()
         assert len(importances) == 10 * num_features
