@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursecast.llm.tables import attach_salted
 from coursecast.llm.workers import in_groups
+from coursecast.operators.joins import Lookup
 from coursecast.runtime import checkpoint
 
 LINK = "node long, parent long"
@@ -41,13 +41,11 @@ def connected_components(links: DataFrame, links_at_once: int = 1_000_000) -> Da
     node, parent, best, above = (F.col(name) for name in ("node", "parent", "best", "above"))
     while True:
         links = checkpoint(_collapse(links.distinct(), links_at_once))
-        parents = links.groupBy("node").agg(F.min("parent").alias("best"))
-        with_best = attach_salted(links, parents, ["node"], spread_by="parent")
-        step = checkpoint(
-            attach_salted(with_best, parents.toDF("parent", "above"), ["parent"], spread_by="node")
-        )
+        parents = Lookup(links.groupBy("node").agg(F.min("parent").alias("best")), ["node"])
+        by_parent = parents.attach(links).select(parent, node, best).toDF("node", "child", "own")
+        step = parents.attach(by_parent, "left").toDF("parent", "node", "best", "above")
         if not step.where((parent != best) | above.isNotNull()).count():
-            return parents.toDF("node", "root")
+            return parents.table.toDF("node", "root")
         links = step.select(
             F.when(parent == best, node).otherwise(best).alias("node"),
             F.coalesce(above, parent).alias("parent"),
