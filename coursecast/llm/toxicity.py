@@ -33,6 +33,8 @@ STRETCH_WINDOWS = 500
 
 # A window is a word, or 24 characters of a longer run of letters.
 _WINDOW = re.compile(r"[^\W_]{1,24}")
+# A wide mark around each window rewards matches that reach a word's start or end.
+_EDGE = "<|>"
 # Without a compressible tail, zstandard would store anything as short as a window verbatim.
 _TAIL = bytes(24)
 _LEVEL = 6
@@ -136,6 +138,10 @@ def _windows(data: bytes) -> list[str]:
     return _WINDOW.findall(data.decode(errors="replace").lower())
 
 
+def _with_edges(*windows: str) -> bytes:
+    return f"{_EDGE}{_EDGE.join(windows)}{_EDGE}".encode()
+
+
 def _count_sightings(examples: DataFrame) -> DataFrame:
     """In how many `toxic` and `ordinary` documents each `window` is seen.
 
@@ -196,7 +202,7 @@ def _dictionary(counts: DataFrame, label: str, size: int, seed: int) -> bytes:
         for _ in range(min(sightings + 1, 8))
     ]
     random.Random(seed).shuffle(windows)
-    samples = [f" {' '.join(windows[i : i + 16])} ".encode() for i in range(0, len(windows), 16)]
+    samples = [_with_edges(*windows[i : i + 16]) for i in range(0, len(windows), 16)]
     return train_dictionary(samples, size, segment_bytes=64, level=_LEVEL)
 
 
@@ -214,7 +220,7 @@ def _reader(toxic_dictionary: bytes, ordinary_dictionary: bytes) -> Callable[[by
     as_toxic, as_ordinary = _compressor(toxic_dictionary), _compressor(ordinary_dictionary)
 
     def gain(window: str, _: Memo) -> int:
-        data = f" {window} ".encode() + _TAIL
+        data = _with_edges(window) + _TAIL
         return max(len(as_ordinary(data)) - len(as_toxic(data)), 0)
 
     gain_of = Memo(gain).__getitem__
