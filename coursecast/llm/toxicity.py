@@ -38,6 +38,8 @@ _EDGE = "<|>"
 # Without a compressible tail, zstandard would store anything as short as a window verbatim.
 _TAIL = bytes(24)
 _LEVEL = 6
+# The few toxic windows all fit, so they are kept in long segments that cut fewer of them apart.
+_SEGMENT_BYTES = {"toxic": 4096, "ordinary": 64}
 
 # When a window or a word stem sets toxic documents apart.
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
@@ -203,7 +205,7 @@ def _dictionary(counts: DataFrame, label: str, size: int, seed: int) -> bytes:
     ]
     random.Random(seed).shuffle(windows)
     samples = [_with_edges(*windows[i : i + 16]) for i in range(0, len(windows), 16)]
-    return train_dictionary(samples, size, segment_bytes=64, level=_LEVEL)
+    return train_dictionary(samples, size, _SEGMENT_BYTES[label], _LEVEL)
 
 
 def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
