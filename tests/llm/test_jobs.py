@@ -9,12 +9,14 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
 from coursecast.llm import jobs
 from coursecast.runtime import stash
 from tests.llm.made_up import plain_ids
 from tests.support import assert_same_table, in_order, pairwise_auc, rows
+from tests.test_lost_executors import lose_shuffles_and_caches
 
 
 def read(folder, name):
@@ -77,6 +79,19 @@ def test_toxicity_is_recognised_in_held_out_documents(spark, medium_dir):
     assert rejected[0] < 0.02 and rejected[1] > 0.7
 
 
+def test_a_loss_of_all_shuffles_after_every_step_changes_nothing(spark, sample_dir, monkeypatch):
+    undisturbed = rows(jobs.near_duplicates(spark, sample_dir))
+    real_checkpoint = DataFrame.checkpoint
+
+    def checkpoint_and_lose(table):
+        stored = real_checkpoint(table)
+        lose_shuffles_and_caches(spark)
+        return stored
+
+    monkeypatch.setattr(DataFrame, "checkpoint", checkpoint_and_lose)
+    assert rows(jobs.near_duplicates(spark, sample_dir)) == undisturbed
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, medium_dir, monkeypatch):
     results = [read(medium_dir, "documents")]
 
