@@ -74,7 +74,7 @@ class _Space:
     """A shard's vectors, centred and scaled so that single precision serves for navigation."""
 
     def __init__(self, vectors: np.ndarray) -> None:
-        self.centre = np.median(vectors, axis=0)
+        self.centre = np.median(vectors.astype(np.float64), axis=0)
         self.spread = np.median(np.abs(vectors - self.centre).max(axis=1)) or 1.0
         self.points = self.place(vectors)
         self.squares = np.square(self.points).sum(axis=1)
@@ -201,7 +201,7 @@ def search_graph(
     """The query id, vector id and distance of each query's `k` nearest rows found in one shard."""
     space, sizes = _Space(graph["vectors"]), graph["layer_sizes"]
     layers = np.split(graph["neighbours"].reshape(sizes.sum(), -1), sizes.cumsum()[:-1])
-    found = []
+    queries, found = queries.astype(np.float64), []
     for start in range(0, len(queries), space.batch):
         batch = slice(start, start + space.batch)
         nodes = _descend(space, layers, space.place(queries[batch]), beam)

@@ -43,8 +43,8 @@ def build_mtree(
     if leaf_entries < 1 or fan_out < 2:
         raise ValueError("leaves need an entry, and inner pages two")
     return ShardedIndex.build(
-        _quantized(vectors, scale),
-        lambda ids, matrix: load_pages(ids, matrix, leaf_entries, fan_out),
+        _scorable(vectors, scale),
+        lambda ids, matrix: load_pages(ids, _quantized(matrix, scale), leaf_entries, fan_out),
         shard_rows,
     )
 
@@ -64,16 +64,19 @@ def search_mtree(
     """
 
     def search(tree: Arrays, query_ids: np.ndarray, matrix: np.ndarray) -> tuple:
-        return TreeSearch(tree, query_ids, matrix, k).run()
+        return TreeSearch(tree, query_ids, _quantized(matrix, scale), k).run()
 
-    matches = index.search(_quantized(queries, scale), search, "long", block_rows)
+    matches = index.search(_scorable(queries, scale), search, "long", block_rows)
     return best_matches(matches, F.desc("score"), k)
 
 
-def _quantized(table: DataFrame, scale: float) -> DataFrame:
-    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x) * scale**2
-    whole = F.transform("embedding", lambda x: F.floor(x * scale))
-    return usable_vectors(table).where(squares <= MAX_SQUARED_LENGTH).withColumn("embedding", whole)
+def _scorable(table: DataFrame, scale: float) -> DataFrame:
+    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    return usable_vectors(table).where(squares * scale**2 <= MAX_SQUARED_LENGTH)
+
+
+def _quantized(matrix: np.ndarray, scale: float) -> np.ndarray:
+    return np.floor(scale * matrix.astype(np.float64)).astype(np.int64)
 
 
 def load_pages(ids: np.ndarray, vectors: np.ndarray, leaf_entries: int, fan_out: int) -> Arrays:
@@ -103,7 +106,7 @@ def load_pages(ids: np.ndarray, vectors: np.ndarray, leaf_entries: int, fan_out:
         zip(_ENTRY_FIELDS, map(np.concatenate, zip(*pages))),
         page_starts=np.cumsum([0, *(len(page[0]) for page in pages)]),
         ids=ids,
-        vectors=vectors,
+        vectors=vectors.astype(np.min_scalar_type(-1 - np.abs(vectors).max())),
     )
 
 

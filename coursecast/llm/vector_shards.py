@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from coursecast.functions.matrix import to_matrix
 from coursecast.operators.ranking import top_rows
@@ -40,7 +41,6 @@ class ShardedIndex:
 
         Only the vectors of the most common length are indexed.
         """
-        vectors = checkpoint(vectors)
         lengths = vectors.groupBy(F.size("embedding").alias("dimension")).count()
         dimension, rows = lengths.orderBy(F.desc("count"), "dimension").first() or (0, 0)
         shards = _parts(rows, shard_rows)
@@ -50,7 +50,7 @@ class ShardedIndex:
             np.savez(stored, **build(*_ids_and_matrix(members)))
             return pa.table({"shard": members["shard"][:1], "arrays": [stored.getvalue()]})
 
-        dealt = vectors.where(F.size("embedding") == dimension).withColumn("shard", _part(shards))
+        dealt = _one_per_id(vectors, dimension).withColumn("shard", _part(shards))
         built = _for_each(dealt, "shard", shards, build_shard, "shard int, arrays binary")
         return cls(checkpoint(built.withColumn("dimension", F.lit(dimension))))
 
@@ -63,7 +63,7 @@ class ShardedIndex:
         the index's find nothing.
         """
         last_shard, dimension = self.table.agg(F.max("shard"), F.max("dimension")).fillna(0).first()
-        queries = checkpoint(queries.where(F.size("embedding") == dimension))
+        queries = checkpoint(_one_per_id(queries, dimension))
         blocks = _parts(queries.count(), block_rows)
 
         def search_tile(members: pa.Table) -> pa.Table:
@@ -87,14 +87,21 @@ class ShardedIndex:
 
 
 def usable_vectors(table: DataFrame) -> DataFrame:
-    """`vec_id`, and `embedding` as doubles, of the rows that have both, with finite components.
+    """`vec_id` and `embedding` of the rows that have both, with finite components.
 
-    An id that comes more than once keeps its smallest vector.
+    Single precision stays as it is, to be widened only inside tasks; other numbers become doubles.
     """
-    vectors = table.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    is_single = table.schema["embedding"].dataType.elementType == FloatType()
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    vectors = table.select(F.col("vec_id").cast("long"), embedding)
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    complete = vectors.where(F.isnotnull("vec_id") & (F.size("embedding") > 0) & finite)
-    return complete.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return vectors.where(F.isnotnull("vec_id") & (F.size("embedding") > 0) & finite)
+
+
+def _one_per_id(vectors: DataFrame, dimension: int) -> DataFrame:
+    """The vectors of one length. An id that comes more than once keeps its smallest."""
+    fitting = vectors.where(F.size("embedding") == dimension)
+    return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def best_matches(matches: DataFrame, best_first: Column, k: int) -> DataFrame:
