@@ -251,8 +251,7 @@ class Scripted:
         return SimpleNamespace(importances=lambda: {n: hits.get(n, 0) for n in data.features})
 
 
-def test_no_counted_fit_holds_a_feature_after_its_rejection(data, monkeypatch):
-    monkeypatch.setattr(selection, "MIN_BATCH", 6)
+def test_no_counted_fit_holds_a_feature_after_its_rejection(data):
     recipe = Scripted()
     verdicts = selection.shadow_selection(recipe, data, max_rounds=15)
     last_round = {v.feature: v.num_rounds if v.decision == "rejected" else 15 for v in verdicts}
