@@ -1,17 +1,20 @@
 """Removal of runs of lines that the corpus repeats, such as notices, menus and quoted passages.
 
-A rolling hash over the hashes of the last lines decides where a chunk ends. Boundaries thus depend
-on content rather than position, and a passage is cut alike wherever it stands, apart from a line
-or two at its edges. Chunks are first counted by their hash alone. Only those whose hash repeats
-have their bytes fetched and compared, so a collision never removes anything.
+A rolling hash over the hashes of a few lines picks *anchors*, and a text is cut before and after
+each. Its chunks are the anchors and the stretches between them. A boundary depends on its anchor's
+lines alone, so a passage is cut alike from its first anchor to its last, wherever it stands.
+Chunks are first counted by their hash. Only those whose hash repeats have their bytes fetched and
+compared, so a collision never removes anything.
 
 No step groups a chunk's occurrences in one task: aggregations by chunk combine before the shuffle,
 and all joins are by document.
 """
 
+from bisect import bisect_left, bisect_right
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import xxhash
 from pyspark.sql import DataFrame
@@ -28,54 +31,67 @@ _SPAN = "struct<start: int, stop: int>"
 
 @dataclass(frozen=True)
 class Chunking:
-    """Where chunks end. Blank lines are neither hashed nor counted.
+    """Where chunks begin and end. Blank lines are neither hashed nor counted.
 
     Attributes:
-        window: how many lines the rolling hash covers.
-        divisor: a chunk may end where the rolling hash is divisible by it.
-        min_lines: the fewest lines in a chunk. A shorter rest at the end of a text always stays.
-        max_lines: the most lines in a chunk.
-        min_bytes: chunks below this size always stay, since they may repeat by chance.
+        window: how many lines the rolling hash covers; also the fewest lines in a chunk.
+        divisor: a window is an anchor if its hash is divisible by this.
+        max_lines: a longer stretch between anchors is cut after every so many lines.
+        min_bytes: the fewest bytes in a chunk's lines, since less may repeat by chance.
     """
 
     window: int = 2
     divisor: int = 2
-    min_lines: int = 2
     max_lines: int = 16
     min_bytes: int = 48
 
     def __post_init__(self) -> None:
-        if min(self.window, self.divisor) < 1 or not 2 <= self.min_lines <= self.max_lines:
-            raise ValueError("chunks need a window, a divisor and at least two lines")
+        if self.divisor < 1 or not 2 <= self.window <= self.max_lines:
+            raise ValueError("chunks need a divisor and a window of at least two lines")
 
     def spans(self, lines: list[bytes]) -> list[tuple[int, int]]:
-        """Each chunk's first line, and the line after its last."""
+        """Each chunk's first line, and the line after its last. Chunks may overlap.
+
+        A piece that is too small takes in the lines after it, or at the text's end those before.
+        """
+        numbers = [number for number, line in enumerate(lines) if line and not line.isspace()]
+        filled = [lines[number] for number in numbers]
+        offsets = list(accumulate(map(len, filled), initial=0))
+        last_start = bisect_right(offsets, offsets[-1] - self.min_bytes) - 1
+        last_start = min(last_start, len(filled) - self.window)
+        if last_start < 0:
+            return []
+        spans = set()
+        for start, stop in self._pieces(filled):
+            start = min(start, last_start)
+            enough = max(start + self.window, bisect_left(offsets, offsets[start] + self.min_bytes))
+            spans.add((numbers[start], numbers[max(stop, enough) - 1] + 1))
+        return sorted(spans)
+
+    def _pieces(self, lines: list[bytes]) -> Iterator[tuple[int, int]]:
         outgoing_factor = pow(_BASE, self.window, _MODULUS)
         recent = deque([0] * self.window)
-        rolling, members, spans = 0, [], []
-        for number, line in enumerate(lines):
-            if not line or line.isspace():
-                continue
+        rolling = covered = 0
+        for stop, line in enumerate(lines, start=1):
             recent.append(xxhash.xxh3_64_intdigest(line))
             rolling = (rolling * _BASE + recent[-1] - recent.popleft() * outgoing_factor) % _MODULUS
-            members.append(number)
-            at_boundary = rolling % self.divisor == 0 or len(members) == self.max_lines
-            if at_boundary and len(members) >= self.min_lines:
-                spans.append((members[0], number + 1))
-                members = []
-        if len(members) >= self.min_lines:
-            spans.append((members[0], members[-1] + 1))
-        return spans
+            if stop >= self.window and rolling % self.divisor == 0:
+                yield from self._stretch(covered, stop - self.window)
+                yield stop - self.window, stop
+                covered = stop
+        yield from self._stretch(covered, len(lines))
+
+    def _stretch(self, start: int, stop: int) -> list[tuple[int, int]]:
+        return [(n, min(n + self.max_lines, stop)) for n in range(start, stop, self.max_lines)]
 
     def digest(self, chunk: bytes) -> int:
         """The hash by which chunks are counted."""
         return xxhash.xxh3_64_intdigest(chunk) >> 1
 
     def chunks(self, text: bytes) -> list[tuple[tuple[int, int], int]]:
-        """The span and the hash of every chunk that is large enough to be removed."""
+        """The span and the hash of every chunk."""
         lines = text.split(b"\n")
-        contents = ((span, b"\n".join(lines[slice(*span)])) for span in self.spans(lines))
-        return [(span, self.digest(data)) for span, data in contents if len(data) >= self.min_bytes]
+        return [(span, self.digest(b"\n".join(lines[slice(*span)]))) for span in self.spans(lines)]
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -83,7 +99,8 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
     The first occurrence is the earliest in the document with the smallest `doc_id`, null ids last.
     Two columns are added, or replaced if they exist: `removed_spans`, the `start` and `stop` of
-    each cut in lines of the original text, from 0, and `removed_lines`.
+    each cut in lines of the original text, from 0, and `removed_lines`. Only lines that also stand
+    at an earlier place are cut, so the corpus keeps every distinct line.
 
     Null and empty texts, single lines however long, and texts without a repeated chunk come back
     unchanged. A text may end up empty. Rows that are equal in id and text are one document, and
@@ -102,15 +119,19 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     marked = rows.join(removals.hint("shuffle_hash"), "key", "left")
 
     spans = F.coalesce("spans", F.array())
-    shortened = map_values(_without, "string", F.when(F.size(spans) > 0, text), spans)
-    line_count = F.aggregate(spans, F.lit(0), lambda n, span: n + span["stop"] - span["start"])
+    cut = marked.select(
+        "row",
+        map_values(_without, "string", F.when(F.size(spans) > 0, text), spans).alias("shortened"),
+        map_values(_merged, f"array<{_SPAN}>", spans).alias("cuts"),
+    )
+    line_count = F.aggregate("cuts", F.lit(0), lambda n, span: n + span["stop"] - span["start"])
     result = (
         F.col("row")
         .withField("text", F.coalesce("shortened", text))
-        .withField("removed_spans", spans)
+        .withField("removed_spans", F.col("cuts"))
         .withField("removed_lines", line_count)
     )
-    return marked.withColumn("shortened", shortened).select(result.alias("row")).select("row.*")
+    return cut.select(result.alias("row")).select("row.*")
 
 
 def _suspects(chunks: DataFrame) -> DataFrame:
@@ -146,11 +167,22 @@ def _first_occurrences(suspected: DataFrame) -> DataFrame:
     )
 
 
+def _merged(spans: list[dict]) -> list[tuple[int, int]]:
+    """Ascending spans, with those that overlap or touch made one."""
+    merged = []
+    for span in spans:
+        if merged and span["start"] <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], span["stop"])
+        else:
+            merged.append((span["start"], span["stop"]))
+    return merged
+
+
 def _without(text: str | None, spans: list[dict]) -> str | None:
     if text is None:
         return None
     lines, kept, position = text.split("\n"), [], 0
-    for span in spans:
-        kept += lines[position : span["start"]]
-        position = span["stop"]
+    for start, stop in _merged(spans):
+        kept += lines[position:start]
+        position = stop
     return "\n".join(kept + lines[position:])

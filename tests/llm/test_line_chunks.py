@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from coursecast.llm.line_chunks import Chunking, remove_repeated_chunks
 from tests.llm.made_up import CLASHING_NAMES, awkward_table, odd_documents, prose
@@ -27,7 +29,7 @@ def deduplicate_by_hand(docs, chunking):
         split, cut = text.encode().split(b"\n"), set()
         for start, stop in chunking.spans(split):
             chunk = b"\n".join(split[start:stop])
-            if len(chunk) >= chunking.min_bytes and chunk in seen:
+            if chunk in seen:
                 cut.update(range(start, stop))
             seen.add(chunk)
         kept = b"\n".join(line for n, line in enumerate(split) if n not in cut)
@@ -44,12 +46,29 @@ def test_boundaries_resist_shifts():
     assert all(inner_chunks(shift) == inner_chunks(0) for shift in range(1, 30))
 
 
-def test_chunks_follow_each_other_and_keep_their_size_limits():
-    spans = Chunking(divisor=50, max_lines=5).spans([line.encode() for line in lines(0, 203)])
-    assert [start for start, _ in spans] == [0, *[stop for _, stop in spans[:-1]]]
+@pytest.mark.parametrize("divisor", [1, 2, 50])
+def test_chunks_cover_every_line_and_keep_their_size_limits(divisor):
+    spans = Chunking(divisor=divisor, max_lines=5).spans([line.encode() for line in lines(0, 203)])
+    assert {number for span in spans for number in range(*span)} == set(range(203))
     assert {stop - start for start, stop in spans} <= {2, 3, 4, 5}
 
 
+@given(st.lists(st.sampled_from([b"", b" ", b"}", b"Home", b"About us", b"long line " * 9])))
+def test_no_chunk_is_small_enough_to_repeat_by_chance(text):
+    for span in Chunking().spans(text):
+        filled = [line for line in text[slice(*span)] if line.strip()]
+        assert len(filled) >= 2 and sum(map(len, filled)) >= Chunking().min_bytes
+
+
+def test_a_copy_leaves_no_stub_however_short_its_lines(spark):
+    menu = "\n".join(f"Item {n}" for n in range(20))
+    texts = [menu, *["\n".join(lines(f"copy {count}", count)) for count in range(2, 12)]]
+    docs = [(doc_id, text, "a") for doc_id, text in enumerate(texts * 2)]
+    result = remove_repeated_chunks(awkward_table(spark, docs)).orderBy("doc_id").collect()
+    assert [row.text for row in result] == texts + [""] * len(texts)
+    assert result[len(texts)].removed_spans == [(0, 20)]
+
+
 @pytest.mark.usefixtures("large_scale")
 @pytest.mark.parametrize("colliding", [False, True])
 def test_only_byte_identical_repeats_are_removed(spark, monkeypatch, colliding):
@@ -59,6 +78,10 @@ def test_only_byte_identical_repeats_are_removed(spark, monkeypatch, colliding):
     found = [(row.doc_id, row.text, row.removed_lines) for row in result]
     assert in_order(found) == in_order(deduplicate_by_hand(corpus(), Chunking()))
 
+    def distinct_lines(docs):
+        return {line for _, text, _ in docs for line in (text or "").split("\n")}
+
+    assert distinct_lines(found) == distinct_lines(corpus())
     removed = {doc_id: count for doc_id, _, count in found}
     assert removed[1] == removed[30] == removed[32] == 0
     assert min(removed[n] for n in (*range(2, 25), 31)) >= 20
