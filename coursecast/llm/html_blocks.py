@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 # Where text stands: unmarked, in the marked article, in the site's furniture, or out of sight.
@@ -29,6 +30,9 @@ _FURNITURE_WORDS = frozenset(
     "menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
     "reply share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+_HEADER_WORDS = frozenset("banner header masthead".split())
+# The elements in which sites wrap a whole page, whatever they call them.
+_WRAPPERS = frozenset("article div form section table td tr".split())
 # Class names such as has-sidebar describe a layout or a topic, not the element itself.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -63,15 +67,27 @@ class _Element(NamedTuple):
 
 def split_blocks(html: str) -> list[Block]:
     """The visible blocks of a page, with references decoded and white space collapsed."""
-    splitter = _Splitter()
+    return _split(html, frozenset()).blocks
+
+
+def split_unwrapped(html: str) -> list[Block]:
+    """`split_blocks`, except that no wrapper around an `<h1>` counts as furniture.
+
+    Some sites put their article in a `<form>` or in a `<div class="content-sidebar-wrap">`.
+    """
+    return _split(html, frozenset(_split(html, frozenset()).around_title)).blocks
+
+
+def _split(html: str, around_title: frozenset[int]) -> "_Splitter":
+    splitter = _Splitter(around_title)
     # Marked sections mean nothing in HTML, and the standard parser rejects unknown ones.
     splitter.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
     splitter.close()
     splitter.end_block()
-    return splitter.blocks
+    return splitter
 
 
-def _zone(tag: str, attributes: dict[str, str | None], outer: int) -> int:
+def _zone(tag: str, attributes: dict[str, str | None], outer: int, is_wrapper: bool) -> int:
     if outer == HIDDEN or tag in _INVISIBLE:
         return HIDDEN
     if "hidden" in attributes or _NOT_SHOWN.search(attributes.get("style") or ""):
@@ -82,18 +98,23 @@ def _zone(tag: str, attributes: dict[str, str | None], outer: int) -> int:
     if attributes and tag not in ("html", "body"):
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
         words = {word.lower() for word in _NAME_PART.findall(_DESCRIPTIVE_CLASS.sub("", names))}
-    if outer == FURNITURE or tag in _FURNITURE or words & _FURNITURE_WORDS:
+    if outer == FURNITURE or (not is_wrapper and (tag in _FURNITURE or words & _FURNITURE_WORDS)):
         return FURNITURE
-    if outer != ARTICLE and (tag == "header" or "header" in words):
+    if outer != ARTICLE and (tag == "header" or words & _HEADER_WORDS):
         return FURNITURE
     return ARTICLE if tag == "article" or attributes.get("itemprop") == "articleBody" else outer
 
 
 class _Splitter(HTMLParser):
-    """Tracks the open elements, closing those that a page leaves open as a browser would."""
+    """Tracks the open elements, closing those that a page leaves open as a browser would.
+
+    It notes in `around_title` the numbers of the elements that hold an `<h1>`. Those that an
+    earlier reading of the page noted are taken for wrappers.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, around_title: frozenset[int]) -> None:
         super().__init__(convert_charrefs=True)
+        self.around_title = set(around_title)
         self.blocks: list[Block] = []
         self.open = [_Element("", 0, UNMARKED, False, 0)]
         self.open_tags: Counter[str] = Counter()
@@ -111,12 +132,16 @@ class _Splitter(HTMLParser):
             self.handle_data(" ")
         elif tag == "a":
             self.handle_endtag("a")
+        if tag == "h1":
+            numbers = (element.number for element in reversed(self.open))
+            self.around_title |= set(takewhile(lambda n: n not in self.around_title, numbers))
         if tag not in _VOID:
+            self.elements += 1
             outer, attributes = self.open[-1], dict(attrs)
-            zone = _zone(tag, attributes, outer.zone)
+            is_wrapper = self.elements in self.around_title and tag in _WRAPPERS
+            zone = _zone(tag, attributes, outer.zone, is_wrapper)
             in_link = outer.in_link or (tag == "a" and "href" in attributes)
             depth = len(self.open) if tag in _BLOCKS and zone != HIDDEN else outer.block_depth
-            self.elements += 1
             self.open.append(_Element(tag, self.elements, zone, in_link, depth))
             self.open_tags[tag] += 1
 

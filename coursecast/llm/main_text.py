@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursecast.llm.html_blocks import ARTICLE, FURNITURE, Block, split_blocks
+from coursecast.llm.html_blocks import ARTICLE, FURNITURE, Block, split_blocks, split_unwrapped
 from coursecast.llm.workers import map_values, utf8
 
 GOOD, BAD, PLAUSIBLE, SHORT = "good", "bad", "plausible", "short"
@@ -75,8 +75,15 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    """The main text of one page."""
+    """The main text of one page. One that seems to be all furniture is read again unwrapped."""
     blocks = split_blocks(html)
+    text = _good_text(blocks, rules)
+    if not text and any(block.tag == "h1" and block.zone == FURNITURE for block in blocks):
+        return _good_text(split_unwrapped(html), rules)
+    return text
+
+
+def _good_text(blocks: Sequence[Block], rules: BlockRules) -> str:
     article = _marked_article(blocks)
     blocks = article or blocks
     labels = [classify_block(block, rules, in_article=bool(article)) for block in blocks]

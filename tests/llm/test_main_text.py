@@ -60,6 +60,21 @@ def test_furniture_goes_even_if_it_reads_like_prose(wrapper, furniture):
     assert main_text(f'<title>T</title><body class="ad"><div class="has-sidebar">{body}') == PROSE
 
 
+@pytest.mark.parametrize(
+    "wrapper", ["form", 'div class="content-sidebar-wrap"', 'article class="post comments-open"']
+)
+def test_a_wrapper_named_like_furniture_does_not_hide_the_article(wrapper):
+    comments = f'<div class="comments"><article><p>{OTHER_PROSE}</article></div>'
+    page = f"<nav>{LINKS}</nav><{wrapper}><h1>Flood</h1><p>{PROSE}</p>{comments}"
+    assert main_text(page) == f"Flood {PROSE}"
+
+
+@pytest.mark.parametrize("header", ["header", 'div id="masthead"'])
+def test_a_page_of_nothing_but_furniture_has_no_text(header):
+    top = f"<{header}><h1>Daily Paper</h1><p>{OTHER_PROSE}</{header.split()[0]}>"
+    assert main_text(f"<form>{top}<footer>{OTHER_PROSE}</footer></form>") == ""
+
+
 def test_a_marked_article_keeps_its_short_and_odd_blocks_but_not_its_link_lists():
     page = f"<p>{OTHER_PROSE}<article><h1>Fares</h1><p>{KEYWORDS}<p>End.<h2>More</h2>{LINKS}"
     assert main_text(page) == f"Fares {KEYWORDS} End."
