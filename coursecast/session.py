@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     # Jobs scan the same four logs again and again; keep their compiled code, in one class loader.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Every stage allocates one such block for its code, and boosting runs thousands of stages.
+    "spark.broadcast.blockSize": "512k",
     # Streaming state never expires, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
