@@ -173,6 +173,17 @@ def test_boosting_really_stops_twenty_rounds_after_its_best(spark, medium_dir, m
     assert history.train_auc.iloc[-1] > history.train_auc[0]
 
 
+def test_tuning_lists_every_trial_and_marks_the_first_best(spark, medium_dir):
+    trials = assessment.tune_boosting(spark, medium_dir, replace(SHORT_SEARCH, max_trials=4))
+    trials = trials.orderBy("trial_no").toPandas()
+    assert trials.trial_no.tolist() == [1, 2, 3, 4]
+    assert set(trials.booster) == {"tree", "linear"}
+    assert trials.max_depth.isna().equals(trials.booster == "linear")
+    assert trials.num_rounds.isna().equals(trials.objective.isna())
+    assert trials.index[trials.is_best].tolist() == [trials.objective.idxmax()]
+    assert trials.objective.max() > 0.7
+
+
 def test_selection_confirms_correct_answers(spark, medium_dir):
     verdicts = explanation.shadow_feature_selection(spark, medium_dir, QUICK)
     assert ("correct", 8, 8, "confirmed") in rows(verdicts)
