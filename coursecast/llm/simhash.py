@@ -152,10 +152,14 @@ def _label_close_values(values: np.ndarray, buckets: np.ndarray, radius: int) ->
     return labels
 
 
-def _with_roots(docs: DataFrame, simhash: SimHash) -> DataFrame:
-    """Per row: its `key`, its `fingerprint`, and `root`, the smallest fingerprint of its group."""
+def _fingerprints(docs: DataFrame, simhash: SimHash) -> DataFrame:
+    """Every row's `key` and `fingerprint`."""
     fingerprint = map_values(simhash.fingerprint, "long", utf8("text")).alias("fingerprint")
-    prints = checkpoint(docs.select(row_key("doc_id", "text").alias("key"), fingerprint))
+    return checkpoint(docs.select(row_key("doc_id", "text").alias("key"), fingerprint))
+
+
+def _with_roots(prints: DataFrame, simhash: SimHash) -> DataFrame:
+    """Add `root`, the smallest fingerprint of each row's group."""
     roots = connected_components(link_fingerprints(prints, simhash)).toDF("fingerprint", "root")
     rooted = attach_salted(prints, roots, ["fingerprint"], spread_by="key")
     return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
@@ -172,7 +176,7 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
     have the fingerprint zero and are linked like any other. A null id names a group only if the
     group has no other. Further columns are ignored, and no rows give no rows.
     """
-    rooted = checkpoint(_with_roots(docs, simhash))
+    rooted = checkpoint(_with_roots(_fingerprints(docs, simhash), simhash))
     return attach_salted(rooted, _first_of_each_group(rooted), ["root"], spread_by="key").select(
         F.col("key.id").alias("doc_id"),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
@@ -185,7 +189,11 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
 
     Rows keep all their columns. Ties in the id are broken by a hash of the text.
     """
-    firsts = _first_of_each_group(_with_roots(docs, simhash))
+    prints = _fingerprints(docs, simhash)
+    firsts = _first_of_each_group(_with_roots(prints, simhash))
     keepers = checkpoint(firsts.select(F.col("first").alias("key")))
-    rows = keyed_rows(docs, row_key("doc_id", "text")).dropDuplicates(["key"])
+    rows = keyed_rows(docs, row_key("doc_id", "text"))
+    # Dropping repeated rows sorts every text twice, so the narrow table is asked if there are any.
+    if not prints.groupBy("key").count().where(F.col("count") > 1).isEmpty():
+        rows = rows.dropDuplicates(["key"])
     return rows.join(keepers.hint("shuffle_hash"), "key").select("row.*")

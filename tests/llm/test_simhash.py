@@ -107,3 +107,8 @@ def test_groups_equal_those_of_all_pairs_and_one_of_each_stays(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert simhash.near_duplicate_groups(awkward_table(spark, [])).isEmpty()
+
+
+def test_texts_are_not_sorted_unless_rows_repeat(spark, sample_dir, capsys):
+    simhash.drop_near_duplicates(spark.read.parquet(f"{sample_dir}/documents.parquet")).explain()
+    assert "Sort" not in capsys.readouterr().out
