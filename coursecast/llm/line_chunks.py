@@ -3,6 +3,8 @@
 A rolling hash over the hashes of a few lines picks *anchors*, and a text is cut before and after
 each. Its chunks are the anchors and the stretches between them. A boundary depends on its anchor's
 lines alone, so a passage is cut alike from its first anchor to its last, wherever it stands.
+A whole paragraph on one unwrapped line is a passage too, and so a further chunk by itself.
+
 Chunks are first counted by their hash. Only those whose hash repeats have their bytes fetched and
 compared, so a collision never removes anything.
 
@@ -34,16 +36,19 @@ class Chunking:
     """Where chunks begin and end. Blank lines are neither hashed nor counted.
 
     Attributes:
-        window: how many lines the rolling hash covers; also the fewest lines in a chunk.
+        window: how many lines the rolling hash covers; also the fewest lines between two cuts.
         divisor: a window is an anchor if its hash is divisible by this.
         max_lines: a longer stretch between anchors is cut after every so many lines.
         min_bytes: the fewest bytes in a chunk's lines, since less may repeat by chance.
+        paragraph_words: a line with more words than this is a paragraph. None spares single lines
+            however long they are.
     """
 
     window: int = 2
     divisor: int = 2
     max_lines: int = 16
     min_bytes: int = 48
+    paragraph_words: int | None = 50
 
     def __post_init__(self) -> None:
         if self.divisor < 1 or not 2 <= self.window <= self.max_lines:
@@ -59,15 +64,19 @@ class Chunking:
         offsets = list(accumulate(map(len, filled), initial=0))
         last_start = bisect_right(offsets, offsets[-1] - self.min_bytes) - 1
         last_start = min(last_start, len(filled) - self.window)
+        spans = {(number, number + 1) for number in numbers if self._is_paragraph(lines[number])}
         if last_start < 0:
-            return []
-        spans = set()
+            return sorted(spans)
         for start, stop in self._pieces(filled):
             start = min(start, last_start)
             enough = max(start + self.window, bisect_left(offsets, offsets[start] + self.min_bytes))
             spans.add((numbers[start], numbers[max(stop, enough) - 1] + 1))
         return sorted(spans)
 
+    def _is_paragraph(self, line: bytes) -> bool:
+        words = self.paragraph_words
+        return words is not None and len(line.split(maxsplit=words)) > words
+
     def _pieces(self, lines: list[bytes]) -> Iterator[tuple[int, int]]:
         outgoing_factor = pow(_BASE, self.window, _MODULUS)
         recent = deque([0] * self.window)
@@ -102,7 +111,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     each cut in lines of the original text, from 0, and `removed_lines`. Only lines that also stand
     at an earlier place are cut, so the corpus keeps every distinct line.
 
-    Null and empty texts, single lines however long, and texts without a repeated chunk come back
+    Null and empty texts, and texts without a repeated chunk however long they are, come back
     unchanged. A text may end up empty. Rows that are equal in id and text are one document, and
     each gets that document's result. No rows give no rows.
     """

@@ -69,6 +69,16 @@ def test_a_copy_leaves_no_stub_however_short_its_lines(spark):
     assert result[len(texts)].removed_spans == [(0, 20)]
 
 
+def test_a_repeated_paragraph_goes_but_a_repeated_sentence_stays(spark):
+    paragraph, sentence = prose("paragraph", 51), prose("sentence", 50)
+    own = [[*lines(n, 2), sentence, *lines(-n, 2)] for n in (1, 2, 3)]
+    texts = ["\n".join([first, paragraph, *rest]) for first, *rest in own] + [paragraph]
+    docs = awkward_table(spark, [(doc_id, text, "a") for doc_id, text in enumerate(texts)])
+    result = remove_repeated_chunks(docs).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [texts[0], *map("\n".join, own[1:]), ""]
+    assert Chunking(paragraph_words=None).spans([paragraph.encode()]) == []
+
+
 @pytest.mark.usefixtures("large_scale")
 @pytest.mark.parametrize("colliding", [False, True])
 def test_only_byte_identical_repeats_are_removed(spark, monkeypatch, colliding):
