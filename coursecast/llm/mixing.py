@@ -21,6 +21,8 @@ from coursecast.operators.tables import union_all
 from coursecast.runtime import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
+# The most repeats of one row that are made in one place.
+REPEATS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -53,71 +55,87 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """How often the mix takes each row of `docs` (`doc_id`, `text`, `source`).
 
     Returns `doc_id`, `size` in words, `source_size`, the source's `target`, the words `taken`,
-    `source`, `copies` and `rows`. A source misses its target by at most half of one document: the
-    last one undecided, which is rounded to the nearer side.
+    `source` and `copies`. A source misses its target by at most half of one document: the last
+    one undecided, which is rounded to the nearer side.
 
     A null source is a source of its own, and a null id is an id like any other. Null and empty
-    texts have size 0 and never get a fractional copy. Rows equal in id, text and source are
-    decided together and listed once, with their number in `rows`. Other columns are ignored, and
-    no rows give no rows.
+    texts have size 0 and never get a fractional copy. Repeated rows are each decided and listed
+    by themselves, however many they are. Other columns are ignored, and no rows give no rows.
     """
     return _decide(docs, mix).select(
         F.col("key.id").alias("doc_id"),
         "size",
         "source_size",
         "target",
-        (F.col("words") * F.col("copies")).alias("taken"),
+        (F.col("size") * F.col("copies")).alias("taken"),
         F.col("origin.name").alias("source"),
         "copies",
-        "rows",
     )
 
 
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of `docs` with all their columns, each as many times as `plan_mix` says."""
-    taken = checkpoint(_decide(docs, mix).where(F.col("copies") > 0).select("key", "copies"))
-    joined = keyed_rows(docs, _key()).join(taken.hint("shuffle_hash"), "key")
-    return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    """The rows of `docs` with all their columns, each as many times as `plan_mix` says.
+
+    Where rows are equal in id, text and source, their copies have the other columns of one of them.
+    """
+    totals = F.count("*").alias("rows"), F.sum("copies").alias("times")
+    taken = checkpoint(_decide(docs, mix).groupBy("key").agg(*totals).where(F.col("times") > 0))
+    most_rows, most_times = taken.agg(F.max("rows"), F.max("times")).fillna(0).first()
+    rows = keyed_rows(docs, _key())
+    if most_rows > 1:
+        rows = rows.dropDuplicates(["key"])
+    return _repeated(rows.join(taken.hint("shuffle_hash"), "key"), most_times).select("row.*")
 
 
 def _key() -> Column:
     return row_key("doc_id", "text", "source")
 
 
+def _repeated(table: DataFrame, most_times: int) -> DataFrame:
+    """Each row as many `times` as it says, numbered by `twin`. Many repeats go to many tasks."""
+    last = F.col("times") - 1
+    blocks = table.withColumn("twin", F.explode(F.sequence(F.lit(0), last, F.lit(REPEATS_AT_ONCE))))
+    if most_times > REPEATS_AT_ONCE:
+        tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = blocks.repartition(tasks, "key", "twin")
+    twins = F.sequence("twin", F.least(F.col("twin") + REPEATS_AT_ONCE - 1, last))
+    return blocks.withColumn("twin", F.explode(twins))
+
+
 def _decide(docs: DataFrame, mix: Mix) -> DataFrame:
     origin = F.struct(F.isnull("source").alias("unnamed"), F.col("source").alias("name"))
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long")
     sized = docs.select(origin.alias("origin"), _key().alias("key"), size.alias("size"))
-    units = checkpoint(
-        sized.groupBy(*sized.columns).agg(F.count("*").alias("rows"), F.sum("size").alias("words"))
-    )
-    sources = checkpoint(_targets(units, mix))
+    distinct = checkpoint(sized.groupBy(*sized.columns).agg(F.count("*").alias("times")))
+    sources = checkpoint(_targets(distinct, mix))
+    most_leaves, most_times = sources.agg(F.max("leaves"), F.max("most_times")).fillna(1).first()
+    ticket = F.xxhash64("key", "twin", F.lit(mix.seed))
+    units = _repeated(distinct, most_times).withColumn("ticket", ticket)
     rate = F.zeroifnull(F.try_divide("target", "source_size"))
-    leaves = attach_salted(units, sources, ["origin"], spread_by="key").select(
+    leaves = attach_salted(units, sources, ["origin"], spread_by="ticket").select(
         "origin",
-        F.pmod(F.xxhash64("key", F.lit(mix.seed)), "leaves").alias("node"),
+        F.pmod("ticket", "leaves").alias("node"),
         F.struct(
-            "words",
-            "key",
-            ((rate - F.floor(rate)) * F.col("words")).alias("mass"),
+            *["size", "ticket", "key", "source_size", "target"],
+            ((rate - F.floor(rate)) * F.col("size")).alias("mass"),
             F.floor(rate).cast("int").alias("copies"),
-            *["size", "rows", "source_size", "target"],
         ).alias("unit"),
     )
-    most_leaves = sources.agg(F.max("leaves")).first()[0] or 1
     rounded = _reduce_up_the_tree(leaves, most_leaves, mix).select("origin", "unit.*")
-    extra = (F.col("mass") > F.col("words") / 2).cast("int")
+    extra = (F.col("mass") > F.col("size") / 2).cast("int")
     return rounded.withColumn("copies", F.col("copies") + extra)
 
 
-def _targets(units: DataFrame, mix: Mix) -> DataFrame:
-    """Per source: `source_size`, `target`, and how many `leaves` its tree has.
+def _targets(distinct: DataFrame, mix: Mix) -> DataFrame:
+    """Per source: `source_size`, `target`, its tree's `leaves`, and the `most_times` of a row.
 
     Targets are `min(cap, level * weight)`. With sources in the order in which they reach their
     caps, the level is the largest of (budget - caps before) / (weights from here on).
     """
-    sources = units.groupBy("origin").agg(
-        F.sum("words").alias("source_size"), F.ceil(F.count("*") / mix.fan_in).alias("leaves")
+    sources = distinct.groupBy("origin").agg(
+        F.sum(F.col("size") * F.col("times")).alias("source_size"),
+        F.ceil(F.sum("times") / mix.fan_in).alias("leaves"),
+        F.max("times").alias("most_times"),
     )
     weight, cap = F.col("weight"), F.col("source_size") * float(mix.max_copies)
     weighted = checkpoint(_with_weight(sources, mix.weights))
@@ -143,7 +161,7 @@ def _with_weight(sources: DataFrame, weights: Mapping | Sequence[float]) -> Data
 
 
 def _reduce_up_the_tree(undecided: DataFrame, nodes: int, mix: Mix) -> DataFrame:
-    """Every unit once, its `mass` moved to 0 or all its `words`, but for one unit per source."""
+    """Every unit once, its `mass` moved to 0 or all its `size`, but for one unit per source."""
     decided, level = [], 0
     while True:
         members = undecided.groupBy("origin", "node").agg(
@@ -169,13 +187,13 @@ def _pivot_all(units: Column, salt: Column) -> Column:
         holder = state["undecided"]
         total = holder["mass"] + newcomer["mass"]
         # The holder's mass goes to one end of its range, with the odds that keep its mean.
-        high = F.least(holder["words"].cast("double"), total)
-        low = F.greatest(total - newcomer["words"], F.lit(0.0))
-        draw = F.shiftrightunsigned(F.xxhash64(newcomer["key"], salt), 11) / float(1 << 53)
+        high = F.least(holder["size"].cast("double"), total)
+        low = F.greatest(total - newcomer["size"], F.lit(0.0))
+        draw = F.shiftrightunsigned(F.xxhash64(newcomer["ticket"], salt), 11) / float(1 << 53)
         mass = F.when(draw * (high - low) < holder["mass"] - low, high).otherwise(low)
         first, second = holder.withField("mass", mass), newcomer.withField("mass", total - mass)
         return F.when(
-            (mass == 0) | (mass == holder["words"]),
+            (mass == 0) | (mass == holder["size"]),
             outcome(F.concat(state["decided"], F.array(first)), second),
         ).otherwise(outcome(F.concat(state["decided"], F.array(second)), first))
 

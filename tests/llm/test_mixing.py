@@ -4,7 +4,7 @@ from itertools import cycle
 
 import pytest
 
-from coursecast.llm.mixing import WORD, Mix, mix_sources, plan_mix
+from coursecast.llm.mixing import REPEATS_AT_ONCE, WORD, Mix, mix_sources, plan_mix
 from tests.llm.made_up import awkward_table, odd_documents, prose
 
 MIX = Mix(weights=(3, 1, 2), budget=1.5, fan_in=8)
@@ -36,8 +36,8 @@ def test_sources_meet_their_targets_and_the_mix_follows_the_plan(spark, capsys):
         sizes[source] += len(re.findall(WORD, text or ""))
     plan = plan_mix(awkward_table(spark, corpus()), MIX).collect()
 
-    assert sum(row.rows for row in plan) == len(corpus())
-    assert all(row.copies <= 2 and row.taken == row.size * row.copies * row.rows for row in plan)
+    assert len(plan) == len(corpus())
+    assert all(row.copies <= 2 and row.taken == row.size * row.copies for row in plan)
     for source, target in targets_by_resharing(sizes, MIX).items():
         own = [row for row in plan if row.source == source]
         assert {row.source_size for row in own} == {sizes[source]}
@@ -48,7 +48,7 @@ def test_sources_meet_their_targets_and_the_mix_follows_the_plan(spark, capsys):
     reordered = awkward_table(spark, corpus()[::-1]).repartition(7)
     mixed, planned = mix_sources(reordered, MIX), Counter()
     for row in plan:
-        planned[row.doc_id] += row.copies * row.rows
+        planned[row.doc_id] += row.copies
     assert mixed.columns == reordered.columns
     assert Counter(row.doc_id for row in mixed.collect()) == +planned
     mixed.explain()
@@ -64,6 +64,17 @@ def test_long_and_short_documents_have_the_same_chance(spark):
     assert abs(plan.taken.sum() - plan.target.max()) <= 20
 
 
+def test_a_row_that_makes_up_most_of_its_source_is_taken_in_part(spark):
+    repeats = 3 * REPEATS_AT_ONCE + 5
+    docs = [(1, "same old row", "web")] * repeats + [(2, "another", "web")]
+    table, mix = awkward_table(spark, docs), Mix({"web": 1}, budget=1.4)
+    plan = plan_mix(table, mix).toPandas()
+    assert len(plan) == len(docs) and set(plan.copies) == {1, 2}
+    assert abs(plan.taken.sum() - 1.4 * (3 * repeats + 1)) <= 1.5
+    by_task = mix_sources(table, mix).selectExpr("spark_partition_id() AS task").toPandas().task
+    assert len(by_task) == plan.copies.sum() and by_task.value_counts().max() < repeats
+
+
 def test_no_documents_give_no_mix(spark):
     assert mix_sources(awkward_table(spark, []), MIX).isEmpty()
 
