@@ -6,10 +6,12 @@ judged alone, so in the second pass they inherit from their nearest decided neig
 
 Markup serves as a prior. Furniture such as `<nav>` or `class="comments"` is bad whatever it says.
 Where a page marks its article, the rest is bad, and the article's edges count as good neighbours.
+Reader comments without markup of their own are known by their heading.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import re
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -34,6 +36,12 @@ STOP_WORDS = frozenset(
     """.split()
 )
 _PUNCTUATION = ".,;:!?\"'()«»“”¿¡"
+# Headings over reader comments in the same languages. "Comments" alone may be an article's topic.
+_COMMENTS = "(comments?|repl(y|ies)|responses?|kommentare?|commentaires?|comentarios?)"
+_COMMENTS_HEADING = re.compile(
+    rf"(\d+|reader\S*|(add|leave|post) a) {_COMMENTS}( (on|to) .*)?|{_COMMENTS} ?\(\d+\)",
+    re.IGNORECASE,
+)
 
 
 @dataclass(frozen=True)
@@ -84,6 +92,7 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
 
 
 def _good_text(blocks: Sequence[Block], rules: BlockRules) -> str:
+    blocks = list(_with_comments_as_furniture(blocks, rules))
     article = _marked_article(blocks)
     blocks = article or blocks
     labels = [classify_block(block, rules, in_article=bool(article)) for block in blocks]
@@ -91,6 +100,20 @@ def _good_text(blocks: Sequence[Block], rules: BlockRules) -> str:
     return " ".join(block.text for block, label in zip(blocks, labels) if label == GOOD)
 
 
+def _with_comments_as_furniture(blocks: Sequence[Block], rules: BlockRules) -> Iterator[Block]:
+    """Comments follow the text, and run from their heading to the next one of as high a rank."""
+    after_text, comments_rank = False, None
+    for block in blocks:
+        if block.zone != FURNITURE:
+            if not block.is_heading:
+                after_text |= len(block.text) >= rules.short_chars
+            elif block.tag == "h1":
+                after_text, comments_rank = False, None
+            elif after_text and block.tag <= (comments_rank or "h6"):
+                comments_rank = block.tag if _COMMENTS_HEADING.fullmatch(block.text) else None
+        yield replace(block, zone=FURNITURE) if comments_rank else block
+
+
 def _marked_article(blocks: Sequence[Block]) -> list[Block]:
     """The blocks marked as the article, unless they are mere teasers beside the real text."""
     marked = [block for block in blocks if block.zone == ARTICLE]

@@ -80,6 +80,19 @@ def test_a_marked_article_keeps_its_short_and_odd_blocks_but_not_its_link_lists(
     assert main_text(page) == f"Fares {KEYWORDS} End."
 
 
+@pytest.mark.parametrize("wrapper", ["div", "article"])
+@pytest.mark.parametrize("title", ["2 Replies to Flood", "Reader comments", "Kommentare (12)"])
+def test_unmarked_comments_are_known_by_their_heading(wrapper, title):
+    comments = f"<h2>{title}</h2><p>{OTHER_PROSE}<h3>A visitor</h3><p>{OTHER_PROSE}"
+    page = f"<{wrapper}><h1>Flood</h1><p>{PROSE}{comments}<h2>Update</h2><p>{PROSE}"
+    assert main_text(page) == f"Flood {PROSE} Update {PROSE}"
+
+
+def test_a_comment_count_above_the_text_or_a_section_about_comments_hides_nothing():
+    page = f"<article><h1>Syntax</h1><h4>3 comments</h4><p>{PROSE}<h2>Comments</h2><p>{PROSE}"
+    assert main_text(page) == f"Syntax 3 comments {PROSE} Comments {PROSE}"
+
+
 def test_a_teaser_marked_as_an_article_does_not_displace_the_text():
     assert main_text(f"<div><p>{PROSE}</div>{LINKS}<article>Next: fares</article>") == PROSE
 
