@@ -3,6 +3,8 @@
 A rolling hash over the hashes of a few lines picks *anchors*, and a text is cut before and after
 each. Its chunks are the anchors and the stretches between them. A boundary depends on its anchor's
 lines alone, so a passage is cut alike from its first anchor to its last, wherever it stands.
+A short passage may hold no anchor, and a long one has lines beyond its outer anchors. So the
+smallest chunks that begin and that end at each line are taken too, which cover any passage whole.
 A whole paragraph on one unwrapped line is a passage too, and so a further chunk by itself.
 
 Chunks are first counted by their hash. Only those whose hash repeats have their bytes fetched and
@@ -58,19 +60,30 @@ class Chunking:
         """Each chunk's first line, and the line after its last. Chunks may overlap.
 
         A piece that is too small takes in the lines after it, or at the text's end those before.
+        Any run of at least `window` lines and `min_bytes` is covered by chunks that lie within it
+        and do not depend on the lines around it.
         """
         numbers = [number for number, line in enumerate(lines) if line and not line.isspace()]
         filled = [lines[number] for number in numbers]
         offsets = list(accumulate(map(len, filled), initial=0))
-        last_start = bisect_right(offsets, offsets[-1] - self.min_bytes) - 1
-        last_start = min(last_start, len(filled) - self.window)
+
+        def earliest_stop(start: int) -> int:
+            return max(start + self.window, bisect_left(offsets, offsets[start] + self.min_bytes))
+
+        def latest_start(stop: int) -> int:
+            enough = bisect_right(offsets, offsets[stop] - self.min_bytes) - 1
+            return min(stop - self.window, enough)
+
+        last_start = latest_start(len(filled))
         spans = {(number, number + 1) for number in numbers if self._is_paragraph(lines[number])}
         if last_start < 0:
             return sorted(spans)
+        runs = {(start, earliest_stop(start)) for start in range(last_start + 1)}
+        runs.update((latest_start(stop), stop) for stop in range(earliest_stop(0), len(offsets)))
         for start, stop in self._pieces(filled):
             start = min(start, last_start)
-            enough = max(start + self.window, bisect_left(offsets, offsets[start] + self.min_bytes))
-            spans.add((numbers[start], numbers[max(stop, enough) - 1] + 1))
+            runs.add((start, max(stop, earliest_stop(start))))
+        spans.update((numbers[start], numbers[stop - 1] + 1) for start, stop in runs)
         return sorted(spans)
 
     def _is_paragraph(self, line: bytes) -> bool:

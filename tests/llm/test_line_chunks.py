@@ -69,6 +69,30 @@ def test_a_copy_leaves_no_stub_however_short_its_lines(spark):
     assert result[len(texts)].removed_spans == [(0, 20)]
 
 
+def test_short_passages_between_differing_lines_go_whole(spark):
+    texts, expected = [], []
+    for seed in range(60):
+        passage = [prose(f"short {seed}/{n}", 26) for n in range(2 + seed % 3)]
+        first, second = lines(f"first {seed}", 4), lines(f"second {seed}", 4)
+        texts += ["\n".join([*own[:2], *passage, *own[2:]]) for own in (first, second)]
+        expected += [texts[-2], "\n".join(second)]
+    docs = awkward_table(spark, [(doc_id, text, "a") for doc_id, text in enumerate(texts)])
+    result = remove_repeated_chunks(docs).orderBy("doc_id").collect()
+    assert [row.text for row in result] == expected
+
+
+@given(st.lists(st.sampled_from(["", "}", "Home", "About us"])), st.integers(0, 9), st.integers())
+def test_shared_chunks_cover_a_passage_up_to_its_short_outer_lines(short, place, seed):
+    passage = ["Menu", *short[:place], prose(seed, 20), *short[place:], "End"]
+
+    def chunks(name):
+        before, after = lines(f"{name} {seed}", 2)
+        return set(Chunking().chunks("\n".join([before, *passage, after]).encode()))
+
+    covered = {number for span, _ in chunks("first") & chunks("second") for number in range(*span)}
+    assert covered == set(range(1, len(passage) + 1))
+
+
 def test_a_repeated_paragraph_goes_but_a_repeated_sentence_stays(spark):
     paragraph, sentence = prose("paragraph", 51), prose("sentence", 50)
     own = [[*lines(n, 2), sentence, *lines(-n, 2)] for n in (1, 2, 3)]
