@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -60,13 +60,14 @@ class Forest(Recipe):
         min_split: the fewest in a node that is split; met by asking half of it of each child.
         max_users: the most labelled learners that a fit learns from. Beyond it they are a seeded,
             stratified sample. This bounds the size of the model; everyone is still scored.
+            None learns from all of them.
     """
 
     num_trees: int = 100
     max_depth: int | None = None
     min_leaf: int = 10
     min_split: int = 2
-    max_users: int = 200_000
+    max_users: int | None = 200_000
     seed: int = SEED
 
     def fitter(self, data: TrainingSet, subsets: Sequence[Column]) -> Fitter:
@@ -74,7 +75,7 @@ class Forest(Recipe):
 
         def fit(no: int) -> FittedForest:
             learners, sizes = data.where(subsets[no]), class_sizes[no]
-            if sum(sizes) > self.max_users:
+            if self.max_users is not None and sum(sizes) > self.max_users:
                 positives = round(self.max_users * sizes[1] / sum(sizes))
                 sizes = self.max_users - positives, positives
                 learners = learners.sample(sizes, self.seed)
@@ -95,6 +96,9 @@ class Forest(Recipe):
 
         return fit
 
+    def unbounded(self) -> Forest:
+        return replace(self, max_users=None)
+
 
 @dataclass(frozen=True)
 class FittedForest:

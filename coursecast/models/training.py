@@ -197,5 +197,9 @@ class Recipe(ABC):
     def fit(self, data: TrainingSet) -> Model:
         return self.fit_each(data, [F.lit(True)])[0]
 
+    def unbounded(self) -> Recipe:
+        """The same recipe without any bound on how many learners a fit learns from."""
+        return self
+
     def with_setting(self, name: str, value: object) -> Recipe:
         return replace(self, **{name: value})

@@ -111,6 +111,18 @@ def test_learning_curves_grow_the_training_share_and_take_any_scorer(data):
     assert curves.cv_mean[2] > curves.cv_mean[3] > curves.train_mean[3]
 
 
+def test_a_learning_curve_fits_whole_shares_even_of_a_bounded_forest(data):
+    def curve(forest):
+        return evaluation.learning_curve(forest, data, [50, 100]).drop("fit_seconds").collect()
+
+    assert curve(FOREST.with_setting("max_users", 100)) == curve(FOREST)
+
+
+def test_a_learning_curve_does_not_count_the_stopping_holdout_as_fitted(data):
+    curve = evaluation.learning_curve(EarlyStopping(BOOSTER.booster, max_rounds=2), data, [100])
+    assert curve.first().train_users == 1_080 * 2 / 3
+
+
 def test_fit_seconds_are_those_of_single_fits_even_side_by_side(data, monkeypatch):
     model = FOREST.fit(data)
 
