@@ -5,7 +5,8 @@ running prose is good, and links and keyword lists are bad. Short or middling bl
 judged alone, so in the second pass they inherit from their nearest decided neighbours.
 
 Markup serves as a prior. Furniture such as `<nav>` or `class="comments"` is bad whatever it says.
-Where a page marks its article, the rest is bad, and the article's edges count as good neighbours.
+Where a page marks its article, the thresholds within it are milder and its edges count as good
+neighbours. The ordinary rules judge the rest, but ask for more prose above the article's headline.
 Reader comments without markup of their own are known by their heading.
 """
 
@@ -56,6 +57,7 @@ class BlockRules:
         high_stop_density: the share of stop words from which it is rich in them.
         max_link_density: the share of linked characters above which a block is bad.
         max_article_link_density: the same within a marked article.
+        min_preamble_chars: less prose than this above a marked article's headline is a notice.
     """
 
     stop_words: frozenset[str] = STOP_WORDS
@@ -65,6 +67,7 @@ class BlockRules:
     high_stop_density: float = 0.2
     max_link_density: float = 0.25
     max_article_link_density: float = 0.6
+    min_preamble_chars: int = 400
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -94,9 +97,18 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
 def _good_text(blocks: Sequence[Block], rules: BlockRules) -> str:
     blocks = list(_with_comments_as_furniture(blocks, rules))
     article = _marked_article(blocks)
-    blocks = article or blocks
-    labels = [classify_block(block, rules, in_article=bool(article)) for block in blocks]
-    labels = inherit_labels(blocks, labels, in_article=bool(article))
+    labels = [classify_block(block, rules, n in article) for n, block in enumerate(blocks)]
+    # The article is decided first, so that the blocks around it can inherit from it.
+    inner = inherit_labels([*article.values()], [labels[n] for n in article], in_article=True)
+    for n, label in zip(article, inner):
+        labels[n] = label
+    headline = next((n for n, block in article.items() if block.tag == "h1"), 0)
+    preamble = [n for n in range(headline) if n not in article]
+    prose_chars = sum(len(blocks[n].text) for n in preamble if labels[n] in (GOOD, PLAUSIBLE))
+    if prose_chars < rules.min_preamble_chars:
+        for n in preamble:
+            labels[n] = BAD
+    labels = inherit_labels(blocks, labels, in_article=False)
     return " ".join(block.text for block, label in zip(blocks, labels) if label == GOOD)
 
 
@@ -114,12 +126,12 @@ def _with_comments_as_furniture(blocks: Sequence[Block], rules: BlockRules) -> I
         yield replace(block, zone=FURNITURE) if comments_rank else block
 
 
-def _marked_article(blocks: Sequence[Block]) -> list[Block]:
-    """The blocks marked as the article, unless they are mere teasers beside the real text."""
-    marked = [block for block in blocks if block.zone == ARTICLE]
+def _marked_article(blocks: Sequence[Block]) -> dict[int, Block]:
+    """The blocks marked as the article by their place, unless they are teasers beside the text."""
+    marked = {n: block for n, block in enumerate(blocks) if block.zone == ARTICLE}
     candidate_chars = sum(len(block.text) for block in blocks if block.zone != FURNITURE)
-    substantial = 4 * sum(len(block.text) for block in marked) >= candidate_chars
-    return marked if substantial or any(block.tag == "h1" for block in marked) else []
+    substantial = 4 * sum(len(block.text) for block in marked.values()) >= candidate_chars
+    return marked if substantial or any(block.tag == "h1" for block in marked.values()) else {}
 
 
 def classify_block(block: Block, rules: BlockRules, in_article: bool) -> str:

@@ -97,6 +97,21 @@ def test_a_teaser_marked_as_an_article_does_not_displace_the_text():
     assert main_text(f"<div><p>{PROSE}</div>{LINKS}<article>Next: fares</article>") == PROSE
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+@pytest.mark.parametrize("between", ["", LINKS])
+def test_a_body_beside_the_marked_headline_and_lead_is_judged_by_the_rules(tag, between):
+    body = f"<div><p>{PROSE}<p>Nobody was hurt.<p>{SENTENCE}</div><p>{KEYWORDS}</p>{LINKS}"
+    page = f"<{tag}><h1>Flood</h1><p>{SENTENCE}</{tag}>{between}{body}"
+    assert main_text(page) == f"Flood {SENTENCE} {PROSE} Nobody was hurt. {SENTENCE}"
+    strict = BlockRules(low_stop_density=0.9, high_stop_density=0.9)
+    assert main_text(page, strict) == f"Flood {SENTENCE}"
+
+
+def test_a_body_above_a_marked_headline_is_kept():
+    page = f"{LINKS}<div><p>{PROSE}<p>{PROSE}</div><article><h1>Update</h1><p>{SENTENCE}</article>"
+    assert main_text(page) == f"{PROSE} {PROSE} Update {SENTENCE}"
+
+
 def test_references_white_space_and_inline_markup():
     page = "<main> Fi<b>sh</b>&nbsp;&amp;\n chips<br>&#8364;5 <!-- <p> -->"
     assert main_text(f"{page}<script>'</p>'</script>&lt;") == "Fish & chips €5 <"
