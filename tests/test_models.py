@@ -319,6 +319,34 @@ def test_a_trial_is_abandoned_only_if_a_completed_one_of_its_kind_was_ahead():
     assert not tuning.is_beaten(run(LinearBooster(), 0.5, 0.5), rivals)
 
 
+def test_a_trial_within_the_deviation_between_folds_is_not_abandoned():
+    def run(mean, is_complete=False):
+        return Run(TreeBooster(), [], curve={10: FoldScores(mean, 0.02)}, is_complete=is_complete)
+
+    rivals = [run(0.9, is_complete=True)]
+    assert not tuning.is_beaten(run(0.9), rivals)
+    assert not tuning.is_beaten(run(0.89), rivals)
+    assert tuning.is_beaten(run(0.87), rivals)
+
+
+def test_a_trial_that_starts_slowly_can_still_win(monkeypatch):
+    quick, slow = [tuning.Trial(no, "linear", {"l2_penalty": no / 10}) for no in (1, 2)]
+    # Both curves are made up for the test.
+    means = {quick.booster: [0.8] * 20, slow.booster: [0.6] * 9 + [0.9] * 11}
+
+    def extend(runs, _, length=20):
+        for run in runs:
+            curve = means[run.booster][:length]
+            run.curve = {no: FoldScores(mean, 0.01) for no, mean in enumerate(curve, start=1)}
+            run.best_round, run.is_complete = curve.index(max(curve)) + 1, length == 20
+
+    monkeypatch.setattr(tuning, "draw_trials", lambda *_: [quick, slow])
+    monkeypatch.setattr(tuning, "fold_splits", lambda *_: [])
+    monkeypatch.setattr(tuning, "extend", extend)
+    best = tuning.best_trial(tuning.search(SimpleNamespace(rows=None)))
+    assert (best.trial_no, best.num_rounds) == (2, 10)
+
+
 def test_search_without_time_still_completes_one_trial(data):
     (trial,) = tuning.search(data, tuning.Budget(max_seconds=0, max_rounds=8))
     assert trial.objective > 0.5
