@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from coursecast.functions.probability import random_order
 from coursecast.models import selection
 from coursecast.models.forest import Forest
-from tests.support import in_order, rows
+from tests.support import in_order, probabilities, rows
 
 
 @pytest.mark.parametrize("max_users", [None, 300])
@@ -31,3 +31,12 @@ def test_a_sample_is_the_start_of_each_class_in_random_order(data, quotas):
     ordered = data.rows.orderBy(F.xxhash64(random_order(3, "user_id")), "user_id").toPandas()
     firsts = [ordered.user_id[ordered.passed_course == no].head(quotas[no]) for no in (0, 1)]
     assert rows(data.sample(quotas, 3).rows, "user_id") == in_order(zip([*firsts[0], *firsts[1]]))
+
+
+def test_deep_trees_are_the_same_without_being_sent_to_every_task(data, monkeypatch):
+    remembered = Forest(num_trees=3).fit(data)
+    assert remembered.ensemble.getCacheNodeIds()
+    monkeypatch.setattr("coursecast.models.forest.DEEPEST_SHIPPED_TREE", 30)
+    shipped = Forest(num_trees=3).fit(data)
+    assert not shipped.ensemble.getCacheNodeIds()
+    assert (probabilities(remembered, data.rows) == probabilities(shipped, data.rows)).all()
