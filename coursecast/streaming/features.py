@@ -47,7 +47,8 @@ class LiveFeatures(LiveTable):
         length = self.settings.window_days * DAY
         in_window = F.col("timestamp") - F.col("min_timestamp") <= length
         starts = self._open_windows(log, batch_no)
-        counted = starts.attach(log).where(in_window).groupBy("user_id", "timestamp")
+        window = starts.attach_and_cut(log, lambda rows: rows.where(in_window))
+        counted = window.groupBy("user_id", "timestamp")
         added = self.seconds.write(batch_no, counted.agg(*action_counts()))
 
         each_day = F.sequence("min_timestamp", F.col("min_timestamp") + length, F.lit(DAY))
