@@ -41,3 +41,20 @@ def test_a_hot_key_is_gathered_only_if_the_cut_leaves_it_small(log, firsts, leng
     assert rows(kept) == rows(cut(log.join(firsts.table.drop("size"), "key")))
     placed = kept.withColumn("task", F.spark_partition_id()).collect()
     assert (len({row.task for row in placed if row.key == 0}) > 1) == stays_spread
+
+
+def test_rows_that_the_busiest_keys_lose_are_never_shuffled(spark, monkeypatch):
+    log = spark.range(25).selectExpr("bigint(sqrt(id)) AS key", "id")
+    table = log.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("size"))
+    shuffle, moved = Lookup._shuffled, []
+
+    def recorded(lookup, part):
+        moved.extend(row.id for row in part.collect())
+        return shuffle(lookup, part)
+
+    monkeypatch.setattr(Lookup, "_shuffled", recorded)
+    with spark_settings(spark, {"spark.coursecast.broadcastRows": "2"}):
+        firsts = Lookup(table, ["key"], load="size")
+        kept = firsts.attach_and_cut(log, lambda part: part.where("id = first"))
+    assert sorted(row.id for row in kept.collect()) == [0, 1, 4, 9, 16]
+    assert sorted(moved) == [*range(10), 16]
