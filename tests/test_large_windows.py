@@ -15,3 +15,12 @@ def test_distinct_seconds_are_counted_in_the_tasks_that_cut_the_window(spark, ca
     counted.explain()
     assert "ENSURE_REQUIREMENTS" not in capsys.readouterr().out
     assert rows(counted) == [(1, 3, 3, 1, 1.0), (2, 4, 2, 1, 2.0)]
+
+
+@pytest.mark.usefixtures("large_scale")
+def test_seconds_and_steps_are_counted_in_separate_tasks(spark, capsys):
+    log = make_log(spark, views(5, 5, 6)).selectExpr("if(step_id = 1, 'train', 'score')", "*")
+    counted = footprints(Course(log.toDF("split_name", *log.columns[1:])).window)
+    counted.explain()
+    assert capsys.readouterr().out.count("REPARTITION_BY_COL") == 2
+    assert rows(counted) == [("train", 1, 3, 2, 1, 1.5)]
