@@ -3,7 +3,7 @@
 import pytest
 
 from coursecast.functions.clock import DAY
-from coursecast.operators.activity import footprints
+from coursecast.operators.activity import activity_values, footprints
 from coursecast.plans.course import Course
 from tests.support import make_log, rows, views
 
@@ -24,3 +24,11 @@ def test_seconds_and_steps_are_counted_in_separate_tasks(spark, capsys):
     counted.explain()
     assert capsys.readouterr().out.count("REPARTITION_BY_COL") == 2
     assert rows(counted) == [("train", 1, 3, 2, 1, 1.5)]
+
+
+def test_activity_values_take_one_pass_over_the_log(spark, capsys):
+    window = Course(make_log(spark, views(5, 5, 6))).window.localCheckpoint()
+    values = activity_values(window, ["correct", "aps"])
+    values.explain()
+    assert capsys.readouterr().out.count("Scan ExistingRDD") == 1
+    assert rows(values) == [("aps", 1.5), ("correct", 0.0)]
