@@ -1,9 +1,12 @@
 """Windows of a course that is too large for its learners' starts to be broadcast."""
 
+import re
+
 import pytest
 
 from coursecast.functions.clock import DAY
 from coursecast.operators.activity import activity_values, footprints
+from coursecast.operators.periods import period_report
 from coursecast.plans.course import Course
 from tests.support import make_log, rows, views
 
@@ -32,3 +35,12 @@ def test_activity_values_take_one_pass_over_the_log(spark, capsys):
     values.explain()
     assert capsys.readouterr().out.count("Scan ExistingRDD") == 1
     assert rows(values) == [("aps", 1.5), ("correct", 0.0)]
+
+
+@pytest.mark.usefixtures("large_scale")
+def test_only_the_record_holders_rows_are_shuffled_a_second_time(spark, capsys):
+    log = make_log(spark, views(5, user=1) + views(5, 6, user=2)).localCheckpoint()
+    report = period_report(Course(log).window, [24])
+    report.explain()
+    assert re.search(r"Filter .*user_id#\d+L = 2.*\n.*Scan ExistingRDD", capsys.readouterr().out)
+    assert rows(report, "record_user_id", "record_actions", "record_steps") == [(2, 2, 1)]
