@@ -1,5 +1,6 @@
 """Many forest fits leave nothing behind, and take no more work than their rows need."""
 
+import time
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -26,6 +27,26 @@ def test_rounds_of_selection_leave_no_copy_of_the_learners(spark, data, max_user
     assert selection.Verdict("strong", 2, 2) in verdicts
 
 
+def test_selection_frees_the_shuffle_files_of_finished_work(spark, data):
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    finished = [spark.sparkContext._jsc.parallelize([1, 2]).distinct()]
+    shuffle_id = finished[0].rdd().dependencies().head().rdd().dependencies().head().shuffleId()
+    assert finished[0].count() == 2
+    # As after a long fit, the shuffle is now too old for a minor collection to find it.
+    spark._jvm.System.gc()
+    assert tracker.containsShuffle(shuffle_id)
+    finished.append(finished)
+    del finished
+
+    selection.shadow_selection(Forest(num_trees=2, max_depth=2), data, max_rounds=1)
+    time.sleep(2)
+    selection.shadow_selection(Forest(num_trees=2, max_depth=2), data, max_rounds=1)
+    deadline = time.monotonic() + 60
+    while tracker.containsShuffle(shuffle_id) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not tracker.containsShuffle(shuffle_id)
+
+
 @pytest.mark.parametrize("quotas", [(151, 49), (0, 7), (5_000, 1)])
 def test_a_sample_is_the_start_of_each_class_in_random_order(data, quotas):
     ordered = data.rows.orderBy(F.xxhash64(random_order(3, "user_id")), "user_id").toPandas()
