@@ -275,6 +275,14 @@ def test_no_counted_fit_holds_a_feature_after_its_rejection(data):
         assert set(columns) & set(data.features) == in_play
 
 
+def test_fits_that_fill_the_cores_are_not_made_ahead_of_a_rejection(spark, frame, data):
+    recipe = Scripted()
+    spread = TrainingSet.undivided(spark.createDataFrame(frame), partition_users=300)
+    verdicts = selection.shadow_selection(recipe, spread, max_rounds=15)
+    assert verdicts == selection.shadow_selection(Scripted(), data, max_rounds=15)
+    assert len(recipe.fits) == 15
+
+
 def test_all_features_are_kept_if_none_is_confirmed(data):
     assert selection.confirmed_features(FOREST, data, max_rounds=2) == data.features
 
