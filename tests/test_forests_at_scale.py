@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from coursecast.functions.probability import random_order
 from coursecast.models import selection
 from coursecast.models.forest import Forest
+from coursecast.models.training import TrainingSet
 from tests.support import in_order, probabilities, rows
 
 
@@ -54,6 +55,23 @@ def test_a_sample_is_the_start_of_each_class_in_random_order(data, quotas):
     assert rows(data.sample(quotas, 3).rows, "user_id") == in_order(zip([*firsts[0], *firsts[1]]))
 
 
+def test_bounded_fits_get_the_same_samples_without_each_reading_everyone(data, monkeypatch):
+    subsets, sample, drawn = [~fold for fold in data.folds], TrainingSet.sample, []
+
+    def recorded(learners, quotas, seed):
+        drawn.append((learners, quotas, seed))
+        return sample(learners, quotas, seed)
+
+    monkeypatch.setattr(TrainingSet, "sample", recorded)
+    fit = Forest(num_trees=1, max_depth=1, max_users=100).fitter(data, subsets)
+    for no, subset in enumerate(subsets):
+        fit(no)
+        read, *draw = drawn[no]
+        assert read.rows.count() < 150 < data.where(subset).rows.count()
+        expected = sample(data.where(subset), *draw)
+        assert sample(read, *draw).rows.collect() == expected.rows.collect()
+
+
 def test_deep_trees_are_the_same_without_being_sent_to_every_task(data, monkeypatch):
     remembered = Forest(num_trees=3).fit(data)
     assert remembered.ensemble.getCacheNodeIds()
