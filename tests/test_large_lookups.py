@@ -58,3 +58,9 @@ def test_rows_that_the_busiest_keys_lose_are_never_shuffled(spark, monkeypatch):
         kept = firsts.attach_and_cut(log, lambda part: part.where("id = first"))
     assert sorted(row.id for row in kept.collect()) == [0, 1, 4, 9, 16]
     assert sorted(moved) == [*range(10), 16]
+
+
+def test_a_key_too_large_for_one_task_is_not_stored_in_one_bucket(log, firsts):
+    stored = firsts.attach_and_cut(log, lambda part: part, store=True)
+    assert rows(stored) == rows(log.join(firsts.table.drop("size"), "key"))
+    assert stored.where("key = 0").select(F.input_file_name()).distinct().count() > 1

@@ -6,6 +6,8 @@ import pytest
 
 from coursecast.functions.clock import DAY
 from coursecast.operators.activity import activity_values, footprints
+from coursecast.operators.features import step_features, time_features
+from coursecast.operators.logs import last_steps
 from coursecast.operators.periods import period_report
 from coursecast.plans.course import Course
 from tests.support import make_log, rows, views
@@ -44,3 +46,15 @@ def test_only_the_record_holders_rows_are_shuffled_a_second_time(spark, capsys):
     report.explain()
     assert re.search(r"Filter .*user_id#\d+L = 2.*\n.*Scan ExistingRDD", capsys.readouterr().out)
     assert rows(report, "record_user_id", "record_actions", "record_steps") == [(2, 2, 1)]
+
+
+@pytest.mark.usefixtures("large_scale")
+def test_a_stored_window_is_never_shuffled_again(spark, capsys):
+    events = [row for user in range(20) for row in views(5, DAY, 9 * DAY, user=user, step=user)]
+    log, tables = make_log(spark, events), spark.catalog.listTables()
+    stored, unstored = Course(log).for_many_passes().window, Course(log).window
+    for summary in (last_steps, step_features, time_features):
+        summary(stored).explain()
+        assert "Exchange" not in capsys.readouterr().out
+        assert rows(summary(stored)) == rows(summary(unstored))
+    assert spark.catalog.listTables() == tables
