@@ -64,3 +64,9 @@ def test_a_key_too_large_for_one_task_is_not_stored_in_one_bucket(log, firsts):
     stored = firsts.attach_and_cut(log, lambda part: part, store=True)
     assert rows(stored) == rows(log.join(firsts.table.drop("size"), "key"))
     assert stored.where("key = 0").select(F.input_file_name()).distinct().count() > 1
+
+
+@pytest.mark.parametrize("length", [10, 1_500])
+def test_cutting_the_busiest_keys_writes_no_copy_of_their_rows(log, firsts, length):
+    kept = firsts.attach_and_cut(log, lambda part: part.where(f"id - first <= {length}"))
+    assert kept.inputFiles() == []
