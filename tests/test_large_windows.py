@@ -1,14 +1,18 @@
 """Windows of a course that is too large for its learners' starts to be broadcast."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from coursecast.functions.clock import DAY
+from coursecast.operators import joins, windows
 from coursecast.operators.activity import activity_values, footprints
 from coursecast.operators.features import step_features, time_features
 from coursecast.operators.logs import last_steps
 from coursecast.operators.periods import period_report
+from coursecast.operators.tables import training_rows
+from coursecast.plans import studies
 from coursecast.plans.course import Course
 from tests.support import make_log, rows, views
 
@@ -58,3 +62,31 @@ def test_a_stored_window_is_never_shuffled_again(spark, capsys):
         assert "Exchange" not in capsys.readouterr().out
         assert rows(summary(stored)) == rows(summary(unstored))
     assert spark.catalog.listTables() == tables
+
+
+@pytest.mark.usefixtures("large_scale")
+def test_the_training_part_reuses_the_stored_window(spark, odd_dir, capsys, monkeypatch):
+    whole = Course.both_splits(spark, odd_dir).for_many_passes()
+    monkeypatch.delattr(joins, "stash_in_buckets")
+    monkeypatch.delattr(joins, "stash")
+    part, alone = whole.training_part().for_many_passes(), Course.training(spark, odd_dir)
+    part.base_features.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert rows(training_rows(part.base_features)) == rows(alone.base_features)
+    assert rows(training_rows(part.starts.table)) == rows(alone.starts.table)
+
+
+@pytest.mark.usefixtures("large_scale")
+def test_cleaned_tables_and_their_study_cut_the_log_once(spark, odd_dir, tmp_path, monkeypatch):
+    tables = {}
+
+    def recorded(_, data, folder):
+        tables.setdefault(folder, []).append((data.features, rows(data.rows)))
+        return spark.sql("SELECT 'train' AS subset")
+
+    monkeypatch.setattr(studies, "save_assessment", recorded)
+    monkeypatch.setattr(windows, "cut_log", Mock(wraps=windows.cut_log))
+    studies.assess_cleaned_tables(spark, odd_dir, output_dir=str(tmp_path))
+    assert windows.cut_log.call_count == 1
+    studies.assess_cleaned_tables(spark, odd_dir, f"{tmp_path}/anomaly_study", str(tmp_path))
+    assert [fresh == resumed for fresh, resumed in tables.values()] == [True] * 4
