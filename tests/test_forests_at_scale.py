@@ -5,6 +5,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from coursecast.functions.probability import random_order
@@ -79,3 +80,20 @@ def test_deep_trees_are_the_same_without_being_sent_to_every_task(data, monkeypa
     shipped = Forest(num_trees=3).fit(data)
     assert not shipped.ensemble.getCacheNodeIds()
     assert (probabilities(remembered, data.rows) == probabilities(shipped, data.rows)).all()
+
+
+def test_deep_forests_get_all_of_many_learners_with_alike_ones_together(data, monkeypatch):
+    fit, given = RandomForestRegressor.fit, []
+
+    def recorded(estimator, vectors):
+        learners = [(*row.features, row.passed_course) for row in vectors.collect()]
+        given.append((vectors.rdd.getNumPartitions(), learners))
+        return fit(estimator, vectors)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", recorded)
+    first, second = (
+        Forest(num_trees=2).fit(TrainingSet(data.rows.repartition(count), data.features, 0, 100))
+        for count in (3, 4)
+    )
+    assert given == [(1, sorted(rows(data.rows, *data.features, "passed_course")))] * 2
+    assert (probabilities(first, data.rows) == probabilities(second, data.rows)).all()
