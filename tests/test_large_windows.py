@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from coursecast.functions.clock import DAY
-from coursecast.operators import joins, windows
+from coursecast.operators import joins, logs, windows
 from coursecast.operators.activity import activity_values, footprints
 from coursecast.operators.features import step_features, time_features
 from coursecast.operators.logs import last_steps
@@ -14,7 +14,8 @@ from coursecast.operators.periods import period_report
 from coursecast.operators.tables import training_rows
 from coursecast.plans import studies
 from coursecast.plans.course import Course
-from tests.support import make_log, rows, views
+from coursecast.settings import BROADCAST_ROWS
+from tests.support import make_log, rows, spark_settings, views
 
 
 @pytest.mark.usefixtures("large_scale")
@@ -90,3 +91,27 @@ def test_cleaned_tables_and_their_study_cut_the_log_once(spark, odd_dir, tmp_pat
     assert windows.cut_log.call_count == 1
     studies.assess_cleaned_tables(spark, odd_dir, f"{tmp_path}/anomaly_study", str(tmp_path))
     assert [fresh == resumed for fresh, resumed in tables.values()] == [True] * 4
+
+
+@pytest.mark.parametrize("name", ["window", "per_source_window"])
+def test_busy_and_other_learners_are_cut_in_one_pass(spark, odd_dir, capsys, name):
+    log = Course.both_splits(spark, odd_dir).log.localCheckpoint()
+    expected = rows(getattr(Course(log), name))
+    with spark_settings(spark, {BROADCAST_ROWS.key: "10"}):
+        window = getattr(Course(log), name)
+    window.explain()
+    assert len(re.findall(r"Scan ExistingRDD\[.*step_id", capsys.readouterr().out)) == 1
+    assert rows(window) == expected
+
+
+def test_only_the_last_seconds_of_a_stored_window_are_sorted(spark, odd_dir, capsys, monkeypatch):
+    expected = rows(Course.both_splits(spark, odd_dir).window_ends)
+    monkeypatch.setattr(logs, "last_steps", Mock(wraps=last_steps))
+    with spark_settings(spark, {BROADCAST_ROWS.key: "10"}):
+        course = Course.both_splits(spark, odd_dir).for_many_passes()
+    assert rows(course.window_ends) == expected
+    (given,) = logs.last_steps.call_args.args
+    last_steps(given).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    seconds = given.select("split_name", "user_id", "timestamp").distinct()
+    assert max(rows(seconds.groupBy("split_name", "user_id").count(), "count")) == (2,)
